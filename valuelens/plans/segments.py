@@ -19,7 +19,10 @@ from valuelens.operators.rfm import (
     recency_score as recency_score_expr,
     rfm_segments_multi,
 )
+from valuelens.operators.incremental import apply_daily_batches
 from valuelens.plans import common
+from valuelens.session import fresh_dir
+from valuelens.sources.warehouse import KeyedTable
 
 
 def _scored_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -167,3 +170,17 @@ def rfm_snapshots_monthly(
         .agg(F.count(F.lit(1)).alias("n_customers"))
         .orderBy("as_of", "segment")
     )
+
+
+def rfm_incremental_merge(
+    spark: SparkSession, data_dir: str, table_root: str | None = None, days_per_commit: int | None = None
+) -> DataFrame:
+    """Maintain the RFM feature table by merging each logged day's purchases; returns the table.
+
+    A fresh table is used unless ``table_root`` names an existing one, in
+    which case only days not yet applied are merged.
+    """
+    table = KeyedTable(spark, table_root or fresh_dir(spark, "tables", "rfm_features_incremental"))
+    apply_daily_batches(common.purchases(spark, data_dir), table, common.AS_OF, common.WINDOW_MONTHS,
+                        days_per_commit=days_per_commit)
+    return table.read().select(*FEATURE_COLUMNS)

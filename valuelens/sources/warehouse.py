@@ -62,6 +62,18 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(hpath)]
 
 
+def make_dirs(spark: SparkSession, path: str) -> None:
+    fs, hpath, _ = _fs(spark, path)
+    fs.mkdirs(hpath)
+
+
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Atomically publish ``source`` under the name ``target`` (same file system)."""
+    fs, src, jvm = _fs(spark, source)
+    if not fs.rename(src, jvm.org.apache.hadoop.fs.Path(target)):
+        raise OSError(f"could not publish {source} as {target}")
+
+
 def write_snapshot(df: DataFrame, path: str, partition_col: str = "as_of_date") -> None:
     """Replace the partitions present in ``df`` and leave all other partitions untouched."""
     (
@@ -105,11 +117,12 @@ class KeyedTable:
         v = self.version()
         return None if v is None else self.spark.read.parquet(f"{self.root}/v={v}")
 
-    def replace(self, df: DataFrame, batch_id: str) -> int:
-        """Publish ``df`` as the next version, recording ``batch_id`` as applied."""
+    def replace(self, df: DataFrame, batch_id: str | Sequence[str]) -> int:
+        """Publish ``df`` as the next version, recording ``batch_id`` (one or several) as applied."""
+        ids = {batch_id} if isinstance(batch_id, str) else set(batch_id)
         v = self.version()
         nxt = 0 if v is None else v + 1
-        batches = sorted(self.applied_batches() | {batch_id})
+        batches = sorted(self.applied_batches() | ids)
         target = f"{self.root}/v={nxt}"
         if path_exists(self.spark, target):
             # Output of a run that died before publishing: write beside it.
@@ -119,7 +132,7 @@ class KeyedTable:
         write_text(self.spark, f"{self.root}/_published/{nxt}", json.dumps({"batches": batches}))
         return nxt
 
-    def merge(self, updates: DataFrame, combine, batch_id: str) -> bool:
+    def merge(self, updates: DataFrame, combine, batch_id: str | Sequence[str]) -> bool:
         """Merge ``updates`` (one row per key) into the table unless ``batch_id`` was applied.
 
         ``combine(current, updates)`` returns the rows of keys present in
@@ -128,7 +141,8 @@ class KeyedTable:
         ``old_``).  Untouched keys are carried over.  Returns False for a
         replayed batch.
         """
-        if batch_id in self.applied_batches():
+        ids = {batch_id} if isinstance(batch_id, str) else set(batch_id)
+        if ids <= self.applied_batches():
             return False
         current = self.read()
         cols = updates.columns
