@@ -21,7 +21,7 @@ TEST_FRACTION = 0.25
 FOLDS = 5
 
 
-def test_quotas(class_sizes: dict[int, int], test_fraction: float) -> dict[int, int]:
+def holdout_quotas(class_sizes: dict[int, int], test_fraction: float) -> dict[int, int]:
     """Test rows per class: ``ceil(f * n)`` shared by largest remainder, ties to the lower label."""
     n = sum(class_sizes.values())
     if n == 0:
@@ -49,7 +49,7 @@ def stratified_split(
     the test set.
     """
     sizes = {r[label]: r["count"] for r in frame.groupBy(label).count().collect()}
-    quotas = test_quotas(sizes, test_fraction)
+    quotas = holdout_quotas(sizes, test_fraction)
     hashed = frame.withColumn("_h", seeded_hash(seed, "split", F.col(key)))
     ordered = ranked(hashed, ["_h", key], group_by=[label], rank_col="_r", rows_per_range=rows_per_range)
     quota = F.lit(0)
