@@ -165,20 +165,16 @@ def fit_logistic(
     iterations = {m: 0 for m in names}
 
     y = F.col(label).cast("double")
-    check = rows.agg(
-        *[F.count_if(masks[m] & (y == 1)).alias(f"p_{i}") for i, m in enumerate(names)],
-        *[F.count_if(masks[m] & (y == 0)).alias(f"n_{i}") for i, m in enumerate(names)],
-    ).first()
-    for i, m in enumerate(names):
-        if not check[f"p_{i}"] or not check[f"n_{i}"]:
-            raise ValueError(f"model {m!r}: fitting rows must hold both classes")
-
     design = rows.select(
         *[F.col(col).cast("double").alias(f"_x{i}") for i, col in enumerate(columns)],
         y.alias("_y"),
         *[F.coalesce(masks[m], F.lit(False)).cast("double").alias(f"_m{i}") for i, m in enumerate(names)],
     )
     schema = "model int, pos int, value double"
+    # Few partitions: their partial sums are few enough to collect as they are;
+    # otherwise Spark adds them up in a groupBy first.
+    n_parts = design.rdd.getNumPartitions()
+    direct = n_parts * len(names) * (1 + d + d * d) <= 200_000
 
     for _ in range(max_iter * 2):
         if not active:
@@ -187,15 +183,20 @@ def fit_logistic(
         picked = design.select(
             *[f"_x{i}" for i in range(len(columns))], "_y", *[f"_m{names.index(m)}" for m in order]
         )
-        stats = (
-            picked.mapInPandas(_partition_statistics([theta[m] for m in order], len(columns)), schema)
-            .groupBy("model", "pos")
-            .agg(F.sum("value").alias("value"))
-            .collect()
-        )
+        partial = picked.mapInPandas(_partition_statistics([theta[m] for m in order], len(columns)), schema)
+        if not direct:
+            partial = partial.groupBy("model", "pos").agg(F.sum("value").alias("value"))
         table = np.zeros((len(order), 1 + d + d * d))
-        for r in stats:
-            table[r["model"], r["pos"]] = r["value"]
+        for r in partial.collect():
+            table[r["model"], r["pos"]] += r["value"]
+        if not previous:
+            # At zero weights every p is 1/2: the Hessian's corner is n/4 and the
+            # intercept's gradient n/2 - positives, so class sizes come for free.
+            for k, m in enumerate(order):
+                n_rows = 4.0 * table[k, 1 + d]
+                positives = n_rows / 2.0 - table[k, 1]
+                if round(positives) < 1 or round(n_rows - positives) < 1:
+                    raise ValueError(f"model {m!r}: fitting rows must hold both classes")
         for k, m in enumerate(order):
             t = theta[m]
             loss = float(table[k, 0]) + float(np.dot(t[1:], t[1:])) / (2 * c)

@@ -34,6 +34,8 @@ DEFAULT_ROWS_PER_RANGE = 2_000_000
 MAX_RANGES = 4096
 MAX_GROUPS = 10_000
 SAMPLES_PER_RANGE = 40
+# Offsets tables up to this many rows are broadcast; larger ones are joined by a shuffle.
+MAX_BROADCAST_OFFSETS = 200_000
 
 _RID = "_range_id"
 
@@ -73,6 +75,7 @@ def ranked(
     totals: dict[str, str] | None = None,
     rows_per_range: int = DEFAULT_ROWS_PER_RANGE,
     seed: int = 42,
+    sizes: Sequence[dict] | None = None,
 ) -> DataFrame:
     """Add ascending ordinal ranks and running sums within each group.
 
@@ -83,8 +86,10 @@ def ranked(
     columns summed over the whole group.  Use integer or decimal columns for
     sums so that the result does not depend on the range cuts.
 
-    Runs two or three small jobs eagerly (group sizes, an optional sample, the
-    per-range totals); only counts and cut points reach the driver.
+    Runs up to three small jobs eagerly (group sizes, an optional sample, the
+    per-range totals); only counts and cut points reach the driver.  Callers
+    that already know the group sizes (and need no sums) pass them as
+    ``sizes``, a list of dicts with the group columns and ``_n``.
     """
     running = dict(running or {})
     totals = dict(totals or {})
@@ -99,7 +104,9 @@ def ranked(
         out += [F.sum(F.col(c)).alias(sum_alias[c]) for c in sum_sources]
         return out
 
-    sizes = df.groupBy(*group_by).agg(*aggregates()).collect()
+    if sizes is None or sum_sources:
+        sizes = df.groupBy(*group_by).agg(*aggregates()).collect()
+    sizes = [r.asDict() if hasattr(r, "asDict") else dict(r) for r in sizes]
     if len(sizes) > MAX_GROUPS:
         raise ValueError(
             f"ranked() is for few groups; got {len(sizes)} (use a window partitioned by the group)"
@@ -127,7 +134,7 @@ def ranked(
         per_range = keyed.groupBy(*group_by, _RID).agg(*aggregates()).collect()
     else:
         # One range: the group sizes already are the per-range totals.
-        per_range = [{**r.asDict(), _RID: 0} for r in sizes]
+        per_range = [{**r, _RID: 0} for r in sizes]
     per_range = [r.asDict() if hasattr(r, "asDict") else r for r in per_range]
     per_range.sort(key=lambda r: _sort_key(tuple(r[g] for g in group_by)) + (r[_RID],))
 
@@ -158,7 +165,8 @@ def ranked(
 
     window = Window.partitionBy(*group_by, _RID).orderBy(*order_by)
     cumulative = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    out = keyed.join(F.broadcast(offsets), on=[*group_by, _RID], how="inner")
+    small = len(rows) <= MAX_BROADCAST_OFFSETS
+    out = keyed.join(F.broadcast(offsets) if small else offsets, on=[*group_by, _RID], how="inner")
     if rank_col:
         out = out.withColumn(rank_col, (F.row_number().over(window) + F.col("_off_n")).cast("bigint"))
     if count_col:

@@ -15,6 +15,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from valuelens.functions.dates import ntz_literal, to_datetime, whole_days_between, window_start
 from valuelens.functions.numeric import rank_bucket
@@ -82,23 +83,20 @@ def purchase_summary_multi(
     map-side combining keeps the shuffle at one row per pair and task.
     The ``as_of`` column is a TIMESTAMP_NTZ.
     """
-    specs = F.array(
+    d = F.col("txn_date")
+    # One CASE per as-of date (plain expressions keep the projection in generated code).
+    tags = F.array(
         *[
-            F.struct(ntz_literal(a).alias("as_of"), ntz_literal(s).alias("start"))
+            F.when(d.isNull() | ((d >= ntz_literal(s)) & (d < ntz_literal(a))), ntz_literal(a))
             for a, s in windows
         ]
     )
-    tagged = transactions.filter(F.col("customer_id").isNotNull()).withColumn(
-        "_w",
-        F.explode(
-            F.filter(
-                specs,
-                lambda w: F.col("txn_date").isNull()
-                | ((F.col("txn_date") >= w["start"]) & (F.col("txn_date") < w["as_of"])),
-            )
-        ),
+    tagged = (
+        transactions.filter(F.col("customer_id").isNotNull())
+        .withColumn("_as_of", F.explode(tags))
+        .filter(F.col("_as_of").isNotNull())
     )
-    agg = tagged.groupBy(F.col("_w.as_of").alias("as_of"), "customer_id").agg(*_aggregates())
+    agg = tagged.groupBy(F.col("_as_of").alias("as_of"), "customer_id").agg(*_aggregates())
     return _finish(agg, F.col("as_of")).select("as_of", *FEATURE_COLUMNS, "monetary_exact")
 
 
@@ -144,23 +142,34 @@ def score_rfm(
     """
     group_by = list(group_by)
     scored = summary.filter(F.col("frequency") >= 1).persist()
-    edges = recency_edges(scored, group_by)
+    stats = scored.groupBy(*group_by).agg(
+        F.percentile(F.col("recency_days"), list(QUANTILES)).alias("edges"), F.count(F.lit(1)).alias("_n")
+    )
     if group_by:
+        rows = stats.collect()
+        sizes = [{**{g: r[g] for g in group_by}, "_n": r["_n"]} for r in rows]
+        edge_rows = [(*[r[g] for g in group_by], [float(e) for e in r["edges"]]) for r in rows]
+        schema = T.StructType(
+            [T.StructField(g, scored.schema[g].dataType) for g in group_by]
+            + [T.StructField("edges", T.ArrayType(T.DoubleType()))]
+        )
+        edges = scored.sparkSession.createDataFrame(edge_rows, schema)
         with_edges = scored.join(F.broadcast(edges), on=group_by, how="inner")
         r_score = recency_score(F.col("edges"), F.col("recency_days"))
     else:
-        row = edges.first()
+        row = stats.first()
+        sizes = [{"_n": row["_n"] if row is not None else 0}]
         values = row["edges"] if row is not None and row["edges"] is not None else [0.0] * len(QUANTILES)
         with_edges = scored
         r_score = recency_score(values, F.col("recency_days"))
     out = with_edges.withColumn("R_score", r_score)
     out = ranked(
         out, ["frequency", "customer_id"], group_by=group_by, rank_col="_f_rank", count_col="_n",
-        rows_per_range=rows_per_range,
+        rows_per_range=rows_per_range, sizes=sizes,
     )
     out = ranked(
         out, ["monetary_exact", "customer_id"], group_by=group_by, rank_col="_m_rank",
-        rows_per_range=rows_per_range,
+        rows_per_range=rows_per_range, sizes=sizes,
     )
     out = out.withColumns(
         {

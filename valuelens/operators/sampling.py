@@ -21,6 +21,11 @@ TEST_FRACTION = 0.25
 FOLDS = 5
 
 
+def class_sizes(frame: DataFrame, label: str = "churned") -> dict[int, int]:
+    """Rows per label value (one small aggregate)."""
+    return {r[label]: r["count"] for r in frame.groupBy(label).count().collect()}
+
+
 def holdout_quotas(class_sizes: dict[int, int], test_fraction: float) -> dict[int, int]:
     """Test rows per class: ``ceil(f * n)`` shared by largest remainder, ties to the lower label."""
     n = sum(class_sizes.values())
@@ -48,10 +53,13 @@ def stratified_split(
     Within each class the rows with the smallest seeded hash of the key go to
     the test set.
     """
-    sizes = {r[label]: r["count"] for r in frame.groupBy(label).count().collect()}
+    sizes = class_sizes(frame, label)
     quotas = holdout_quotas(sizes, test_fraction)
     hashed = frame.withColumn("_h", seeded_hash(seed, "split", F.col(key)))
-    ordered = ranked(hashed, ["_h", key], group_by=[label], rank_col="_r", rows_per_range=rows_per_range)
+    ordered = ranked(
+        hashed, ["_h", key], group_by=[label], rank_col="_r", rows_per_range=rows_per_range,
+        sizes=[{label: c, "_n": n} for c, n in sizes.items()],
+    )
     quota = F.lit(0)
     for c, q in quotas.items():
         quota = F.when(F.col(label) == F.lit(c), F.lit(q)).otherwise(quota)
@@ -65,10 +73,15 @@ def stratified_folds(
     k: int = FOLDS,
     seed: int = SEED,
     rows_per_range: int = DEFAULT_ROWS_PER_RANGE,
+    sizes: dict[int, int] | None = None,
 ) -> DataFrame:
     """Add ``fold`` in 1..k; within each class fold sizes differ by at most one."""
+    sizes = sizes if sizes is not None else class_sizes(frame, label)
     hashed = frame.withColumn("_h", seeded_hash(seed, "folds", F.col(key)))
-    ordered = ranked(hashed, ["_h", key], group_by=[label], rank_col="_r", rows_per_range=rows_per_range)
+    ordered = ranked(
+        hashed, ["_h", key], group_by=[label], rank_col="_r", rows_per_range=rows_per_range,
+        sizes=[{label: c, "_n": n} for c, n in sizes.items()],
+    )
     return ordered.withColumn("fold", (F.pmod(F.col("_r") - 1, F.lit(k)) + 1).cast("int")).drop("_h", "_r")
 
 
