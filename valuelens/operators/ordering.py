@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 DEFAULT_ROWS_PER_RANGE = 2_000_000
-MAX_RANGES = 4096
+MAX_RANGES = 1024
 MAX_GROUPS = 10_000
 SAMPLES_PER_RANGE = 40
 # Offsets tables up to this many rows are broadcast; larger ones are joined by a shuffle.

@@ -193,15 +193,25 @@ def quarantine(raw: DataFrame, customers: DataFrame) -> DataFrame:
     return out.select(*cols, reason.alias("reason"))
 
 
-def purchase_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split the log into accepted and quarantined rows; write both and log the counts."""
+def purchase_quarantine(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Split the log into a clean purchase table and a quarantine table; log the counts per reason.
+
+    Returns every row with its reason (null for accepted rows), read back
+    from the two written tables.
+    """
     rows = quarantine(common.purchases(spark, data_dir), common.customers(spark, data_dir))
-    root = fresh_dir(spark, "tables", "purchase_quarantine")
-    rows.write.mode("errorifexists").partitionBy("reason").parquet(root)
-    stored = spark.read.parquet(root)
-    counts = stored.groupBy("reason").count().collect()
-    log.info("purchase_quarantine: %s", {r["reason"]: r["count"] for r in counts})
-    return stored.select(*purchase_source.PURCHASE_COLUMNS, "reason")
+    base = root or fresh_dir(spark, "tables", "purchase_quarantine")
+    staged = f"{base}/_tagged"
+    rows.write.mode("errorifexists").parquet(staged)
+    tagged = spark.read.parquet(staged)
+    tagged.filter(F.col("reason").isNull()).drop("reason").write.mode("errorifexists").parquet(f"{base}/accepted")
+    tagged.filter(F.col("reason").isNotNull()).write.mode("errorifexists").parquet(f"{base}/quarantine")
+    accepted = spark.read.parquet(f"{base}/accepted")
+    rejected = spark.read.parquet(f"{base}/quarantine")
+    counts = rejected.groupBy("reason").count().collect()
+    log.info("purchase_quarantine: accepted %d, rejected %s", accepted.count(), {r["reason"]: r["count"] for r in counts})
+    cols = purchase_source.PURCHASE_COLUMNS
+    return accepted.select(*cols, F.lit(None).cast("string").alias("reason")).unionByName(rejected.select(*cols, "reason"))
 
 
 def clean_customers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -75,9 +75,24 @@ def scaled_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select("customer_id", "churned", *[col.alias(name) for name, col in scaler.columns().items()])
 
 
-def churn_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Standardised coefficient and direction of each feature in the fitted model."""
-    return coefficients_frame(spark, _training(spark, data_dir).model, FEATURES)
+def save_training(spark: SparkSession, training: ChurnTraining, root: str) -> str:
+    """Keep a fitted model for later scoring: scaler and weights, and which customers trained it."""
+    path = save_model(spark, f"{root}/model", training.scaler, training.model, {"as_of": common.AS_OF})
+    training.rows.select("customer_id", "churned", "is_test", "fold").write.mode("errorifexists").parquet(
+        f"{root}/membership"
+    )
+    return path
+
+
+def churn_coefficients(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Standardised coefficient and direction of each feature in the fitted model.
+
+    The model, its scaler and the split membership are saved below ``root``
+    (a fresh folder of the shared directory by default).
+    """
+    training = _training(spark, data_dir)
+    save_training(spark, training, root or fresh_dir(spark, "models", "churn_training"))
+    return coefficients_frame(spark, training.model, FEATURES)
 
 
 def churn_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,10 +175,9 @@ def rescore_customers(
     """
     root = model_root
     if root is None:
-        root = fresh_dir(spark, "models", "churn")
-        training = _training(spark, data_dir)
-        save_model(spark, root, training.scaler, training.model, {"as_of": common.AS_OF})
-    scaler, model = load_model(spark, root)
+        root = fresh_dir(spark, "models", "churn_training")
+        save_training(spark, _training(spark, data_dir), root)
+    scaler, model = load_model(spark, f"{root}/model")
     later = rfm_segments(common.transactions(spark, data_dir), as_of, common.WINDOW_MONTHS)
     known = common.customers(spark, data_dir).select("customer_id")
     rows = later.join(known, "customer_id", "left_semi")
