@@ -119,36 +119,50 @@ def customers_without_purchases(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
+DEFECTS = (
+    "null_customer", "null_date", "null_amount", "negative_amount", "zero_amount", "orphan", "repeated", "late",
+)
+
+
 def purchase_data_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows and share of the log per defect (a row may have several defects)."""
+    """Rows and share of the log per defect (a row may have several defects).
+
+    Every defect is a property of a set of identical rows, so one scan and
+    one aggregate over all five columns (needed anyway to count repeats)
+    gives all counts: each set contributes its size to the defects it has
+    and ``size - 1`` repeats.  Orphans are found by a second, per-key
+    aggregate of those sets joined to the register, so the join sees one
+    row per key.
+    """
     raw = common.purchases(spark, data_dir)
-    total = raw.count()
-    simple = raw.agg(
-        F.count_if(F.col("customer_id").isNull()).alias("null_customer"),
-        F.count_if(F.col("txn_date").isNull()).alias("null_date"),
-        F.count_if(F.col("amount_usd").isNull()).alias("null_amount"),
-        F.count_if(F.col("amount_usd") < 0).alias("negative_amount"),
-        F.count_if(F.col("amount_usd") == 0).alias("zero_amount"),
-        F.count_if(_is_late()).alias("late"),
-    ).selectExpr(
-        "stack(6, 'null_customer', null_customer, 'null_date', null_date, 'null_amount', null_amount, "
-        "'negative_amount', negative_amount, 'zero_amount', zero_amount, 'late', late) as (defect, rows)"
-    )
-    per_key = raw.filter(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(F.count(F.lit(1)).alias("n"))
-    keys = common.customers(spark, data_dir).select("customer_id")
-    orphan = per_key.join(keys, "customer_id", "left_anti").agg(
-        F.lit("orphan").alias("defect"), F.coalesce(F.sum("n"), F.lit(0)).alias("rows")
+    sets = raw.groupBy(*purchase_source.PURCHASE_COLUMNS).agg(F.count(F.lit(1)).alias("c"))
+    flags = {
+        "null_customer": F.col("customer_id").isNull(),
+        "null_date": F.col("txn_date").isNull(),
+        "null_amount": F.col("amount_usd").isNull(),
+        "negative_amount": F.col("amount_usd") < 0,
+        "zero_amount": F.col("amount_usd") == 0,
+        "late": _is_late(),
+    }
+    per_key = sets.groupBy("customer_id").agg(
+        F.sum("c").alias("rows"),
+        F.sum(F.col("c") - 1).alias("repeated"),
+        *[F.sum(F.when(cond, F.col("c")).otherwise(0)).alias(name) for name, cond in flags.items()],
     )
-    repeated = (
-        raw.groupBy(*purchase_source.PURCHASE_COLUMNS)
-        .agg(F.count(F.lit(1)).alias("n"))
-        .agg(F.lit("repeated").alias("defect"), F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).alias("rows"))
+    known = common.customers(spark, data_dir).select("customer_id", F.lit(True).alias("_known"))
+    keyed = per_key.join(known, "customer_id", "left")
+    orphan = F.when(F.col("customer_id").isNotNull() & F.col("_known").isNull(), F.col("rows")).otherwise(0)
+    totals = keyed.agg(
+        F.sum("rows").alias("_total"),
+        F.sum(orphan).alias("orphan"),
+        *[F.sum(name).alias(name) for name in ("repeated", *flags)],
     )
-    out = simple.unionByName(orphan).unionByName(repeated)
+    stacked = ", ".join(f"'{d}', CAST({d} AS BIGINT)" for d in DEFECTS)
+    out = totals.selectExpr("_total", f"stack({len(DEFECTS)}, {stacked}) as (defect, rows)")
     return out.select(
         "defect",
-        F.col("rows").cast("bigint"),
-        (F.col("rows").cast("double") / F.lit(float(total)) if total else F.lit(None).cast("double")).alias("share"),
+        F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("rows"),
+        F.when(F.col("_total") > 0, F.coalesce(F.col("rows"), F.lit(0)) / F.col("_total")).cast("double").alias("share"),
     )
 
 
