@@ -88,3 +88,18 @@ def test_scaler(spark):
     s = fit_scaler(df, ["a", "b"])
     got = df.select(*s.columns().values()).collect()
     assert [tuple(r) for r in got] == [(-1.0, 0.0), (1.0, 0.0)]
+
+
+def test_model_value_uses_the_model_probabilities(spark, sf0001):
+    from valuelens.operators.value import lifetime_value
+    from valuelens.plans import model as plans
+
+    got = {r["customer_id"]: r for r in plans.model_customer_value(spark, sf0001).collect()}
+    scores = plans.churn_scores(spark, sf0001)
+    frame = plans.model_frame(spark, sf0001).select("customer_id", "monetary")
+    expected = lifetime_value(scores.join(frame, "customer_id").select("customer_id", "monetary", "churn_probability"))
+    rows = expected.collect()
+    assert len(rows) == len(got)
+    for r in rows:
+        g = got[r["customer_id"]]
+        assert g["clv_decile"] == r["clv_decile"] and g["clv_usd"] == pytest.approx(r["clv_usd"], rel=1e-12)

@@ -18,7 +18,7 @@ from valuelens.operators.training import (
     model_frame as build_model_frame,
     train_churn,
 )
-from valuelens.operators.value import lifetime_value
+from valuelens.operators.value import VALUE_COLUMNS, lifetime_value
 from valuelens.plans import common
 from valuelens.session import fresh_dir
 from valuelens.sources.customers import validate_customers
@@ -187,6 +187,18 @@ def rescore_customers(
     return spark.read.parquet(out)
 
 
+def model_customer_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lifetime value and deciles from the fitted churn model's own probabilities.
+
+    Covers every model-frame customer (the outside estimates cover only
+    some), with the same value formula, flag and decile rule as
+    ``customer_value``.
+    """
+    training = _training(spark, data_dir)
+    probs = training.scored().select("customer_id", "monetary", "churn_probability")
+    return lifetime_value(probs).select(*VALUE_COLUMNS)
+
+
 def weighted_sample(spark: SparkSession, data_dir: str, n: int = 10_000, seed: int = 42) -> DataFrame:
     """``n`` customers drawn with replacement in proportion to loyalty score."""
     table = common.customers(spark, data_dir).select("customer_id", "loyalty_score")
