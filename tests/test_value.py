@@ -55,3 +55,23 @@ def test_rounding_halves_to_even_on_the_scaled_value(spark):
     df = spark.createDataFrame([(v,) for v in (0.125, 2.675, 1.015, 0.545, 1.005)], "x double")
     got = [r[0] for r in df.select(round_half_even("x")).collect()]
     assert got == [0.12, 2.68, 1.01, 0.55, 1.0]
+
+
+def test_value_by_cohort_groups_by_first_month(spark):
+    import datetime as dt
+
+    valued = lifetime_value(spark.createDataFrame(ROWS, SCHEMA))
+    cohorts = spark.createDataFrame(
+        [(1, dt.date(2023, 1, 1)), (2, dt.date(2023, 1, 1)), (3, dt.date(2024, 2, 1)), (4, dt.date(2024, 2, 1)),
+         (5, dt.date(2024, 2, 1))],
+        "customer_id bigint, cohort_month date",
+    )
+    got = reports.value_by_cohort(valued.join(cohorts, "customer_id")).collect()
+    assert [r["cohort_month"] for r in got] == [dt.date(2023, 1, 1), dt.date(2024, 2, 1)]
+    early, late = got
+    assert (early["n_customers"], early["n_flagged"]) == (2, 0)
+    assert early["total_clv"] == pytest.approx(3640.0)
+    assert early["value_at_risk"] == 0.0
+    assert (late["n_customers"], late["n_flagged"], late["predicted_churn_rate"]) == (3, 3, 1.0)
+    assert late["value_at_risk"] == pytest.approx(311.287742, abs=1e-6)
+    assert late["avg_clv"] == pytest.approx(311.287742 / 3, abs=1e-6)

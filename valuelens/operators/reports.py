@@ -100,6 +100,22 @@ def value_by_segment(valued_with_segment: DataFrame) -> DataFrame:
     )
 
 
+def value_by_cohort(valued_with_cohort: DataFrame) -> DataFrame:
+    """Per first-purchase cohort month: customers, flagged share, total and mean CLV, value at risk."""
+    return (
+        valued_with_cohort.groupBy("cohort_month")
+        .agg(
+            F.count(F.lit(1)).alias("n_customers"),
+            F.coalesce(F.sum("churn_predicted"), F.lit(0)).cast("bigint").alias("n_flagged"),
+            F.coalesce(F.sum("clv_usd"), F.lit(0.0)).alias("total_clv"),
+            F.avg("clv_usd").alias("avg_clv"),
+            _flagged_value().alias("value_at_risk"),
+            (F.sum("churn_predicted") / F.count(F.lit(1))).cast("double").alias("predicted_churn_rate"),
+        )
+        .orderBy("cohort_month")
+    )
+
+
 def cleaned_groups(df: DataFrame) -> DataFrame:
     """Region and channel cleaned to canonical names, ``Unknown`` when null or unmatched."""
     return df.withColumns(

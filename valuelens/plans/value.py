@@ -8,7 +8,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from valuelens.functions.dates import to_datetime
+from valuelens.functions.dates import month_start, to_datetime
 from valuelens.operators import reports
 from valuelens.operators.evaluation import auc
 from valuelens.operators.value import VALUE_COLUMNS, valid_estimates, value_sweep
@@ -75,6 +75,22 @@ def value_by_region_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.value_by_region_channel(joined)
 
 
+def value_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
+    """CLV, value at risk and predicted churn rate per first-purchase cohort month.
+
+    A customer's cohort is the calendar month of their first dated purchase
+    in the whole log.  The per-customer minimum is combined map-side, so
+    the shuffle carries one row per customer and task, and the join with the
+    valued customers is keyed by customer on both sides.
+    """
+    dated = common.transactions(spark, data_dir).filter(
+        F.col("customer_id").isNotNull() & F.col("txn_date").isNotNull()
+    )
+    first = dated.groupBy("customer_id").agg(month_start(F.min("txn_date")).alias("cohort_month"))
+    joined = common.valued(spark, data_dir).join(first, "customer_id", "inner")
+    return reports.value_by_cohort(joined)
+
+
 def clv_discount_sensitivity(
     spark: SparkSession, data_dir: str, discounts=DISCOUNTS, margins=MARGINS
 ) -> DataFrame:
