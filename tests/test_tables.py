@@ -121,3 +121,30 @@ def test_transactions_check_schema(spark):
         "customer_id bigint, txn_date timestamp_ntz, amount_usd decimal(18,2)",
     )
     assert as_transactions(ok, report=report).count() == 1 and report["null_key_rows"] == 1
+
+
+def test_quarantine_tables_split_by_status(spark, sf0001, tmp_path):
+    from valuelens.plans import inputs
+
+    root = str(tmp_path / "q")
+    rows = inputs.purchase_quarantine(spark, sf0001, root=root)
+    accepted = spark.read.parquet(f"{root}/status=accepted")
+    rejected = spark.read.parquet(f"{root}/status=quarantined")
+    assert accepted.filter(F.col("reason").isNotNull()).count() == 0
+    assert rejected.filter(F.col("reason").isNull()).count() == 0
+    assert accepted.count() + rejected.count() == rows.count()
+
+
+def test_skew_split_join_matches_a_plain_join(spark):
+    from valuelens.operators.joins import skew_split_join
+
+    # Key 7 holds most rows, key 9 has no match and one row has a null key.
+    left = spark.createDataFrame(
+        [(7, i) for i in range(60)] + [(k, 100 + k) for k in range(1, 6)] + [(9, 200), (None, 300)],
+        "k bigint, v bigint",
+    )
+    right = spark.createDataFrame([(k, f"r{k}") for k in range(1, 8)], "k bigint, name string")
+    for how in ("left", "inner"):
+        got = sorted(skew_split_join(left, right, "k", how, max_heavy_keys=2).collect(), key=lambda r: r["v"])
+        want = sorted(left.join(right, "k", how).collect(), key=lambda r: r["v"])
+        assert [r.asDict() for r in got] == [r.asDict() for r in want]

@@ -8,21 +8,30 @@ from pyspark.sql import functions as F
 MAX_HEAVY_KEYS = 1000
 
 
+def heavy_keys(left: DataFrame, key: str, max_heavy_keys: int = MAX_HEAVY_KEYS) -> list:
+    """The ``max_heavy_keys`` non-null keys holding the most rows of ``left``.
+
+    One job: per-key counts (combined map-side) and a distributed top-k, so
+    only ``max_heavy_keys`` keys reach the driver.
+    """
+    counts = left.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    top = counts.orderBy(F.col("_n").desc(), F.col(key)).limit(max_heavy_keys)
+    return [r[0] for r in top.select(key).collect()]
+
+
 def skew_split_join(
     left: DataFrame, right: DataFrame, key: str, how: str = "left", max_heavy_keys: int = MAX_HEAVY_KEYS
 ) -> DataFrame:
     """Join ``left`` to ``right`` (at most one row per key) without a hot task.
 
-    Keys holding at least ``1 / max_heavy_keys`` of the left rows are heavy:
-    there are at most ``max_heavy_keys`` of them, so their right rows form a
-    table of proven size that is broadcast to the heavy left rows, which stay
-    where they are.  All other rows take the ordinary shuffle join.  A key
-    holding a third of the table therefore never lands in one task.
+    The ``max_heavy_keys`` keys with the most left rows are heavy: their
+    right rows form a table of at most that many rows, which is broadcast to
+    the heavy left rows, so those stay where they are.  All other rows take
+    the ordinary shuffle join.  Every other key holds no more rows than any
+    heavy key, hence at most ``1 / max_heavy_keys`` of the table, so a key
+    holding a third of the table never lands in one task.
     """
-    counts = left.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    total = counts.agg(F.sum("_n")).first()[0] or 0
-    threshold = max(1, -(-total // max_heavy_keys))
-    heavy = [r[0] for r in counts.filter(F.col("_n") >= threshold).select(key).limit(max_heavy_keys).collect()]
+    heavy = heavy_keys(left, key, max_heavy_keys)
     if not heavy:
         return left.join(right, key, how)
     is_heavy = F.col(key).isin(heavy)

@@ -210,22 +210,21 @@ def quarantine(raw: DataFrame, customers: DataFrame) -> DataFrame:
 def purchase_quarantine(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Split the log into a clean purchase table and a quarantine table; log the counts per reason.
 
+    One pass tags the rows and writes them once, partitioned by status, so
+    ``<root>/status=accepted`` and ``<root>/status=quarantined`` hold the two
+    tables; readers filter on ``status`` and Spark prunes to the folder.
     Returns every row with its reason (null for accepted rows), read back
-    from the two written tables.
+    from the written table.
     """
     rows = quarantine(common.purchases(spark, data_dir), common.customers(spark, data_dir))
     base = root or fresh_dir(spark, "tables", "purchase_quarantine")
-    staged = f"{base}/_tagged"
-    rows.write.mode("errorifexists").parquet(staged)
-    tagged = spark.read.parquet(staged)
-    tagged.filter(F.col("reason").isNull()).drop("reason").write.mode("errorifexists").parquet(f"{base}/accepted")
-    tagged.filter(F.col("reason").isNotNull()).write.mode("errorifexists").parquet(f"{base}/quarantine")
-    accepted = spark.read.parquet(f"{base}/accepted")
-    rejected = spark.read.parquet(f"{base}/quarantine")
-    counts = rejected.groupBy("reason").count().collect()
-    log.info("purchase_quarantine: accepted %d, rejected %s", accepted.count(), {r["reason"]: r["count"] for r in counts})
-    cols = purchase_source.PURCHASE_COLUMNS
-    return accepted.select(*cols, F.lit(None).cast("string").alias("reason")).unionByName(rejected.select(*cols, "reason"))
+    status = F.when(F.col("reason").isNull(), F.lit("accepted")).otherwise(F.lit("quarantined"))
+    tagged = rows.withColumn("status", status)
+    tagged.write.mode("errorifexists").partitionBy("status").parquet(base)
+    written = spark.read.schema(tagged.schema).parquet(base)
+    counts = written.groupBy("status", "reason").count().collect()
+    log.info("purchase_quarantine: %s", {(r["status"], r["reason"]): r["count"] for r in counts})
+    return written.select(*purchase_source.PURCHASE_COLUMNS, "reason")
 
 
 def clean_customers(spark: SparkSession, data_dir: str) -> DataFrame:
