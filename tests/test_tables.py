@@ -148,3 +148,12 @@ def test_skew_split_join_matches_a_plain_join(spark):
         got = sorted(skew_split_join(left, right, "k", how, max_heavy_keys=2).collect(), key=lambda r: r["v"])
         want = sorted(left.join(right, "k", how).collect(), key=lambda r: r["v"])
         assert [r.asDict() for r in got] == [r.asDict() for r in want]
+
+
+def test_heavy_keys_are_the_hottest_and_bounded(spark):
+    from valuelens.operators.joins import heavy_keys
+
+    rows = [(None, 0)] * 50 + [(3, 0)] * 40 + [(1, 0)] * 10 + [(2, 0)] * 10 + [(k, 0) for k in range(10, 30)]
+    left = spark.createDataFrame(rows, "k bigint, v int")
+    assert heavy_keys(left, "k", 3) == [3, 1, 2]
+    assert len(heavy_keys(left, "k", 1000)) == 23
