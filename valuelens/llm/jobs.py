@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from valuelens.llm import bpe, host_rules, line_dedup, personal_data, sharding
+from valuelens.llm import bpe, decontamination, host_rules, line_dedup, personal_data, sharding
 from valuelens.session import fresh_dir
 from valuelens.sources.tables import read_table
 
@@ -70,3 +70,16 @@ def token_round_trip(spark: SparkSession, data_dir: str, tokenizer: str | None =
     model = bpe.read_model(tokenizer or default_tokenizer())
     encoded = bpe.encode_texts(read_table(spark, data_dir, "documents").select("doc_id", "text"), model).drop("text")
     return bpe.round_trip_digests(encoded, model)
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of each document that stand in a passage of the benchmark, and the items they come from."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    found = decontamination.find_contamination(docs, read_table(spark, data_dir, "benchmark")).drop("text")
+    return found.select(
+        "doc_id", "n_words",
+        decontamination.n_hit_words().alias("n_hit"),
+        F.size("item_ids").cast("bigint").alias("n_items"),
+        F.sha2(F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ","), 256).alias("items_sha256"),
+        (F.size("hit_words") > 0).alias("contaminated"),
+    )
