@@ -16,7 +16,7 @@ PIECE_BYTES = 4 << 20
 Starter = Callable[[], Callable[[pa.Array], Sequence[pa.Array]]]
 
 
-def pieces(batch: pa.RecordBatch, column: str, max_bytes: int) -> Iterator[pa.RecordBatch]:
+def pieces(batch: pa.RecordBatch, column: str, max_bytes: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
     """Consecutive slices holding about ``max_bytes`` of text each, one row at least."""
     sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
     ends = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // max_bytes)) + 1

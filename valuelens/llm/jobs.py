@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from valuelens.llm import bpe, decontamination, host_rules, line_dedup, personal_data, sharding
+from valuelens.llm import bpe, decontamination, host_rules, line_dedup, personal_data, quality, sharding, toxicity
 from valuelens.session import fresh_dir
 from valuelens.sources.tables import read_table
 
@@ -83,3 +83,15 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ","), 256).alias("items_sha256"),
         (F.size("hit_words") > 0).alias("contaminated"),
     )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic."""
+    docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
+    return toxicity.rate_toxicity(docs, labels).select("doc_id", "held_out", "score", "predicted")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How good each document is, and whether it passes."""
+    docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
+    return quality.rate_quality(docs, labels).select("doc_id", "held_out", "score", "predicted")
