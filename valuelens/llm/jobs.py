@@ -7,7 +7,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from valuelens.llm import bpe, decontamination, host_rules, line_dedup, personal_data, quality, sharding, toxicity
+from valuelens.llm import (
+    bpe,
+    decontamination,
+    host_rules,
+    line_dedup,
+    near_duplicates,
+    personal_data,
+    quality,
+    repeated_passages,
+    sharding,
+    toxicity,
+)
 from valuelens.session import fresh_dir
 from valuelens.sources.tables import read_table
 
@@ -93,5 +104,20 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How good each document is, and whether it passes."""
-    docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
+    docs, labels = read_table(spark, data_dir, "documents").select("doc_id", "text"), read_table(spark, data_dir, "labels")
     return quality.rate_quality(docs, labels).select("doc_id", "held_out", "score", "predicted")
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near-duplicates each document belongs to, and whether it is the one that stays."""
+    return near_duplicates.group_near_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def repeated_passage_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies in passages of 400 bytes or more that occur elsewhere too."""
+    cleaned = repeated_passages.remove_repeated_passages(read_table(spark, data_dir, "documents"))
+    removed = F.aggregate("spans", F.lit(0).cast("bigint"), lambda total, x: total + x["end"] - x["start"])
+    return cleaned.select(
+        "doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
