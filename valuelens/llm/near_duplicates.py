@@ -6,9 +6,10 @@ minimum, packed into 96 bytes, estimate the similarity of a candidate pair by
 counting equal bits, corrected for chance agreement.  Pairs that pass are
 compared on their full sets.
 
-A group of n copies never becomes n * n pairs.  First every set is linked to
-one leader of its buckets.  Only buckets that still hold several components
-are then searched for pairs between these components.
+A group of n copies never becomes n * n pairs.  First every set is compared
+with a few leaders of its buckets, then with a few random others.  Only
+buckets that still hold several components are searched for all pairs
+between these components.
 """
 
 from __future__ import annotations
@@ -23,9 +24,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from valuelens.llm.batches import add_text_columns
+from valuelens.llm.batches import add_text_columns, pieces
 from valuelens.llm.components import add_links, relabel
-from valuelens.session import checkpoint_root
+from valuelens.session import checkpoint_root, fresh_dir
 
 SHINGLE_WORDS = 5
 MIN_PERCENT = 75
@@ -34,6 +35,11 @@ HASHES = BANDS * BAND_ROWS
 LOW_BITS = 2
 # Five standard errors below the similarity asked for, so that no link is lost to the estimate.
 ESTIMATE_SLACK = 0.14
+# Bucket leaders that each set is compared with at first.
+LEADERS = 4
+# Then sets meet few others of their buckets, so that large groups grow together
+# before, at last, all pairs between the components left are compared.
+FEW_NEIGHBOURS = (1, 2)
 # Larger buckets are compared block by block.
 BLOCK_ROWS = 4096
 _PIECE_BYTES = 1 << 20
@@ -98,30 +104,34 @@ def _rows(values: np.ndarray, present: np.ndarray) -> pa.Array:
     return lists
 
 
-def add_signatures(docs: DataFrame) -> DataFrame:
-    """Add ``n_shingles, node, bands, packed``; ``node`` identifies the set (null: no words)."""
-    longs = T.ArrayType(T.LongType())
+def _nodes(sets: list[np.ndarray]) -> pa.Array:
+    """One number for each distinct set, null for empty ones."""
+    return pa.array([xxhash.xxh3_64_intdigest(s.tobytes()) - (1 << 63) if len(s) else None for s in sets], pa.int64())
+
 
+def _add_from_sets(docs: DataFrame, schema: str, compute: Callable[[list[np.ndarray]], list[pa.Array]]) -> DataFrame:
     def start() -> Callable[[pa.Array], list[pa.Array]]:
         words = WordHashes()
+        return lambda texts: compute([shingle_set(t, words) for t in texts.cast(pa.binary()).to_pylist()])
+
+    return add_text_columns(docs, T.StructType.fromDDL(schema).fields, start, max_bytes=_PIECE_BYTES)
+
 
-        def compute(texts: pa.Array) -> list[pa.Array]:
-            sets = [shingle_set(t, words) for t in texts.cast(pa.binary()).to_pylist()]
-            sizes = np.array([len(s) for s in sets], np.int64)
-            present = sizes > 0
-            full = [s for s in sets if len(s)]
-            keys, packed = signatures(full) if full else (np.empty((0, BANDS), np.int64), np.empty((0, 12), np.int64))
-            nodes = np.zeros(len(sets), np.int64)
-            nodes[present] = np.array([xxhash.xxh3_64_intdigest(s.tobytes()) for s in full], np.uint64).view(np.int64)
-            return [pa.array(sizes), pa.array(nodes, mask=~present), _rows(keys, present), _rows(packed, present)]
+def add_nodes(docs: DataFrame) -> DataFrame:
+    """Add ``node``, which identifies the text's shingle set (null: no words)."""
+    return _add_from_sets(docs, "node bigint", lambda sets: [_nodes(sets)])
 
-        return compute
 
-    fields = [
-        T.StructField("n_shingles", T.LongType()), T.StructField("node", T.LongType()),
-        T.StructField("bands", longs), T.StructField("packed", longs),
-    ]
-    return add_text_columns(docs, fields, start, max_bytes=_PIECE_BYTES)
+def add_signatures(docs: DataFrame) -> DataFrame:
+    """Add ``node``, ``n_shingles``, ``bands`` and ``packed``."""
+
+    def compute(sets: list[np.ndarray]) -> list[pa.Array]:
+        sizes = np.array([len(s) for s in sets], np.int64)
+        full = [s for s in sets if len(s)]
+        keys, packed = signatures(full) if full else (np.empty((0, BANDS), np.int64), np.empty((0, 12), np.int64))
+        return [_nodes(sets), pa.array(sizes), _rows(keys, sizes > 0), _rows(packed, sizes > 0)]
+
+    return _add_from_sets(docs, "node bigint, n_shingles bigint, bands array<bigint>, packed array<bigint>", compute)
 
 
 def _least_matches(percent: int) -> int:
@@ -178,21 +188,23 @@ def confirm_links(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame
     return ordered.mapInArrow(run, "a bigint, b bigint")
 
 
-def _pairs_between_components(members: DataFrame, percent: int) -> DataFrame:
+def _pairs_between_components(members: DataFrame, percent: int, neighbours: int | None = None) -> DataFrame:
     """Pairs within buckets that lie in different components and pass the estimate.
 
     ``members`` has ``key, node, root, n_shingles, packed, rows``.  A bucket
     of more than ``BLOCK_ROWS`` rows is cut into blocks, and every two blocks
-    meet once, so no task holds more than two.
+    meet once, so no task holds more than two.  With ``neighbours``, each set
+    meets only that many others of its bucket, next to it in a random order.
     """
     blocks = F.ceil(F.col("rows") / BLOCK_ROWS).cast("int")
     own = F.pmod(F.hash("node"), blocks)
-    dealt = members.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    others = F.sequence(F.lit(0), blocks - 1) if neighbours is None else F.array("own")
+    dealt = members.withColumn("own", own).withColumn("other", F.explode(others))
     dealt = dealt.select(
         "key", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"),
         "own", "node", "root", "n_shingles", "packed",
     )
-    ordered = dealt.repartition("key", "i", "j").sortWithinPartitions("key", "i", "j")
+    ordered = dealt.repartition("key", "i", "j").sortWithinPartitions("key", "i", "j", F.xxhash64("node", F.lit(neighbours or 0)))
     least = _least_matches(percent)
 
     def compare(batch: pa.Table) -> pa.RecordBatch:
@@ -201,7 +213,7 @@ def _pairs_between_components(members: DataFrame, percent: int) -> DataFrame:
         )
         packed = batch.column("packed").combine_chunks().flatten().to_numpy().view(np.uint64).reshape(len(key), -1)
         found = [np.empty((0, 2), np.int64)]
-        for step in range(1, len(key)):
+        for step in range(1, min(len(key), (neighbours or len(key)) + 1)):
             together = (key[step:] == key[:-step]) & (i[step:] == i[:-step]) & (j[step:] == j[:-step])
             if not together.any():
                 break
@@ -233,6 +245,32 @@ def _pairs_between_components(members: DataFrame, percent: int) -> DataFrame:
     return ordered.mapInArrow(run, "a bigint, b bigint").distinct()
 
 
+def able_to_link(sources: DataFrame, percent: int) -> DataFrame:
+    """The ``node`` of each set of which ``percent`` or more also occurs in other components.
+
+    Other sets can have no link outside their component.  This spares pages
+    with a common frame around text of their own from meeting one another.
+    ``sources`` has ``node, root, text``.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words = WordHashes()
+        for batch in batches:
+            for piece in pieces(batch, "text", _PIECE_BYTES):
+                sets = [shingle_set(t, words) for t in piece.column("text").cast(pa.binary()).to_pylist()]
+                sizes = [len(s) for s in sets]
+                ids = [np.repeat(piece.column(c).to_numpy(), sizes) for c in ("node", "root")]
+                columns = [*ids, np.repeat(sizes, sizes), np.concatenate(sets).view(np.int64)]
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["node", "root", "size", "shingle"])
+
+    path = fresh_dir(sources.sparkSession, "shingles")
+    sources.select("node", "root", "text").mapInArrow(run, "node bigint, root bigint, size bigint, shingle bigint").write.parquet(path)
+    rows = sources.sparkSession.read.parquet(path)
+    spread = rows.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low != high")
+    found = rows.join(spread.select("shingle"), "shingle").groupBy("node", "size").agg(F.count(F.lit(1)).alias("n"))
+    return found.filter(F.col("n") * 100 >= F.col("size") * percent).select("node")
+
+
 def link_near_duplicates(signed: DataFrame, texts: DataFrame, percent: int) -> DataFrame | None:
     """Components of similar sets as a forest ``node, root`` (see ``components``)."""
     sets = signed.filter("node IS NOT NULL").select("node", "n_shingles", "packed", "bands").dropDuplicates(["node"])
@@ -244,7 +282,10 @@ def link_near_duplicates(signed: DataFrame, texts: DataFrame, percent: int) -> D
     bits = signed.select("node", "n_shingles", "packed").join(candidates, "node", "left_semi").dropDuplicates(["node"]).checkpoint()
     sources = texts.join(candidates, "node", "left_semi").dropDuplicates(["node"]).checkpoint()
 
-    to_leader = members.filter("node != leader").select(F.col("leader").alias("a"), F.col("node").alias("b")).distinct()
+    # A set meets a few leaders only; links that these miss are found between components below.
+    leaders = members.filter("node != leader").groupBy("node").agg(F.collect_set("leader").alias("leaders"))
+    few = F.slice(F.sort_array("leaders"), 1, LEADERS)
+    to_leader = leaders.select(F.explode(few).alias("a"), F.col("node").alias("b"))
     a, b = (bits.select(*[F.col(c).alias(f"{c}_{side}") for c in bits.columns]) for side in "ab")
     close = (
         to_leader.join(b, F.col("b") == F.col("node_b"))
@@ -255,11 +296,18 @@ def link_near_duplicates(signed: DataFrame, texts: DataFrame, percent: int) -> D
     nearest = close.groupBy("b").agg(F.min("a").alias("a"))
     forest = add_links(None, confirm_links(nearest, sources, percent))
 
-    rooted = relabel(members.select("key", "node", F.col("node").alias("root"), "rows"), forest, "root")
-    mixed = rooted.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low != high")
-    open_members = rooted.join(mixed.select("key").checkpoint(), "key").join(bits, "node")
-    between = _pairs_between_components(open_members, percent)
-    return add_links(forest, confirm_links(between, sources, percent))
+    able = None
+    for neighbours in (*FEW_NEIGHBOURS, None):
+        rooted = relabel(members.select("key", "node", F.col("node").alias("root"), "rows"), forest, "root")
+        mixed = rooted.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low != high")
+        open_members = rooted.join(mixed.select("key").checkpoint(), "key").checkpoint()
+        if able is None:
+            roots = open_members.select("node", "root").distinct()
+            able = able_to_link(sources.join(roots, "node"), percent).checkpoint()
+        with_bits = open_members.join(bits.join(able, "node", "left_semi"), "node")
+        between = _pairs_between_components(with_bits, percent, neighbours)
+        forest = add_links(forest, confirm_links(between, sources, percent))
+    return forest
 
 
 def group_near_duplicates(docs: DataFrame, percent: int = MIN_PERCENT) -> DataFrame:
@@ -276,9 +324,8 @@ def group_near_duplicates(docs: DataFrame, percent: int = MIN_PERCENT) -> DataFr
     """
     checkpoint_root(docs.sparkSession)
     texts = docs.select("doc_id", "text")
-    signed = add_signatures(texts)
-    with_text = signed.select("node", "text").filter("node IS NOT NULL")
-    signed = signed.drop("text").checkpoint()
+    signed = add_signatures(texts).drop("text").checkpoint()
+    with_text = add_nodes(texts).select("node", "text").filter("node IS NOT NULL")
     forest = link_near_duplicates(signed, with_text, percent)
     rows = signed.select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.col("node")).alias("root"))
     rooted = relabel(rows, forest, "root").checkpoint()
