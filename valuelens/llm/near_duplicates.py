@@ -33,8 +33,10 @@ MIN_PERCENT = 75
 BANDS, BAND_ROWS = 64, 6
 HASHES = BANDS * BAND_ROWS
 LOW_BITS = 2
-# Five standard errors below the similarity asked for, so that no link is lost to the estimate.
-ESTIMATE_SLACK = 0.14
+# Sets that take part in the last, full comparison get longer signatures.
+LONG_HASHES = 2048
+# The estimate may fall so many standard errors below the similarity asked for, so that no link is lost to it.
+STANDARD_ERRORS = 5
 # Bucket leaders that each set is compared with at first.
 LEADERS = 4
 # Then sets meet few others of their buckets, so that large groups grow together
@@ -47,8 +49,8 @@ _LOWER = bytes.maketrans(string.ascii_uppercase.encode(), string.ascii_lowercase
 _EVEN_BITS = 0x5555555555555555
 _RANDOM = np.random.default_rng(20)
 _WORD_FACTORS = _RANDOM.integers(1 << 63, size=SHINGLE_WORDS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_FACTORS = _RANDOM.integers(1 << 31, size=HASHES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
-_SHIFTS = _RANDOM.integers(1 << 32, size=HASHES, dtype=np.uint32)
+_FACTORS = _RANDOM.integers(1 << 31, size=LONG_HASHES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
+_SHIFTS = _RANDOM.integers(1 << 32, size=LONG_HASHES, dtype=np.uint32)
 
 
 def _mix(h: np.ndarray) -> np.ndarray:
@@ -81,20 +83,31 @@ def shingle_set(text: bytes | None, words: WordHashes) -> np.ndarray:
     return np.unique(_mix(total))
 
 
-def signatures(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Band keys and packed low bits of each non-empty set, one row per set."""
+def _minima(sets: list[np.ndarray], hashes: int) -> np.ndarray:
+    """The least value of each hash over each non-empty set, one column per set."""
     starts = np.cumsum([0, *map(len, sets[:-1])])
     values = (np.concatenate(sets) >> np.uint64(32)).astype(np.uint32)
-    minima = np.empty((HASHES, len(sets)), np.uint32)
-    for i in range(HASHES):
+    minima = np.empty((hashes, len(sets)), np.uint32)
+    for i in range(hashes):
         minima[i] = np.minimum.reduceat(values * _FACTORS[i] + _SHIFTS[i], starts)
+    return minima
+
+
+def _pack(minima: np.ndarray) -> np.ndarray:
+    """The low bits of all minima, 32 to a number, one row per set."""
+    # The lowest bits of a linear hash depend on few input bits, so minima are mixed before they are cut.
+    low = (_mix(minima.astype(np.uint64) + np.uint64(1)) & np.uint64(3)).reshape(-1, 32, minima.shape[1])
+    shifts = np.arange(32, dtype=np.uint64) * np.uint64(LOW_BITS)
+    return np.bitwise_or.reduce(low << shifts[None, :, None], axis=1).T.view(np.int64)
+
+
+def signatures(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Band keys and packed low bits of each non-empty set, one row per set."""
+    minima = _minima(sets, HASHES)
     keys = np.zeros((BANDS, len(sets)), np.uint64) + np.arange(1, BANDS + 1, dtype=np.uint64)[:, None]
     for row in minima.reshape(BANDS, BAND_ROWS, -1).transpose(1, 0, 2):
         keys = _mix(keys * np.uint64(0x9E3779B97F4A7C15) + row)
-    # The lowest bits of a linear hash depend on few input bits, so minima are mixed before they are cut.
-    low = (_mix(minima.astype(np.uint64) + np.uint64(1)) & np.uint64(3)).reshape(-1, 32, len(sets))
-    packed = np.bitwise_or.reduce(low << (np.arange(32, dtype=np.uint64) * np.uint64(LOW_BITS))[None, :, None], axis=1)
-    return keys.T.view(np.int64), packed.T.view(np.int64)
+    return keys.T.view(np.int64), _pack(minima)
 
 
 def _rows(values: np.ndarray, present: np.ndarray) -> pa.Array:
@@ -134,10 +147,22 @@ def add_signatures(docs: DataFrame) -> DataFrame:
     return _add_from_sets(docs, "node bigint, n_shingles bigint, bands array<bigint>, packed array<bigint>", compute)
 
 
-def _least_matches(percent: int) -> int:
-    """Equal low-bit fields that a pair of the similarity asked for has, less the slack."""
+def add_long_signatures(sources: DataFrame) -> DataFrame:
+    """``node, n_shingles, packed`` of the given texts, with signatures of ``LONG_HASHES``."""
+
+    def compute(sets: list[np.ndarray]) -> list[pa.Array]:
+        sizes = np.array([len(s) for s in sets], np.int64)
+        packed = _pack(_minima(sets, LONG_HASHES)) if sets else np.empty((0, LONG_HASHES // 32), np.int64)
+        return [pa.array(sizes), _rows(packed, sizes > 0)]
+
+    return _add_from_sets(sources.select("node", "text"), "n_shingles bigint, packed array<bigint>", compute).drop("text").checkpoint()
+
+
+def _least_matches(percent: int, hashes: int = HASHES) -> int:
+    """Equal low-bit fields that a pair of the similarity asked for has at the very least."""
     by_chance = 1 / (1 << LOW_BITS)
-    return int(HASHES * (by_chance + (1 - by_chance) * max(percent / 100 - ESTIMATE_SLACK, 0)))
+    expected = by_chance + (1 - by_chance) * percent / 100
+    return int(hashes * expected - STANDARD_ERRORS * (hashes * expected * (1 - expected)) ** 0.5)
 
 
 def _matches(a: Column, b: Column) -> Column:
@@ -205,7 +230,6 @@ def _pairs_between_components(members: DataFrame, percent: int, neighbours: int
         "own", "node", "root", "n_shingles", "packed",
     )
     ordered = dealt.repartition("key", "i", "j").sortWithinPartitions("key", "i", "j", F.xxhash64("node", F.lit(neighbours or 0)))
-    least = _least_matches(percent)
 
     def compare(batch: pa.Table) -> pa.RecordBatch:
         key, i, j, own, node, root, size = (
@@ -222,8 +246,9 @@ def _pairs_between_components(members: DataFrame, percent: int, neighbours: int
                 & (100 * np.minimum(size[step:], size[:-step]) >= percent * np.maximum(size[step:], size[:-step]))
             )
             differs = packed[left] ^ packed[left + step]
-            equal = HASHES - np.bitwise_count((differs | differs >> np.uint64(1)) & np.uint64(_EVEN_BITS)).sum(axis=1, dtype=np.int64)
-            left = left[equal >= least]
+            hashes = packed.shape[1] * 32
+            equal = hashes - np.bitwise_count((differs | differs >> np.uint64(1)) & np.uint64(_EVEN_BITS)).sum(axis=1, dtype=np.int64)
+            left = left[equal >= _least_matches(percent, hashes)]
             found.append(np.column_stack([node[left], node[left + step]]))
         pairs = np.unique(np.sort(np.concatenate(found), axis=1), axis=0)
         return pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
@@ -304,6 +329,9 @@ def link_near_duplicates(signed: DataFrame, texts: DataFrame, percent: int) -> D
         if able is None:
             roots = open_members.select("node", "root").distinct()
             able = able_to_link(sources.join(roots, "node"), percent).checkpoint()
+        if neighbours is None:
+            left = open_members.select("node").distinct().join(able, "node")
+            bits = add_long_signatures(sources.join(left, "node"))
         with_bits = open_members.join(bits.join(able, "node", "left_semi"), "node")
         between = _pairs_between_components(with_bits, percent, neighbours)
         forest = add_links(forest, confirm_links(between, sources, percent))
