@@ -41,7 +41,7 @@ STANDARD_ERRORS = 5
 LEADERS = 4
 # Then sets meet few others of their buckets, so that large groups grow together
 # before, at last, all pairs between the components left are compared.
-FEW_NEIGHBOURS = (1, 2)
+FEW_NEIGHBOURS = (2,)
 # Larger buckets are compared block by block.
 BLOCK_ROWS = 4096
 _PIECE_BYTES = 1 << 20
