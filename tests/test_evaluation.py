@@ -28,9 +28,9 @@ def test_auc_and_roc_against_brute_force(spark):
     rng = random.Random(5)
     rows = [(i, round(rng.random(), 2), rng.randint(0, 1)) for i in range(400)]
     df = spark.createDataFrame(rows, SCHEMA)
-    got = ev.auc(df, rows_per_range=7).first()["auc_roc"]
+    got = ev.auc(df).first()["auc_roc"]
     assert got == pytest.approx(brute_auc(rows), abs=1e-12)
-    pts = sorted((r["fpr"], r["tpr"]) for r in ev.roc_points(df, rows_per_range=7).collect())
+    pts = sorted((r["fpr"], r["tpr"]) for r in ev.roc_points(df).collect())
     pts = [(0.0, 0.0)] + pts
     area = sum((b[0] - a[0]) * (a[1] + b[1]) / 2 for a, b in zip(pts, pts[1:]))
     assert area == pytest.approx(got, abs=1e-12)

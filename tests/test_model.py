@@ -42,7 +42,7 @@ def test_planted_signal_matches_newton_reference(spark):
     y = rng.binomial(1, 1 / (1 + np.exp(-(x1 - 0.4))))
     rows = [(i, float(a), float(b), float(c), float(d), int(t)) for i, (a, b, c, d, t) in enumerate(zip(x1, x2, x3, x4, y))]
     df = spark.createDataFrame(rows, "customer_id bigint, x1 double, x2 double, x3 double, x4 double, churned int")
-    split = stratified_split(df, rows_per_range=500).persist()
+    split = stratified_split(df).persist()
     train = split.filter(~F.col("is_test"))
     scaler = fit_scaler(train, ["x1", "x2", "x3", "x4"])
     scaled = split.withColumns(scaler.columns())
@@ -64,20 +64,20 @@ def test_single_class_is_rejected(spark):
 def test_split_sizes(spark):
     assert holdout_quotas({0: 12, 1: 8}, 0.25) == {0: 3, 1: 2}
     df = spark.createDataFrame([(i, 0 if i < 12 else 1) for i in range(20)], "customer_id bigint, churned int")
-    got = stratified_split(df, rows_per_range=4).filter("is_test").groupBy("churned").count().collect()
+    got = stratified_split(df).filter("is_test").groupBy("churned").count().collect()
     assert {r["churned"]: r["count"] for r in got} == {0: 3, 1: 2}
 
 
 def test_split_is_repeatable_under_repartitioning(spark):
     df = spark.createDataFrame([(i * 7 + 3, i % 3 == 0 and 1 or 0) for i in range(500)], "customer_id bigint, churned int")
     a = {r[0] for r in stratified_split(df).filter("is_test").select("customer_id").collect()}
-    b = {r[0] for r in stratified_split(df.repartition(9), rows_per_range=37).filter("is_test").select("customer_id").collect()}
+    b = {r[0] for r in stratified_split(df.repartition(9)).filter("is_test").select("customer_id").collect()}
     assert a == b and len(a) == 125
 
 
 def test_fold_sizes(spark):
     df = spark.createDataFrame([(i, 0 if i < 15 else 1) for i in range(25)], "customer_id bigint, churned int")
-    got = stratified_folds(df, rows_per_range=3).groupBy("fold", "churned").count().collect()
+    got = stratified_folds(df).groupBy("fold", "churned").count().collect()
     assert sorted((r["fold"], r["churned"], r["count"]) for r in got) == sorted(
         [(k, 0, 3) for k in range(1, 6)] + [(k, 1, 2) for k in range(1, 6)]
     )

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import pandas as pd
+from pyspark.sql import functions as F
 
 from valuelens.functions.numeric import rank_bucket
 from valuelens.operators.ordering import ranked
@@ -38,10 +39,10 @@ def test_ranks_and_running_sums_match_pandas(spark):
     rng = random.Random(7)
     rows = [(rng.choice([0, 1, 2]), rng.randint(0, 20), i, rng.randint(-5, 9)) for i in range(600)]
     df = spark.createDataFrame(rows, "g int, v int, k bigint, w bigint").repartition(5)
-    for per_range in (10, 97, 10_000):
+    for ranges in (None, 3, 60):
         out = ranked(
             df, ["v", "k"], group_by=["g"], rank_col="rank", count_col="n",
-            running={"cum": "w"}, totals={"tot": "w"}, rows_per_range=per_range,
+            running={"cum": "w"}, totals={"tot": "w"}, ranges=ranges,
         ).toPandas()
         ref = pd.DataFrame(rows, columns=["g", "v", "k", "w"]).sort_values(["g", "v", "k"])
         ref["rank"] = ref.groupby("g").cumcount() + 1
@@ -51,14 +52,44 @@ def test_ranks_and_running_sums_match_pandas(spark):
         merged = out.merge(ref, on="k", suffixes=("", "_ref"))
         assert len(merged) == 600
         for c in ("rank", "cum", "n", "tot"):
-            assert (merged[c] == merged[f"{c}_ref"]).all(), (per_range, c)
+            assert (merged[c] == merged[f"{c}_ref"]).all(), (ranges, c)
 
 
-def test_hot_group_spreads_over_ranges(spark):
+def test_default_settings_use_no_single_partition(spark):
     rows = [(0 if i % 3 else 1, i, i) for i in range(3000)]
     df = spark.createDataFrame(rows, "g int, v bigint, k bigint")
-    out = ranked(df, ["v", "k"], group_by=["g"], rank_col="rank", rows_per_range=100)
+    out = ranked(df, ["v", "k"], group_by=["g"], rank_col="rank")
     got = sorted((r["g"], r["rank"]) for r in out.collect())
     assert got == sorted([(0, i) for i in range(1, 2001)] + [(1, i) for i in range(1, 1001)])
-    plan = out._jdf.queryExecution().executedPlan().toString()
-    assert "SinglePartition" not in plan
+    assert "SinglePartition" not in out._jdf.queryExecution().executedPlan().toString()
+
+
+def test_two_thousand_ranges(spark):
+    df = spark.range(5000).select((F.col("id") * 7919 % 5000).alias("v"))
+    out = ranked(df, ["v"], rank_col="rank", running={"sum": "v"}, ranges=2000).toPandas()
+    assert (out["rank"] == out["v"] + 1).all()
+    assert (out["sum"] == out["v"] * (out["v"] + 1) // 2).all()
+
+
+def test_null_groups_are_kept(spark):
+    df = spark.createDataFrame([(None, 2), (None, 1), (1, 5)], "g int, k int")
+    got = ranked(df, ["k"], group_by=["g"], count_col="n").collect()
+    assert {(r["g"], r["k"], r["rank"], r["n"]) for r in got} == {(None, 1, 1, 2), (None, 2, 2, 2), (1, 5, 1, 1)}
+
+
+def test_hot_date_spreads_over_partitions_whatever_the_clock(spark):
+    """Dates without a zone are cut by value, so a local clock other than UTC changes nothing."""
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        day = F.lit("2024-12-31").cast("timestamp_ntz").alias("as_of")
+        out = ranked(spark.range(4000).select(day, "id"), ["id"], group_by=["as_of"], ranges=8)
+        parts = out.groupBy(F.spark_partition_id()).count().collect()
+        assert len(parts) > 4
+        assert out.filter(F.col("rank") != F.col("id") + 1).isEmpty()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+
+
+def test_empty_input(spark):
+    assert ranked(spark.createDataFrame([], "k int"), ["k"], count_col="n").collect() == []

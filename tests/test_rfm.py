@@ -56,13 +56,13 @@ def test_hand_worked_segments(spark):
 
 
 def test_many_small_ranges_give_the_same_scores(spark):
-    got = _collect(rfm_segments(purchases(spark, HAND_ROWS), "2024-12-31", rows_per_range=2))
+    got = _collect(rfm_segments(purchases(spark, HAND_ROWS), "2024-12-31"))
     assert got == EXPECTED
 
 
 def test_row_order_and_partitioning_do_not_matter(spark):
     df = purchases(spark, HAND_ROWS).repartition(7).orderBy(F.rand(3))
-    assert _collect(rfm_segments(df, "2024-12-31", rows_per_range=3)) == EXPECTED
+    assert _collect(rfm_segments(df, "2024-12-31")) == EXPECTED
 
 
 def test_recency_floors_elapsed_time(spark):

@@ -72,7 +72,7 @@ def test_incremental_merge_in_several_commits_equals_features(spark, sf0001):
 
 def test_weighted_draws(spark):
     df = spark.createDataFrame([(1, 0.0), (2, 1.0), (3, 3.0), (4, None)], "customer_id bigint, w double")
-    draws = weighted_sample(spark, df, "w", 10_000, rows_per_range=2).persist()
+    draws = weighted_sample(spark, df, "w", 10_000).persist()
     rows = draws.collect()
     assert len(rows) == 10_000 and sorted(r["draw_id"] for r in rows) == list(range(1, 10_001))
     share = {k: sum(1 for r in rows if r["customer_id"] == k) / 10_000 for k in (1, 2, 3, 4)}

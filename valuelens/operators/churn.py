@@ -171,10 +171,6 @@ def fit_logistic(
         *[F.coalesce(masks[m], F.lit(False)).cast("double").alias(f"_m{i}") for i, m in enumerate(names)],
     )
     schema = "model int, pos int, value double"
-    # Few partitions: their partial sums are few enough to collect as they are;
-    # otherwise Spark adds them up in a groupBy first.
-    n_parts = design.rdd.getNumPartitions()
-    direct = n_parts * len(names) * (1 + d + d * d) <= 200_000
 
     for _ in range(max_iter * 2):
         if not active:
@@ -184,8 +180,7 @@ def fit_logistic(
             *[f"_x{i}" for i in range(len(columns))], "_y", *[f"_m{names.index(m)}" for m in order]
         )
         partial = picked.mapInPandas(_partition_statistics([theta[m] for m in order], len(columns)), schema)
-        if not direct:
-            partial = partial.groupBy("model", "pos").agg(F.sum("value").alias("value"))
+        partial = partial.groupBy("model", "pos").agg(F.sum("value").alias("value"))
         table = np.zeros((len(order), 1 + d + d * d))
         for r in partial.collect():
             table[r["model"], r["pos"]] += r["value"]
@@ -218,6 +213,8 @@ def fit_logistic(
                 active.discard(m)
             elif iterations[m] >= max_iter:
                 raise RuntimeError(f"model {m!r}: no convergence in {max_iter} iterations")
+    if active:
+        raise RuntimeError(f"models {sorted(active)}: no convergence in {2 * max_iter} passes")
     return {
         m: LogisticModel(tuple(columns), float(theta[m][0]), tuple(float(v) for v in theta[m][1:]), iterations[m])
         for m in names
@@ -280,12 +277,3 @@ def score(frame: DataFrame, scaler: Scaler, model: LogisticModel, threshold: flo
         "churn_predicted", F.when(F.col("churn_probability") >= F.lit(threshold), 1).otherwise(0).cast("int")
     )
 
-
-SCALER_SCHEMA = T.StructType(
-    [
-        T.StructField("position", T.IntegerType()),
-        T.StructField("feature", T.StringType()),
-        T.StructField("mean", T.DoubleType()),
-        T.StructField("scale", T.DoubleType()),
-    ]
-)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from valuelens.functions.numeric import rank_bucket
-from valuelens.operators.ordering import DEFAULT_ROWS_PER_RANGE, ranked
+from valuelens.operators.ordering import ranked
 
 # Task code defined here travels with the task, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -36,7 +36,6 @@ def auc(
     score: str = "churn_probability",
     label: str = "churned",
     group_by: Sequence[str] = (),
-    rows_per_range: int = DEFAULT_ROWS_PER_RANGE,
 ) -> DataFrame:
     """Area under the ROC curve per group, ties counting one half.
 
@@ -47,7 +46,6 @@ def auc(
     counts = _score_counts(df.filter(F.col(score).isNotNull() & F.col(label).isin(0, 1)), score, label, group_by)
     run = ranked(
         counts, [score], group_by=group_by, rank_col=None, running={"_neg_le": "_neg"},
-        rows_per_range=rows_per_range,
     )
     part = F.col("_pos").cast("double") * (
         (F.col("_neg_le") - F.col("_neg")).cast("double") + F.col("_neg").cast("double") / 2.0
@@ -68,13 +66,12 @@ def auc(
 
 def roc_points(
     df: DataFrame, score: str = "churn_probability", label: str = "churned",
-    rows_per_range: int = DEFAULT_ROWS_PER_RANGE,
 ) -> DataFrame:
     """One ROC point per distinct score: rates of positives and negatives scoring at least it."""
     counts = _score_counts(df.filter(F.col(score).isNotNull()), score, label, [])
     run = ranked(
         counts, [score], rank_col=None, running={"_pos_le": "_pos", "_neg_le": "_neg"},
-        totals={"_P": "_pos", "_N": "_neg"}, rows_per_range=rows_per_range,
+        totals={"_P": "_pos", "_N": "_neg"},
     )
     pos_ge = F.col("_P") - F.col("_pos_le") + F.col("_pos")
     neg_ge = F.col("_N") - F.col("_neg_le") + F.col("_neg")
@@ -125,10 +122,10 @@ def classification_metrics(df: DataFrame, label: str = "churned", predicted: str
 
 def lift_by_decile(
     df: DataFrame, score: str = "churn_probability", label: str = "churned", key: str = "customer_id",
-    buckets: int = 10, rows_per_range: int = DEFAULT_ROWS_PER_RANGE,
+    buckets: int = 10,
 ) -> DataFrame:
     """Churners per risk decile (10 = highest scores), lift and cumulative capture from the top."""
-    ranked_rows = ranked(df, [score, key], rank_col="_r", count_col="_n", rows_per_range=rows_per_range)
+    ranked_rows = ranked(df, [score, key], rank_col="_r", count_col="_n")
     per = ranked_rows.withColumn("risk_decile", rank_bucket("_r", "_n", buckets)).groupBy("risk_decile").agg(
         F.count(F.lit(1)).alias("n_customers"),
         F.count_if(F.col(label) == 1).cast("bigint").alias("n_churned"),

@@ -1,67 +1,26 @@
 """Global ranks and running totals without funnelling rows into one task.
 
 A window with an ``orderBy`` and no ``partitionBy`` sends every row to a
-single task.  Here the rows are split into ranges of the full sort key
-instead:
-
-1. count the rows per group (one small aggregate);
-2. when the data is larger than one range, take cut points from a bounded,
-   seeded sample of the sort key and give every row a range number by
-   comparing it with the cut points as literals (a balanced tree of
-   comparisons, so each row costs ``log2(ranges)`` comparisons);
-3. count (and sum) per ``(group, range)``, turn that small table into
-   offsets on the driver and broadcast it back;
-4. number the rows (and run the sums) inside each range with an ordinary
-   partitioned window, then add the range's offset.
-
-The ranks are exact whatever the sample: it only decides how evenly the
-ranges are filled.  Each range holds about ``rows_per_range`` rows, so a hot
-group (even a third of the table) is spread over many tasks.  Groups are
-meant to be few (dates, folds, classes, parameter sets); many small groups
-should use a plain ``Window.partitionBy``.
+single task.  Here Spark range-partitions and sorts the rows by the full key
+instead, so a hot group spreads over many tasks.  The sorted rows are written
+once to the shared checkpoint folder together with their partition and
+position.  One small row per group and partition then says how many rows, and
+what sums, come before it.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-DEFAULT_ROWS_PER_RANGE = 2_000_000
-MAX_RANGES = 1024
-MAX_GROUPS = 10_000
-SAMPLES_PER_RANGE = 40
-# Offsets tables up to this many rows are broadcast; larger ones are joined by a shuffle.
-MAX_BROADCAST_OFFSETS = 200_000
-
-_RID = "_range_id"
-
-
-def _lex_le(cols: Sequence[Column], values: Sequence[object]) -> Column:
-    """``tuple(cols) <= tuple(values)`` in lexicographic order, values as literals."""
-    expr = cols[-1] <= F.lit(values[-1])
-    for c, v in zip(reversed(cols[:-1]), reversed(values[:-1])):
-        expr = (c < F.lit(v)) | ((c == F.lit(v)) & expr)
-    return expr
 
+from valuelens.session import checkpoint_root
 
-def _range_expr(cols: Sequence[Column], cuts: Sequence[tuple]) -> Column:
-    """Number of cut points strictly below the key: a monotone range id 0..len(cuts)."""
-
-    def build(lo: int, hi: int) -> Column:
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(_lex_le(cols, cuts[mid]), build(lo, mid)).otherwise(build(mid + 1, hi))
-
-    return build(0, len(cuts))
-
-
-def _sort_key(row: tuple) -> tuple:
-    return tuple((v is not None, v) for v in row)
+_PLACE, _PART = "_place", "_part"
+# monotonically_increasing_id holds the partition above this many bits of row position.
+_POSITION_BITS = 33
 
 
 def ranked(
@@ -73,123 +32,60 @@ def ranked(
     count_col: str | None = None,
     running: dict[str, str] | None = None,
     totals: dict[str, str] | None = None,
-    rows_per_range: int = DEFAULT_ROWS_PER_RANGE,
-    seed: int = 42,
-    sizes: Sequence[dict] | None = None,
+    ranges: int | None = None,
 ) -> DataFrame:
     """Add ascending ordinal ranks and running sums within each group.
 
-    ``order_by`` must be non-null and unique within a group (end it with the
-    row key).  ``rank_col`` receives 1..n per group, ``count_col`` the group
-    size n, ``running`` maps output names to columns summed over all rows up
-    to and including the current one, and ``totals`` maps output names to
-    columns summed over the whole group.  Use integer or decimal columns for
-    sums so that the result does not depend on the range cuts.
-
-    Runs up to three small jobs eagerly (group sizes, an optional sample, the
-    per-range totals); only counts and cut points reach the driver.  Callers
-    that already know the group sizes (and need no sums) pass them as
-    ``sizes``, a list of dicts with the group columns and ``_n``.
+    ``order_by`` must be unique within a group (end it with the row key);
+    nulls come first, and rows with a null group form a group of their own.
+    ``rank_col`` receives 1..n per group, ``count_col`` the group size n,
+    ``running`` maps output names to columns summed over all rows up to and
+    including the current one, and ``totals`` maps output names to columns
+    summed over the whole group.  Use integer or decimal columns for sums so
+    that the result does not depend on where partitions end.
+
+    ``ranges`` sets the number of sorted partitions; by default it is the
+    session's number of shuffle partitions, which adaptive execution lowers
+    for small inputs.  Eager: the sort runs and is checkpointed here.
     """
-    running = dict(running or {})
-    totals = dict(totals or {})
-    group_by = list(group_by)
-    order_by = list(order_by)
-    spark = df.sparkSession
-    sum_sources = sorted(set(running.values()) | set(totals.values()))
-    sum_alias = {c: f"_sum_{i}" for i, c in enumerate(sum_sources)}
-
-    def aggregates() -> list[Column]:
-        out = [F.count(F.lit(1)).alias("_n")]
-        out += [F.sum(F.col(c)).alias(sum_alias[c]) for c in sum_sources]
-        return out
-
-    if sizes is None or sum_sources:
-        sizes = df.groupBy(*group_by).agg(*aggregates()).collect()
-    sizes = [r.asDict() if hasattr(r, "asDict") else dict(r) for r in sizes]
-    if len(sizes) > MAX_GROUPS:
-        raise ValueError(
-            f"ranked() is for few groups; got {len(sizes)} (use a window partitioned by the group)"
-        )
-    n_total = sum(r["_n"] for r in sizes)
-    n_ranges = max(1, min(MAX_RANGES, math.ceil(n_total / max(1, rows_per_range))))
-
-    cuts: list[tuple] = []
-    if n_ranges > 1:
-        key_cols = group_by + order_by
-        fraction = min(1.0, SAMPLES_PER_RANGE * n_ranges / n_total)
-        sample = [tuple(r) for r in df.select(*key_cols).sample(False, fraction, seed).collect()]
-        sample.sort(key=_sort_key)
-        if sample:
-            picked = [sample[(i * len(sample)) // n_ranges] for i in range(1, n_ranges)]
-            cuts = sorted(set(picked), key=_sort_key)
-
-    if cuts:
-        key_cols = [F.col(c) for c in group_by + order_by]
-        keyed = df.withColumn(_RID, _range_expr(key_cols, cuts))
-    else:
-        keyed = df.withColumn(_RID, F.lit(0))
-
-    if cuts:
-        per_range = keyed.groupBy(*group_by, _RID).agg(*aggregates()).collect()
-    else:
-        # One range: the group sizes already are the per-range totals.
-        per_range = [{**r, _RID: 0} for r in sizes]
-    per_range = [r.asDict() if hasattr(r, "asDict") else r for r in per_range]
-    per_range.sort(key=lambda r: _sort_key(tuple(r[g] for g in group_by)) + (r[_RID],))
-
-    # Offsets of each (group, range) and totals of each group, computed on the driver.
-    offset_rows = []
-    group_totals: dict[tuple, dict[str, object]] = {}
-    for r in per_range:
-        g = tuple(r[c] for c in group_by)
-        acc = group_totals.setdefault(g, {"_n": 0, **{a: None for a in sum_alias.values()}})
-        offset_rows.append((*g, r[_RID], acc["_n"], *[acc[a] for a in sum_alias.values()]))
-        acc["_n"] += r["_n"]
-        for a in sum_alias.values():
-            if r[a] is not None:
-                acc[a] = r[a] if acc[a] is None else acc[a] + r[a]
-
-    sum_types = {c: _sum_type(df.schema[c].dataType) for c in sum_sources}
-    fields = [T.StructField(g, df.schema[g].dataType) for g in group_by]
-    fields += [T.StructField(_RID, T.IntegerType()), T.StructField("_off_n", T.LongType())]
-    fields += [T.StructField(f"_off{sum_alias[c]}", sum_types[c]) for c in sum_sources]
-    fields += [T.StructField("_grp_n", T.LongType())]
-    fields += [T.StructField(f"_grp{sum_alias[c]}", sum_types[c]) for c in sum_sources]
-    rows = []
-    for row in offset_rows:
-        g = tuple(row[: len(group_by)])
-        tot = group_totals[g]
-        rows.append((*row, tot["_n"], *[tot[a] for a in sum_alias.values()]))
-    offsets = spark.createDataFrame(rows, T.StructType(fields))
+    running, totals, group_by = dict(running or {}), dict(totals or {}), list(group_by)
+    sums = {c: f"_sum_{i}" for i, c in enumerate(sorted({*running.values(), *totals.values()}))}
+    keys = [*group_by, *order_by]
+    checkpoint_root(df.sparkSession)
+    spread = df.repartitionByRange(ranges, *keys) if ranges else df.repartitionByRange(*keys)
+    placed = spread.sortWithinPartitions(*keys).withColumn(_PLACE, F.monotonically_increasing_id()).checkpoint()
+    placed = placed.withColumn(_PART, F.shiftright(_PLACE, _POSITION_BITS))
+
+    parts = placed.groupBy(*group_by, _PART).agg(
+        F.min(_PLACE).alias("_first"), F.count(F.lit(1)).alias("_n"), *[F.sum(c).alias(a) for c, a in sums.items()]
+    )
+    # One row per group and partition: few, however many rows a group has.
+    group = Window.partitionBy(*group_by)
+    earlier = group.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = parts.select(
+        *[F.col(g).alias(f"_group_{i}") for i, g in enumerate(group_by)],
+        F.col(_PART).alias("_range"),
+        "_first",
+        F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"),
+        F.sum("_n").over(group).alias("_size"),
+        *[F.coalesce(F.sum(a).over(earlier), F.lit(0)).alias(f"_before{a}") for a in sums.values()],
+        *[F.sum(a).over(group).alias(f"_total{a}") for a in sums.values()],
+    )
+    same = [F.col(g).eqNullSafe(F.col(f"_group_{i}")) for i, g in enumerate(group_by)]
+    joined = placed.join(offsets, reduce(Column.__and__, same, F.col(_PART) == F.col("_range")))
 
-    window = Window.partitionBy(*group_by, _RID).orderBy(*order_by)
-    cumulative = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    small = len(rows) <= MAX_BROADCAST_OFFSETS
-    out = keyed.join(F.broadcast(offsets) if small else offsets, on=[*group_by, _RID], how="inner")
+    so_far = Window.partitionBy(*group_by, _PART).orderBy(_PLACE).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    added = {}
     if rank_col:
-        out = out.withColumn(rank_col, (F.row_number().over(window) + F.col("_off_n")).cast("bigint"))
+        added[rank_col] = (F.col("_before") + F.col(_PLACE) - F.col("_first") + 1).cast("bigint")
     if count_col:
-        out = out.withColumn(count_col, F.col("_grp_n"))
-    for name, src in running.items():
-        a = sum_alias[src]
-        out = out.withColumn(
-            name, F.coalesce(F.col(f"_off{a}"), F.lit(0)) + F.coalesce(F.sum(F.col(src)).over(cumulative), F.lit(0))
-        )
-    for name, src in totals.items():
-        out = out.withColumn(name, F.col(f"_grp{sum_alias[src]}"))
-    drop = [_RID, "_off_n", "_grp_n"] + [f"_off{a}" for a in sum_alias.values()] + [
-        f"_grp{a}" for a in sum_alias.values()
-    ]
-    return out.drop(*drop)
-
-
-def _sum_type(dtype: T.DataType) -> T.DataType:
-    if isinstance(dtype, T.DecimalType):
-        return T.DecimalType(min(38, dtype.precision + 10), dtype.scale)
-    if isinstance(dtype, (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.BooleanType)):
-        return T.LongType()
-    return T.DoubleType()
+        added[count_col] = F.col("_size").cast("bigint")
+    for name, source in running.items():
+        added[name] = F.col(f"_before{sums[source]}") + F.coalesce(F.sum(source).over(so_far), F.lit(0))
+    for name, source in totals.items():
+        added[name] = F.col(f"_total{sums[source]}")
+    kept = [F.col(c) for c in df.columns if c not in added]
+    return joined.select(*kept, *[value.alias(name) for name, value in added.items()])
 
 
 def ordinal_rank(
@@ -200,14 +96,6 @@ def ordinal_rank(
     group_by: Sequence[str] = (),
     rank_col: str = "rank",
     count_col: str | None = None,
-    rows_per_range: int = DEFAULT_ROWS_PER_RANGE,
 ) -> DataFrame:
     """Ascending rank 1..n by ``value``, ties broken by ascending ``key``; every rank used once."""
-    return ranked(
-        df,
-        [value, key],
-        group_by=group_by,
-        rank_col=rank_col,
-        count_col=count_col,
-        rows_per_range=rows_per_range,
-    )
+    return ranked(df, [value, key], group_by=group_by, rank_col=rank_col, count_col=count_col)

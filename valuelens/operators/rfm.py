@@ -15,11 +15,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from valuelens.functions.dates import ntz_literal, to_datetime, whole_days_between, window_start
 from valuelens.functions.numeric import rank_bucket
-from valuelens.operators.ordering import DEFAULT_ROWS_PER_RANGE, ranked
+from valuelens.operators.ordering import ranked
 
 # Lower bounds of RFM_total for each segment, best first; anything lower is "Lost".
 SEGMENT_BOUNDS = ((13, "Champions"), (10, "Loyal"), (7, "At-Risk"))
@@ -131,9 +130,7 @@ def recency_score(edges: Column | Sequence[float], recency: Column) -> Column:
 
 
 def score_rfm(
-    summary: DataFrame,
-    group_by: Sequence[str] = (),
-    rows_per_range: int = DEFAULT_ROWS_PER_RANGE,
+    summary: DataFrame, group_by: Sequence[str] = ()
 ) -> DataFrame:
     """Scores, total and segment for customers with at least one dated purchase.
 
@@ -141,36 +138,18 @@ def score_rfm(
     are computed within each group.  Eager: runs the edge and rank jobs.
     """
     group_by = list(group_by)
-    scored = summary.filter(F.col("frequency") >= 1).persist()
-    stats = scored.groupBy(*group_by).agg(
-        F.percentile(F.col("recency_days"), list(QUANTILES)).alias("edges"), F.count(F.lit(1)).alias("_n")
+    scored = ranked(
+        summary.filter(F.col("frequency") >= 1), ["frequency", "customer_id"], group_by=group_by,
+        rank_col="_f_rank", count_col="_n",
     )
+    out = ranked(scored, ["monetary_exact", "customer_id"], group_by=group_by, rank_col="_m_rank")
+    edges = recency_edges(out, group_by)
     if group_by:
-        rows = stats.collect()
-        sizes = [{**{g: r[g] for g in group_by}, "_n": r["_n"]} for r in rows]
-        edge_rows = [(*[r[g] for g in group_by], [float(e) for e in r["edges"]]) for r in rows]
-        schema = T.StructType(
-            [T.StructField(g, scored.schema[g].dataType) for g in group_by]
-            + [T.StructField("edges", T.ArrayType(T.DoubleType()))]
-        )
-        edges = scored.sparkSession.createDataFrame(edge_rows, schema)
-        with_edges = scored.join(F.broadcast(edges), on=group_by, how="inner")
-        r_score = recency_score(F.col("edges"), F.col("recency_days"))
+        out = out.join(F.broadcast(edges), on=group_by)
+        out = out.withColumn("R_score", recency_score(F.col("edges"), F.col("recency_days")))
     else:
-        row = stats.first()
-        sizes = [{"_n": row["_n"] if row is not None else 0}]
-        values = row["edges"] if row is not None and row["edges"] is not None else [0.0] * len(QUANTILES)
-        with_edges = scored
-        r_score = recency_score(values, F.col("recency_days"))
-    out = with_edges.withColumn("R_score", r_score)
-    out = ranked(
-        out, ["frequency", "customer_id"], group_by=group_by, rank_col="_f_rank", count_col="_n",
-        rows_per_range=rows_per_range, sizes=sizes,
-    )
-    out = ranked(
-        out, ["monetary_exact", "customer_id"], group_by=group_by, rank_col="_m_rank",
-        rows_per_range=rows_per_range, sizes=sizes,
-    )
+        values = edges.first()["edges"] or [0.0] * len(QUANTILES)
+        out = out.withColumn("R_score", recency_score(values, F.col("recency_days")))
     out = out.withColumns(
         {
             "F_score": rank_bucket("_f_rank", "_n", SCORE_BUCKETS),
@@ -186,18 +165,16 @@ def rfm_segments(
     transactions: DataFrame,
     as_of: str | dt.datetime = "2024-12-31",
     window_months: int = 18,
-    rows_per_range: int = DEFAULT_ROWS_PER_RANGE,
 ) -> DataFrame:
     """Features, scores, total and segment per scored customer at one as-of date."""
     summary = purchase_summary(transactions, as_of, window_months)
-    return score_rfm(summary, rows_per_range=rows_per_range)
+    return score_rfm(summary)
 
 
 def rfm_segments_multi(
     transactions: DataFrame,
     windows: Sequence[tuple[dt.datetime, dt.datetime]],
-    rows_per_range: int = DEFAULT_ROWS_PER_RANGE,
 ) -> DataFrame:
     """:func:`rfm_segments` at several as-of dates, each date scored over its own customers."""
     summary = purchase_summary_multi(transactions, windows)
-    return score_rfm(summary, group_by=["as_of"], rows_per_range=rows_per_range)
+    return score_rfm(summary, group_by=["as_of"])

@@ -10,11 +10,11 @@ from __future__ import annotations
 import math
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from valuelens.functions.hashing import seeded_hash, seeded_uniform
-from valuelens.operators.ordering import DEFAULT_ROWS_PER_RANGE, ranked
+from valuelens.operators.ordering import ranked
 
 SEED = 42
 TEST_FRACTION = 0.25
@@ -46,43 +46,56 @@ def stratified_split(
     key: str = "customer_id",
     test_fraction: float = TEST_FRACTION,
     seed: int = SEED,
-    rows_per_range: int = DEFAULT_ROWS_PER_RANGE,
 ) -> DataFrame:
     """Add ``is_test``: exactly ``ceil(test_fraction * n)`` test rows, class shares kept.
 
     Within each class the rows with the smallest seeded hash of the key go to
     the test set.
     """
-    sizes = class_sizes(frame, label)
-    quotas = holdout_quotas(sizes, test_fraction)
-    hashed = frame.withColumn("_h", seeded_hash(seed, "split", F.col(key)))
-    ordered = ranked(
-        hashed, ["_h", key], group_by=[label], rank_col="_r", rows_per_range=rows_per_range,
-        sizes=[{label: c, "_n": n} for c, n in sizes.items()],
-    )
-    quota = F.lit(0)
-    for c, q in quotas.items():
-        quota = F.when(F.col(label) == F.lit(c), F.lit(q)).otherwise(quota)
-    return ordered.withColumn("is_test", F.col("_r") <= quota).drop("_h", "_r")
+    ordered = _shuffled(frame, label, key, seed, "split")
+    return ordered.withColumn("is_test", F.col("_r") <= _test_quota(ordered, label, test_fraction)).drop("_r")
 
 
 def stratified_folds(
+    frame: DataFrame, label: str = "churned", key: str = "customer_id", k: int = FOLDS, seed: int = SEED
+) -> DataFrame:
+    """Add ``fold`` in 1..k; within each class fold sizes differ by at most one."""
+    return _shuffled(frame, label, key, seed, "folds").withColumn("fold", _fold(F.col("_r"), k)).drop("_r")
+
+
+def split_with_folds(
     frame: DataFrame,
     label: str = "churned",
     key: str = "customer_id",
+    test_fraction: float = TEST_FRACTION,
     k: int = FOLDS,
     seed: int = SEED,
-    rows_per_range: int = DEFAULT_ROWS_PER_RANGE,
-    sizes: dict[int, int] | None = None,
 ) -> DataFrame:
-    """Add ``fold`` in 1..k; within each class fold sizes differ by at most one."""
-    sizes = sizes if sizes is not None else class_sizes(frame, label)
-    hashed = frame.withColumn("_h", seeded_hash(seed, "folds", F.col(key)))
-    ordered = ranked(
-        hashed, ["_h", key], group_by=[label], rank_col="_r", rows_per_range=rows_per_range,
-        sizes=[{label: c, "_n": n} for c, n in sizes.items()],
-    )
-    return ordered.withColumn("fold", (F.pmod(F.col("_r") - 1, F.lit(k)) + 1).cast("int")).drop("_h", "_r")
+    """Add ``is_test`` and ``fold`` from one random order of each class.
+
+    Folds are dealt in turn along that order, so they cut across the split.
+    """
+    ordered = _shuffled(frame, label, key, seed, "split")
+    quota = _test_quota(ordered, label, test_fraction)
+    return ordered.withColumns({"is_test": F.col("_r") <= quota, "fold": _fold(F.col("_r"), k)}).drop("_r")
+
+
+def _shuffled(frame: DataFrame, label: str, key: str, seed: int, purpose: str) -> DataFrame:
+    """Add ``_r``, the place 1..n of each row in a random order of its class."""
+    hashed = frame.withColumn("_h", seeded_hash(seed, purpose, F.col(key)))
+    return ranked(hashed, ["_h", key], group_by=[label], rank_col="_r").drop("_h")
+
+
+def _test_quota(ordered: DataFrame, label: str, test_fraction: float) -> Column:
+    """How many rows of a row's class go to the test set."""
+    quota = F.lit(0)
+    for c, q in holdout_quotas(class_sizes(ordered, label), test_fraction).items():
+        quota = F.when(F.col(label) == F.lit(c), F.lit(q)).otherwise(quota)
+    return quota
+
+
+def _fold(rank: Column, k: int) -> Column:
+    return (F.pmod(rank - 1, F.lit(k)) + 1).cast("int")
 
 
 def weighted_sample(
@@ -92,7 +105,6 @@ def weighted_sample(
     n: int,
     key: str = "customer_id",
     seed: int = SEED,
-    rows_per_range: int = DEFAULT_ROWS_PER_RANGE,
 ) -> DataFrame:
     """Draw ``n`` rows with replacement, each draw picking a row with probability ``w / sum(w)``.
 
@@ -108,7 +120,6 @@ def weighted_sample(
     eligible = eligible.withColumn("_w", F.col(weight).cast("decimal(38,18)"))
     cum = ranked(
         eligible, [key], rank_col=None, running={"_cum": "_w"}, totals={"_tot": "_w"},
-        rows_per_range=rows_per_range,
     )
     grid = max(1, n)
     intervals = cum.withColumns(

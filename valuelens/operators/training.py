@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from valuelens.operators.churn import FEATURES, INVERSE_PENALTY, LogisticModel, Scaler, fit_logistic, fit_scaler
 from valuelens.operators.evaluation import auc
-from valuelens.operators.ordering import DEFAULT_ROWS_PER_RANGE
-from valuelens.operators.sampling import FOLDS, SEED, TEST_FRACTION, class_sizes, stratified_folds, stratified_split
+from valuelens.operators.sampling import FOLDS, SEED, TEST_FRACTION, split_with_folds
 from valuelens.session import checkpoint_root
 
 MODEL_FRAME_COLUMNS = ["customer_id", "churned", *FEATURES]
@@ -86,7 +85,6 @@ def train_churn(
     test_fraction: float = TEST_FRACTION,
     folds: int = FOLDS,
     cross_validate: bool = False,
-    rows_per_range: int = DEFAULT_ROWS_PER_RANGE,
 ) -> ChurnTraining:
     """Split, scale and fit; optionally refit once per fold for cross-validation.
 
@@ -96,10 +94,7 @@ def train_churn(
     only and reused, unchanged, by the fold refits.
     """
     checkpoint_root(frame.sparkSession)
-    frame = frame.persist()
-    sizes = class_sizes(frame)
-    split = stratified_split(frame, seed=seed, test_fraction=test_fraction, rows_per_range=rows_per_range)
-    with_folds = stratified_folds(split, k=folds, seed=seed, rows_per_range=rows_per_range, sizes=sizes)
+    with_folds = split_with_folds(frame, seed=seed, test_fraction=test_fraction, k=folds)
     base = with_folds.select(*MODEL_FRAME_COLUMNS, "is_test", "fold").checkpoint(eager=True)
     scaler = fit_scaler(base.filter(~F.col("is_test")), FEATURES)
     rows = base.withColumns({z_name(f): col for f, col in zip(FEATURES, scaler.columns().values())})

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from valuelens.functions.numeric import rank_bucket
-from valuelens.operators.ordering import DEFAULT_ROWS_PER_RANGE, ranked
+from valuelens.operators.ordering import ranked
 
 # Default economics: annual discount rate, contribution margin, months of spend observed.
 ANNUAL_DISCOUNT = 0.12
@@ -69,7 +69,6 @@ def lifetime_value(
     window_months: int = WINDOW_MONTHS,
     threshold: float = CHURN_THRESHOLD,
     floor: float = DENOMINATOR_FLOOR,
-    rows_per_range: int = DEFAULT_ROWS_PER_RANGE,
 ) -> DataFrame:
     """Add annual spend, retention, CLV, the churn flag and the CLV decile.
 
@@ -82,7 +81,7 @@ def lifetime_value(
         value_columns(F.col("monetary"), F.col("churn_probability"), discount, margin, window_months, floor)
     ).withColumn("churn_predicted", churn_flag(F.col("churn_probability"), threshold))
     valued = ranked(
-        valued, ["clv_usd", "customer_id"], rank_col="_v_rank", count_col="_v_n", rows_per_range=rows_per_range
+        valued, ["clv_usd", "customer_id"], rank_col="_v_rank", count_col="_v_n"
     )
     return valued.withColumn("clv_decile", rank_bucket("_v_rank", "_v_n", VALUE_BUCKETS)).drop("_v_rank", "_v_n")
 
@@ -95,7 +94,6 @@ def value_sweep(
     window_months: int = WINDOW_MONTHS,
     threshold: float = CHURN_THRESHOLD,
     floor: float = DENOMINATOR_FLOOR,
-    rows_per_range: int = DEFAULT_ROWS_PER_RANGE,
 ) -> DataFrame:
     """:func:`lifetime_value` under every (discount, margin) pair, deciles re-ranked per pair.
 
@@ -113,6 +111,6 @@ def value_sweep(
     ).withColumn("churn_predicted", churn_flag(F.col("churn_probability"), threshold))
     valued = ranked(
         valued, ["clv_usd", "customer_id"], group_by=["discount", "margin"], rank_col="_v_rank",
-        count_col="_v_n", rows_per_range=rows_per_range,
+        count_col="_v_n",
     )
     return valued.withColumn("clv_decile", rank_bucket("_v_rank", "_v_n", VALUE_BUCKETS)).drop("_v_rank", "_v_n")

@@ -40,7 +40,3 @@ def valued(spark: SparkSession, data_dir: str, **params) -> DataFrame:
     seg = segments(spark, data_dir).select("customer_id", "monetary", "segment", "recency_days")
     est = valid_estimates(estimates(spark, data_dir)).select("customer_id", "churn_probability")
     return lifetime_value(seg.join(est, "customer_id", "inner"), **params)
-
-
-def keep(df: DataFrame, columns: list[str]) -> DataFrame:
-    return df.select(*[F.col(c) for c in columns])

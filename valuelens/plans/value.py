@@ -176,7 +176,3 @@ def churn_scores_upsert(spark: SparkSession, data_dir: str, table_root: str | No
     counts = merge_estimates(table, common.estimates(spark, data_dir), cust, batch_id="churn_estimates")
     log.info("churn_scores_upsert: rejected %s", counts)
     return table.read()
-
-
-def snapshot_dates(spark: SparkSession, path: str) -> list[dt.date]:
-    return [r[0] for r in spark.read.parquet(path).select("as_of_date").distinct().collect()]
