@@ -28,7 +28,7 @@ from valuelens.llm.batches import add_text_columns
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 HASH_BYTES = 16
 MEAN_CHUNK_BYTES = 1024
-CACHE_BYTES = 48 << 20
+CACHE_BYTES = 16 << 20
 # Merging by ranks alone turns quadratic in a chunk of one word longer than this.
 LONG_CHUNK_BYTES = 16_384
 

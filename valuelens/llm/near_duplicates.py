@@ -61,7 +61,7 @@ def _mix(h: np.ndarray) -> np.ndarray:
 class WordHashes(dict):
     """Hashes of the words met so far."""
 
-    LIMIT = 500_000
+    LIMIT = 150_000
 
     def __missing__(self, word: bytes) -> int:
         if len(self) >= self.LIMIT:
@@ -122,12 +122,14 @@ def _nodes(sets: list[np.ndarray]) -> pa.Array:
     return pa.array([xxhash.xxh3_64_intdigest(s.tobytes()) - (1 << 63) if len(s) else None for s in sets], pa.int64())
 
 
-def _add_from_sets(docs: DataFrame, schema: str, compute: Callable[[list[np.ndarray]], list[pa.Array]]) -> DataFrame:
+def _add_from_sets(
+    docs: DataFrame, schema: str, compute: Callable[[list[np.ndarray]], list[pa.Array]], max_bytes: int = _PIECE_BYTES
+) -> DataFrame:
     def start() -> Callable[[pa.Array], list[pa.Array]]:
         words = WordHashes()
         return lambda texts: compute([shingle_set(t, words) for t in texts.cast(pa.binary()).to_pylist()])
 
-    return add_text_columns(docs, T.StructType.fromDDL(schema).fields, start, max_bytes=_PIECE_BYTES)
+    return add_text_columns(docs, T.StructType.fromDDL(schema).fields, start, max_bytes=max_bytes)
 
 
 def add_nodes(docs: DataFrame) -> DataFrame:
@@ -155,7 +157,9 @@ def add_long_signatures(sources: DataFrame) -> DataFrame:
         packed = _pack(_minima(sets, LONG_HASHES)) if sets else np.empty((0, LONG_HASHES // 32), np.int64)
         return [pa.array(sizes), _rows(packed, sizes > 0)]
 
-    return _add_from_sets(sources.select("node", "text"), "n_shingles bigint, packed array<bigint>", compute).drop("text").checkpoint()
+    # Long signatures outgrow short texts, so these go in smaller pieces.
+    schema = "n_shingles bigint, packed array<bigint>"
+    return _add_from_sets(sources.select("node", "text"), schema, compute, _PIECE_BYTES // 8).drop("text").checkpoint()
 
 
 def _least_matches(percent: int, hashes: int = HASHES) -> int:

@@ -4,7 +4,8 @@ Voters are words and word beginnings that stand out in documents labelled
 toxic.  Each votes "toxic" where it occurs.  A generative model estimates,
 without labels, how often each voter is right and which voters repeat one
 another, and turns the votes on a document into a probability.  A linear
-classifier trained on those probabilities scores every text.
+classifier trained on those probabilities scores every text; the labels then
+only say where toxic begins.
 """
 
 from __future__ import annotations
@@ -134,6 +135,19 @@ def label_model(votes: np.ndarray, rounds: int = 50) -> np.ndarray:
     return p
 
 
+def best_cut(scores: np.ndarray, toxic: np.ndarray) -> float:
+    """The score that parts toxic from clean training documents with the fewest mistakes."""
+    order = np.argsort(scores, kind="stable")
+    scores, toxic = scores[order], toxic[order]
+    # Toxic documents below each possible cut, and clean ones above it.
+    mistakes = np.cumsum(toxic) + (1 - toxic).sum() - np.cumsum(1 - toxic)
+    apart = np.flatnonzero(np.diff(scores) > 1e-9)
+    if not len(apart):
+        return 0.0
+    best = apart[np.argmin(mistakes[apart])]
+    return float(scores[best] + scores[best + 1]) / 2
+
+
 def rate_toxicity(docs: DataFrame, labels: DataFrame, max_training: int = MAX_TRAINING_DOCUMENTS) -> DataFrame:
     """Return ``doc_id, held_out, score, predicted, votes`` for every document.
 
@@ -152,12 +166,14 @@ def rate_toxicity(docs: DataFrame, labels: DataFrame, max_training: int = MAX_TR
     voters = choose_voters(count_terms(sample), sizes.get(1, 0), sizes.get(0, 0))
     score = F.lit(0.0)
     if voters:
-        rows = add_votes(sample, voters).select("votes").limit(2 * max_training).collect()
+        rows = add_votes(sample, voters).select("votes", "label").limit(2 * max_training).collect()
         votes = np.zeros((len(rows), len(voters)))
         for row, r in zip(votes, rows):
             row[r.votes] = 1
         x = np.column_stack([votes, votes.any(axis=1), np.ones(len(rows))])
-        *weights, any_vote, base = fit_logistic(x, label_model(votes), penalty=0.05).tolist()
+        fitted = fit_logistic(x, label_model(votes), penalty=0.05)
+        *weights, any_vote, base = fitted.tolist()
+        base -= best_cut(x @ fitted, np.array([r.label for r in rows]))
         table = F.array(*[F.lit(w) for w in weights])
         total = F.aggregate("votes", F.lit(base), lambda sum_, i: sum_ + F.get(table, i))
         score = 1 / (1 + F.exp(-(total + F.when(F.size("votes") > 0, any_vote).otherwise(0.0))))
