@@ -22,13 +22,34 @@ MIN_SCORE = 0.5
 
 @dataclass(frozen=True)
 class Kind:
-    """A kind of personal data; ``hint`` must occur in a text for the pattern to be tried."""
+    """A kind of personal data; ``hint`` must occur in a text for the pattern to be tried.
+
+    With ``head``, a match takes only so many characters and group 1, in a
+    look-ahead, is the span: the next candidate may start within this one.
+    """
 
     name: str
     pattern: str
     hint: str
     score: float
     context: str
+    head: int = 0
+
+
+# Characters of an account number (IBAN) by country code, spaces not counted.
+IBAN_COUNTRIES = {
+    15: "NO", 16: "BE", 18: "DK|FI|FK|FO|GL|NL|SD", 19: "MK|SI", 20: "AT|BA|EE|KZ|LT|LU|MN|XK", 21: "CH|HR|LI|LV",
+    22: "BG|BH|CR|DE|GB|GE|IE|ME|RS|VA", 23: "AE|GI|IL|IQ|OM|SO|TL", 24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    25: "LY|PT|ST", 26: "IS|TR", 27: "BI|DJ|FR|GR|IT|MC|MR|SM", 28: "AL|AZ|BY|CY|DO|GT|HN|HU|LB|NI|PL|SV",
+    29: "BR|EG|PS|QA|UA", 30: "JO|KW|MU|YE", 31: "MT|SC", 32: "LC", 33: "RU",
+}
+
+
+def _iban_pattern() -> str:
+    """Candidates end at their country's length, whatever follows; those of other codes go on as far as they can."""
+    sized = [f"(?:{codes})[0-9]{{2}}(?: ?[A-Z0-9]){{{length - 4}}}" for length, codes in IBAN_COUNTRIES.items()]
+    other = f"(?!{'|'.join(IBAN_COUNTRIES.values())})[A-Z]{{2}}[0-9]{{2}}(?: ?[A-Z0-9]){{11,30}}+"
+    return rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?=((?:{'|'.join([*sized, other])})(?![A-Za-z0-9])))[A-Z0-9]{{4}}"
 
 
 # Possessive quantifiers and look-behinds keep the patterns linear on very long runs
@@ -42,7 +63,7 @@ KINDS = (
     Kind("ip", r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}", ".", 0.6, "ip|host|server|address|adresse|dirección"),
     Kind("card", r"[0-9](?:[ -]?[0-9])++", "", 0.7, "card|visa|credit|karte|carte|tarjeta"),
     Kind("phone", r"\+[0-9][ ().0-9-]+[0-9]", "+", 0.7, "phone|call|tel|mobile|fax|anruf"),
-    Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}+(?![A-Za-z0-9])", "", 0.8, "iban|account|bank|konto|compte|cuenta"),
+    Kind("iban", _iban_pattern(), "", 0.8, "iban|account|bank|konto|compte|cuenta", head=4),
     Kind("secret", r"(?<![A-Za-z0-9])[0-9A-Fa-f]{32,128}+(?![A-Za-z0-9])", "", 0.3, "token|key|secret|password|api"),
 )
 
@@ -89,13 +110,16 @@ def _confirmed(kind: str, value: Column) -> Column:
 
 def _spans(kind: Kind, order: int, gaps: Column, found: Column) -> Column:
     """Confirmed spans of one kind from its matches and the text between them."""
-    near = lambda i: F.concat_ws(
-        " ", F.right(F.get(gaps, i), F.lit(CONTEXT_CHARS)), F.left(F.get(gaps, i + 1), F.lit(CONTEXT_CHARS))
+    taken = lambda value: F.lit(kind.head) if kind.head else F.char_length(value)
+    near = lambda value, i: F.concat_ws(
+        " ",
+        F.right(F.get(gaps, i), F.lit(CONTEXT_CHARS)),
+        F.substr(F.get(gaps, i + 1), F.char_length(value) - taken(value) + 1, F.lit(CONTEXT_CHARS)),
     )
     measured = F.transform(
         found,
         lambda value, i: F.struct(
-            value.alias("value"), F.char_length(F.get(gaps, i)).alias("gap"), near(i).alias("near")
+            value.alias("value"), F.char_length(F.get(gaps, i)).alias("gap"), near(value, i).alias("near")
         ),
     )
     empty = F.struct(
@@ -106,7 +130,7 @@ def _spans(kind: Kind, order: int, gaps: Column, found: Column) -> Column:
         start = done["at"] + x["gap"]
         end = start + F.char_length(x["value"])
         span = F.struct(start.alias("start"), end.alias("end"), x["value"].alias("value"), x["near"].alias("near"))
-        return F.struct(end.alias("at"), F.concat(done["spans"], F.array(span)).alias("spans"))
+        return F.struct((start + taken(x["value"])).alias("at"), F.concat(done["spans"], F.array(span)).alias("spans"))
 
     placed = F.aggregate(measured, empty, place, lambda done: done["spans"])
     scored = F.transform(
@@ -128,7 +152,8 @@ SPAN_TYPE = "array<struct<start:int,kind_order:int,end:int,kind:string,score:dou
 def find_personal_data(docs: DataFrame) -> DataFrame:
     """Return ``doc_id`` and ``spans``: an array of (start, kind_order, end, kind, score), in order.
 
-    Spans of different kinds may overlap; those of one kind never do.  Null
+    Spans of different kinds may overlap; those of one kind never do, unless
+    two account numbers that both pass the check share characters.  Null
     or empty text has no spans.  Each input row gives one row, whatever its
     ``doc_id``; an empty table gives an empty result.
     """
@@ -137,7 +162,8 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     for kind in KINDS:
         # Most texts hold no match; they skip the split and everything after it.
         tried = F.contains(text, F.lit(kind.hint)) & text.rlike(kind.pattern) if kind.hint else text.rlike(kind.pattern)
-        texts = texts.withColumn(f"found_{kind.name}", F.when(tried, F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0))))
+        found = F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(1 if kind.head else 0))
+        texts = texts.withColumn(f"found_{kind.name}", F.when(tried, found))
     for kind in KINDS:
         texts = texts.withColumn(
             f"gaps_{kind.name}", F.when(F.col(f"found_{kind.name}").isNotNull(), F.split(text, kind.pattern, -1))
