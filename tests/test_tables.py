@@ -58,6 +58,24 @@ def test_churn_scores_upsert_twice_changes_nothing(spark, sf0001):
     assert not mismatches(once, expected)
 
 
+def test_churn_scores_upsert_takes_newer_sets_and_new_customers(spark, tmp_path):
+    root, day = fresh("scores"), lambda n: dt.datetime(2024, 1, n)
+
+    def upsert(name, customers, estimates):
+        data = str(tmp_path / name)
+        people = spark.createDataFrame([(c, None, None) for c in customers], "customer_id bigint, region string, channel string")
+        people.write.parquet(f"{data}/customers.parquet")
+        scores = spark.createDataFrame(estimates, "customer_id bigint, churn_probability double, scored_at timestamp_ntz")
+        scores.write.parquet(f"{data}/churn_estimates.parquet")
+        return sorted(tuple(r) for r in value.churn_scores_upsert(spark, data, table_root=root).collect())
+
+    assert upsert("first", [1, 2], [(1, 0.1, day(5)), (9, 0.9, day(5))]) == [(1, 0.1, day(5)), (2, None, None)]
+    newer = [(1, 0.2, day(6)), (2, 1.5, day(6)), (3, 0.3, day(6))]
+    want = [(1, 0.2, day(6)), (2, None, None), (3, 0.3, day(6)), (4, None, None)]
+    assert upsert("second", [1, 2, 3, 4], newer) == want
+    assert upsert("older", [1, 2, 3], [(1, 0.7, day(4)), (3, None, day(7))]) == want
+
+
 def test_incremental_merge_in_several_commits_equals_features(spark, sf0001):
     root = fresh("incremental")
     raw = spark.read.parquet(f"{sf0001}/purchases.parquet")

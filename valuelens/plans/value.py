@@ -131,10 +131,11 @@ def customer_value_snapshot(
     return read_snapshot(spark, path, "as_of_date", as_of_date).select("as_of_date", *VALUE_COLUMNS)
 
 
-def merge_estimates(table: KeyedTable, estimates: DataFrame, known: DataFrame, batch_id: str) -> dict[str, int]:
+def merge_estimates(table: KeyedTable, estimates: DataFrame, known: DataFrame) -> dict[str, int]:
     """Upsert usable estimates of known customers; a later ``scored_at`` already held wins.
 
-    Returns counts of estimates rejected for an unknown key or an unusable probability.
+    Known customers that the table lacks are added, with nulls if they have no
+    usable estimate.  Merging a set again changes nothing.  Returns counts of estimates rejected for an unknown key or an unusable probability.
     """
     p = F.col("churn_probability")
     usable = p.isNotNull() & (p >= 0) & (p <= 1) & ~F.isnan(p)
@@ -143,36 +144,31 @@ def merge_estimates(table: KeyedTable, estimates: DataFrame, known: DataFrame, b
         F.count_if(F.col("_known").isNull()).alias("unknown_key"),
         F.count_if(F.col("_known").isNotNull() & ~F.coalesce(usable, F.lit(False))).alias("unusable_probability"),
     ).first().asDict()
-    updates = flagged.filter(F.col("_known").isNotNull() & usable).select("customer_id", "churn_probability", "scored_at")
+    scored = estimates.filter(usable).select("customer_id", "churn_probability", "scored_at")
+    updates = known.select("customer_id").join(scored, "customer_id", "left")
 
     def combine(rows: DataFrame) -> DataFrame:
-        newer = F.col("old_scored_at").isNull() | (F.col("scored_at") >= F.col("old_scored_at"))
+        later = F.col("old_scored_at").isNull() | (F.col("scored_at") >= F.col("old_scored_at"))
+        newer = F.col("churn_probability").isNotNull() & later
         return rows.select(
             "customer_id",
             F.when(newer, F.col("churn_probability")).otherwise(F.col("old_churn_probability")).alias("churn_probability"),
             F.when(newer, F.col("scored_at")).otherwise(F.col("old_scored_at")).alias("scored_at"),
         )
 
-    table.merge(updates, combine, batch_id)
+    table.merge(updates, combine)
     return counts
 
 
 def churn_scores_upsert(spark: SparkSession, data_dir: str, table_root: str | None = None) -> DataFrame:
-    """Merge the outside estimates into a fresh per-customer score table and return it.
+    """Merge the outside estimates into a per-customer score table and return it.
 
-    The target starts with every customer and null scores; the merge is
-    recorded under the estimates' batch id, so merging again changes nothing.
+    The table holds every customer, with null scores until a usable estimate
+    comes.  It is a fresh one unless ``table_root`` names a kept table, which
+    takes in each newer set of estimates and the customers added since.
     """
-    root = table_root or fresh_dir(spark, "tables", "churn_scores")
-    table = KeyedTable(spark, root)
+    table = KeyedTable(spark, table_root or fresh_dir(spark, "tables", "churn_scores"))
     cust = common.customers(spark, data_dir).select("customer_id")
-    if table.version() is None:
-        empty = cust.select(
-            "customer_id",
-            F.lit(None).cast("double").alias("churn_probability"),
-            F.lit(None).cast("timestamp_ntz").alias("scored_at"),
-        )
-        table.replace(empty, "init")
-    counts = merge_estimates(table, common.estimates(spark, data_dir), cust, batch_id="churn_estimates")
+    counts = merge_estimates(table, common.estimates(spark, data_dir), cust)
     log.info("churn_scores_upsert: rejected %s", counts)
     return table.read()

@@ -7,8 +7,8 @@
 * :class:`KeyedTable` keeps a per-key table as numbered versions.  An upsert
   writes the merged table as the next version and publishes it last; readers
   take the newest published version, so a crash never exposes a half-written
-  table.  Each version records the batches applied so far, which makes a
-  replayed batch a no-op.
+  table.  Each version records the named batches applied so far, which makes
+  a replayed one a no-op.
 """
 
 from __future__ import annotations
@@ -117,8 +117,8 @@ class KeyedTable:
         v = self.version()
         return None if v is None else self.spark.read.parquet(f"{self.root}/v={v}")
 
-    def replace(self, df: DataFrame, batch_id: str | Sequence[str]) -> int:
-        """Publish ``df`` as the next version, recording ``batch_id`` (one or several) as applied."""
+    def replace(self, df: DataFrame, batch_id: str | Sequence[str] = ()) -> int:
+        """Publish ``df`` as the next version, recording ``batch_id`` (none, one or several) as applied."""
         ids = {batch_id} if isinstance(batch_id, str) else set(batch_id)
         v = self.version()
         nxt = 0 if v is None else v + 1
@@ -132,27 +132,29 @@ class KeyedTable:
         write_text(self.spark, f"{self.root}/_published/{nxt}", json.dumps({"batches": batches}))
         return nxt
 
-    def merge(self, updates: DataFrame, combine, batch_id: str | Sequence[str]) -> bool:
+    def merge(self, updates: DataFrame, combine, batch_id: str | Sequence[str] | None = None) -> bool:
         """Merge ``updates`` (one row per key) into the table unless ``batch_id`` was applied.
 
+        Without a ``batch_id`` every call merges; ``combine`` must then bear repeats.
+
         ``combine(current, updates)`` returns the rows of keys present in
         ``updates`` after the merge, where ``current`` holds the existing rows
         of those keys (a left join of updates to the table, columns prefixed
         ``old_``).  Untouched keys are carried over.  Returns False for a
         replayed batch.
         """
-        ids = {batch_id} if isinstance(batch_id, str) else set(batch_id)
-        if ids <= self.applied_batches():
+        ids = {batch_id} if isinstance(batch_id, str) else set(batch_id or ())
+        if batch_id is not None and ids <= self.applied_batches():
             return False
         current = self.read()
         cols = updates.columns
         if current is None:
             nulls = [F.lit(None).cast(updates.schema[c].dataType).alias(f"old_{c}") for c in cols if c not in self.key]
             merged = combine(updates.select(*cols, *nulls))
-            self.replace(merged.select(*cols), batch_id)
+            self.replace(merged.select(*cols), ids)
             return True
         old = current.select(*self.key, *[F.col(c).alias(f"old_{c}") for c in cols if c not in self.key])
         touched = combine(updates.join(old, on=self.key, how="left")).select(*cols)
         untouched = current.join(updates.select(*self.key), on=self.key, how="left_anti").select(*cols)
-        self.replace(touched.unionByName(untouched), batch_id)
+        self.replace(touched.unionByName(untouched), ids)
         return True
