@@ -46,9 +46,25 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document, the one with the smallest id, of each group of near-duplicates."""
-    copies = near_duplicates.group_near_duplicates(docs).filter(~F.col("kept")).select("doc_id")
-    return docs.join(copies.hint("shuffle_hash"), "doc_id", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
+    """Keep one document, the one with the smallest id, of each group of near-duplicates.
+
+    Ids may repeat, so rows go by id and text.  Rows that share both are
+    copies too, and any one of them stays.  Rows without an id or words stay.
+    """
+    key = F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", F.xxhash64("text").alias("hash")))
+    groups = near_duplicates.group_near_duplicates(docs.select(key.alias("doc_id"), "text"))
+    keys = groups.filter("doc_id IS NOT NULL AND n_shingles > 0").groupBy("doc_id.doc_id", "doc_id.hash")
+    copies = keys.agg(F.first("kept").alias("kept"), F.count(F.lit(1)).alias("n")).filter("NOT kept OR n > 1")
+    copies = copies.select(F.col("doc_id").alias("id"), "hash", "kept").checkpoint()
+
+    rows, same = _packed(docs), (F.col("doc_id") == F.col("id")) & (F.xxhash64("text") == F.col("hash"))
+    left = rows.join(copies.hint("shuffle_hash"), same, "left_anti")
+    repeated = copies.filter("kept")
+    if not repeated.isEmpty():
+        again = rows.join(repeated, same, "left_semi").groupBy("doc_id", F.xxhash64("text"))
+        one = again.agg(F.first(F.struct("text", "_row")).alias("one"))
+        left = left.unionByName(one.select("doc_id", "one.text", "one._row"))
+    return _unpacked(left, docs.columns, F.col("text"))
 
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

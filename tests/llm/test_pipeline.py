@@ -21,3 +21,14 @@ def test_stages(spark, sf0001):
     tokens = corpus_pipeline.STAGES[-1][1](spark, docs, sf0001).collect()
     assert {(r.doc_id, r.text) for r in tokens} == {(d, t or "") for d, t in rows}
     assert all(r.n_tokens == len(r.ids) for r in tokens)
+
+
+def test_near_duplicates_with_repeated_ids(spark):
+    """The texts are made up for the test."""
+    a, b, c = (" ".join(f"{name}{i}" for i in range(60)) for name in "abc")
+    rows = [(3, b, 1), (5, b, 2), (5, a, 3), (7, c, 4), (7, c, 4), (8, c, 5), (9, None, 6), (9, None, 6), (None, b, 7)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, hash int")
+    left = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert left.columns == docs.columns
+    want = [(3, b, 1), (5, a, 3), (7, c, 4), (9, None, 6), (9, None, 6), (None, b, 7)]
+    assert sorted(map(tuple, left.collect()), key=lambda r: r[2]) == sorted(want, key=lambda r: r[2])
