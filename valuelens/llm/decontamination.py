@@ -21,6 +21,8 @@ from pyspark.sql import types as T
 
 from valuelens.llm.batches import pieces
 from valuelens.llm.text import text_or_empty
+from valuelens.session import fresh_dir
+from valuelens.sources.warehouse import remove_own_dir
 
 PHRASE_WORDS = 10
 BLOCK_BYTES = 64 << 20
@@ -275,11 +277,19 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, length: int = PHRA
     ``item_id`` are searched like others but not listed.  Repeated rows are
     treated alike, and input columns named like the results are replaced.
     An empty benchmark finds nothing; an empty table gives an empty result.
-    A benchmark of more than one block is searched block by block.
+    A benchmark of more than one block is searched block by block; what one
+    block found is written before the next is searched, so that a task never
+    holds the phrases of two.
     """
-    result = docs.drop(*[f.name for f in RESULT])
-    searched = False
+    spark, result = docs.sparkSession, docs.drop(*[f.name for f in RESULT])
+    searched, written = False, None
     for block in benchmark_blocks(benchmark):
+        if searched:
+            earlier, written = written, fresh_dir(spark, "benchmark-findings")
+            result.write.parquet(written)
+            result = spark.read.parquet(written)
+            if earlier:
+                remove_own_dir(spark, earlier)
         result = _search_block(result, block, length)
         searched = True
     return result if searched else _search_block(result, [], length)

@@ -74,6 +74,12 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not publish {source} as {target}")
 
 
+def remove_own_dir(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller itself wrote in this run."""
+    fs, hpath, _ = _fs(spark, path)
+    fs.delete(hpath, True)
+
+
 def write_snapshot(df: DataFrame, path: str, partition_col: str = "as_of_date") -> None:
     """Replace the partitions present in ``df`` and leave all other partitions untouched."""
     (
