@@ -4,15 +4,18 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from valuelens.llm import (
+    alignment,
     bpe,
     decontamination,
     host_rules,
     line_dedup,
+    marked_pieces,
     near_duplicates,
+    periodic_runs,
     personal_data,
     quality,
     repeated_passages,
@@ -25,8 +28,8 @@ from valuelens.sources.tables import read_table
 SHARDS = 24
 
 
-def default_tokenizer() -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+def default_tokenizer(name: str = "byte_bpe_50k.json") -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def first_lines_kept(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,6 +86,50 @@ def token_round_trip(spark: SparkSession, data_dir: str, tokenizer: str | None =
     return bpe.round_trip_digests(encoded, model)
 
 
+def marked_piece_round_trip(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Token counts and checksums of every document in SentencePiece ids, and of the text they decode to.
+
+    ``model_path`` is a model file; by default ``piece_bpe_32k.model`` in the
+    folder that TOKENIZER_DIR names.
+    """
+    model = marked_pieces.read_model(model_path or default_tokenizer("piece_bpe_32k.model"))
+    encoded = marked_pieces.encode_texts(read_table(spark, data_dir, "documents").select("doc_id", "text"), model)
+    return marked_pieces.round_trip_digests(encoded, model)
+
+
+def token_alignment(spark: SparkSession, data_dir: str, byte_model: str | None = None, marker_model: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and a marker-based tokenizer match in every document, and how common the links are.
+
+    The models are paths; by default ``byte_bpe_50k.json`` and
+    ``piece_bpe_32k.model`` in the folder that TOKENIZER_DIR names.
+    """
+    models = (
+        bpe.read_model(byte_model or default_tokenizer()),
+        marked_pieces.read_model(marker_model or default_tokenizer("piece_bpe_32k.model")),
+    )
+    return alignment.align_tokens(read_table(spark, data_dir, "documents").select("doc_id", "text"), *models)
+
+
+def repetition_report(docs: DataFrame) -> DataFrame:
+    """Periodic runs of words per document, the one that repeats most, and checksums of all runs and of the collapsed text."""
+    runs = F.col("runs")
+
+    def more(best: Column, run: Column) -> Column:
+        # Exact comparison of length / period; of equal ones the earlier stays.
+        better = best.isNull() | (run["length"] * best["period"] > best["length"] * run["period"])
+        return F.when(better, run).otherwise(best)
+
+    listed = F.transform(runs, lambda run: F.concat(F.concat_ws(",", run["start"], run["length"], run["period"]), F.lit("\n")))
+    found = periodic_runs.find_runs(docs.select("doc_id", "text")).withColumn("_best", F.aggregate(runs, F.lit(None).cast(periodic_runs.RUN), more))
+    return found.select(
+        "doc_id", F.size(runs).cast("bigint").alias("n_runs"),
+        F.col("_best.start").alias("start"), F.col("_best.length").alias("length"), F.col("_best.period").alias("period"),
+        F.expr("_best.length * 1000 div _best.period").alias("exponent_milli"),
+        F.sha2(F.array_join(listed, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words of each document that stand in a passage of the benchmark, and the items they come from."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
