@@ -27,51 +27,36 @@ from tokenizers import Tokenizer
 
 from valuelens.llm import bpe, marked_pieces
 from valuelens.llm.piecewise import (
-    ENTRY, PIECE, MarkedWords, flat, join_pieces, list_array, pick_lists, plain_names, starts, write_pieces,
+    ENTRY, PIECE, MarkedWords, WordEncoder, WordMemory, flat, join_pieces, list_array, plain_names, starts, write_pieces,
 )
 
-MARK_BYTES = marked_pieces.MARK.encode()
 # Token ids as text.
 DECIMAL = pa.array([str(i) for i in range(1 << 17)])
-PIECE_BYTES = 16 << 20
 JOINED_TOKENS = 500_000
 NUMBERS = T.ArrayType(T.IntegerType())
 MEASURES = ("n_a", "n_b", "n_groups", "n_links")
 
 
-class ByteSide:
-    """The byte-level tokenizer: ids of single words, with special tokens' strings as plain text."""
+def byte_side(model: str) -> tuple[WordEncoder, list[bytes]]:
+    """Encoder of the byte-level tokenizer, with special tokens' strings as plain text, and the bytes of each id."""
+    tokenizer = Tokenizer.from_str(model)
+    tokenizer.encode_special_tokens = True
+    table = bpe.token_bytes(tokenizer)
+    special = tokenizer.get_added_tokens_decoder()
+    ranks = {token: i for i, token in enumerate(table) if i not in special}
+    fast = tiktoken.Encoding("plain", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return WordEncoder(lambda text: fast.encode_to_numpy(text, disallowed_special=()), lambda word: tokenizer.encode(word, add_special_tokens=False).ids, _sizes(table)), table
 
-    def __init__(self, model: str):
-        self.tokenizer = Tokenizer.from_str(model)
-        self.tokenizer.encode_special_tokens = True
-        self.table = bpe.token_bytes(self.tokenizer)
-        special = self.tokenizer.get_added_tokens_decoder()
-        ranks = {token: i for i, token in enumerate(self.table) if i not in special}
-        self.fast = tiktoken.Encoding("plain", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
-    def encode(self, words: list[str]) -> list[list[int]]:
-        return [
-            self.fast.encode_ordinary(w) if len(w) <= bpe.LONG_CHUNK_BYTES // 4
-            else self.tokenizer.encode(w, add_special_tokens=False).ids
-            for w in words
-        ]
+def marker_side(model: bytes) -> tuple[WordEncoder, list[bytes]]:
+    """Encoder of the marker-based tokenizer, and the bytes of each id: its text with markers as spaces, or the one it names."""
+    processor = marked_pieces.load(model)
+    table = marked_pieces.piece_bytes(processor)
+    return marked_pieces.word_encoder(processor), table
 
 
-class MarkerSide:
-    """The marker-based tokenizer: a piece's bytes are its text with markers as spaces, or the one byte it names."""
-
-    def __init__(self, model: bytes):
-        self.processor = marked_pieces.load(model)
-        ids = range(self.processor.get_piece_size())
-        names = [self.processor.id_to_piece(i) for i in ids]
-        self.table = [
-            bytes([int(name[3:-1], 16)]) if self.processor.is_byte(i) else name.encode().replace(MARK_BYTES, b" ")
-            for i, name in zip(ids, names)
-        ]
-
-    def encode(self, words: list[str]) -> list[list[int]]:
-        return marked_pieces.segment_words(self.processor, words)
+def _sizes(table: list[bytes]) -> np.ndarray:
+    return np.fromiter(map(len, table), np.int64, len(table))
 
 
 @dataclass
@@ -105,15 +90,18 @@ class Tokens:
         return pa.table({"document_end": key, "place": np.arange(len(self.ids))})
 
 
-def tokens_of(side: ByteSide | MarkerSide, words: MarkedWords) -> Tokens:
-    """All tokens of a piece, from encoding each distinct word once."""
-    found = side.encode([w.decode() for w in words.distinct.to_pylist()])
-    lengths = np.fromiter(map(len, found), np.int64, len(found))
-    values = np.fromiter((i for ids in found for i in ids), np.int32, lengths.sum())
-    ids, per_word = pick_lists(values, lengths, words.codes)
-    ends = starts(per_word)[starts(words.counts)]
-    sizes = np.fromiter(map(len, side.table), np.int64, len(side.table))
-    return Tokens(ids, np.diff(ends), sizes, pa.array(side.table, pa.binary()))
+class Tokenizers:
+    """Turns the words of a piece into the tokens of several tokenizers."""
+
+    def __init__(self, *sides: tuple[WordEncoder, list[bytes]]):
+        self.memory = WordMemory([encoder for encoder, _ in sides])
+        self.tables = [(_sizes(table), pa.array(table, pa.binary())) for _, table in sides]
+
+    def tokens(self, words: MarkedWords) -> list[Tokens]:
+        """The tokens of all documents, one result per tokenizer."""
+        first = starts(words.counts)
+        found = zip(self.memory.ids(words), self.tables)
+        return [Tokens(ids, np.diff(starts(per_word)[first]), *table) for (ids, per_word), table in found]
 
 
 def _groups(a: Tokens, b: Tokens) -> tuple[np.ndarray, np.ndarray]:
@@ -195,11 +183,11 @@ def align_tokens(docs: DataFrame, byte_model: str, marker_model: bytes) -> DataF
     entry = [T.StructField("_a", T.IntegerType()), T.StructField("_b", T.IntegerType()), T.StructField("_held", T.LongType())]
 
     def start() -> Callable[[pa.Array], tuple[list[pa.Array], list[pa.Array]]]:
-        sides = ByteSide(byte_model), MarkerSide(marker_model)
+        tokenizers = Tokenizers(byte_side(byte_model), marker_side(marker_model))
 
         def compute(texts: pa.Array) -> tuple[list[pa.Array], list[pa.Array]]:
             words = MarkedWords(texts)
-            a, b = (tokens_of(side, words) for side in sides)
+            a, b = tokenizers.tokens(words)
             alike = pc.and_(pc.equal(a.texts(), words.texts), pc.equal(b.texts(), words.texts)).to_numpy(zero_copy_only=False)
             a, b = a.only(alike), b.only(alike)
             group_a, group_b = _groups(a, b)
@@ -219,7 +207,7 @@ def align_tokens(docs: DataFrame, byte_model: str, marker_model: bytes) -> DataF
 
         return compute
 
-    documents, entries = write_pieces(plain_names(docs, others), added, entry, start, "token-links", PIECE_BYTES)
+    documents, entries = write_pieces(plain_names(docs, others), added, entry, start, "token-links")
     totals = entries.groupBy("_a", "_b").agg(F.sum("_held").alias("_count"))
     # One row per token of the byte-level vocabulary, however large the corpus.
     highest = totals.groupBy("_a").agg(F.max("_count").alias("_highest"))

@@ -1,9 +1,11 @@
-"""SentencePiece encoding that segments each distinct word of the corpus once.
+"""SentencePiece encoding through a table of distinct words.
 
 The model writes spaces as markers (U+2581) and has no piece with a marker
 after another character, so no piece crosses from one marked word into the
-next.  Spark collects the distinct marked words of the whole corpus, segments
-each of them once and joins the ids back by position.
+next.  Spark counts the marked words of the corpus, and each common one is
+segmented once.  Texts are then numbers into the distinct words of their
+piece of the corpus; ids come from the table, or for rare words from
+segmenting them there, and are put back by position.
 """
 
 from __future__ import annotations
@@ -13,15 +15,19 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from sentencepiece import SentencePieceProcessor
 
-from valuelens.llm.piecewise import MarkedWords, flat, join_pieces, list_array, pick_lists, plain_names, write_pieces
+from valuelens.llm.batches import add_text_columns, pieces
+from valuelens.llm.piecewise import MarkedWords, WordEncoder, flat, list_array, pick_lists, starts
 
 MARK = "▁"
-PIECE_BYTES = 16 << 20
-IDS = T.StructField("ids", T.ArrayType(T.IntegerType()))
+# Bounds of the table of common words: how many, and how long each.
+TABLE_WORDS = 500_000
+TABLE_WORD_BYTES = 48
 
 
 def read_model(path: str) -> bytes:
@@ -45,62 +51,94 @@ def load(model: bytes) -> SentencePieceProcessor:
     return SentencePieceProcessor(model_proto=model)
 
 
-def segment_words(processor: SentencePieceProcessor, words: list[str]) -> list[list[int]]:
-    """The ids of each word, given with the spaces before it.
+def piece_bytes(processor: SentencePieceProcessor) -> list[bytes]:
+    """The bytes of each id: its text with markers as spaces, or the one byte it names."""
+    ids = range(processor.get_piece_size())
+    names = [processor.id_to_piece(i) for i in ids]
+    return [bytes([int(n[3:-1], 16)]) if processor.is_byte(i) else n.replace(MARK, " ").encode() for i, n in zip(ids, names)]
 
-    The processor sets the first mark itself; a word that is one space is that
-    mark alone.
-    """
+
+def word_encoder(processor: SentencePieceProcessor) -> WordEncoder:
+    """Segments marked words.  The processor sets the first marker itself; a word that is one space is that marker alone."""
     alone = [processor.piece_to_id(MARK)]
-    found = processor.encode([w[1:] for w in words], num_threads=1)
-    return [ids if len(word) > 1 else alone for word, ids in zip(words, found)]
+    sizes = np.fromiter(map(len, piece_bytes(processor)), np.int64)
+    return WordEncoder(lambda text: processor.encode(text[1:]), lambda word: processor.encode(word[1:]) or alone, sizes)
+
+
+def count_words(docs: DataFrame) -> DataFrame:
+    """How often each marked ``word`` occurs, save those met once in a piece of the corpus and very long ones."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for piece in pieces(batch, "text"):
+                words = MarkedWords(piece.column("text"))
+                times = np.bincount(words.codes, minlength=len(words.distinct))
+                short = pc.binary_length(words.distinct).to_numpy(zero_copy_only=False) <= TABLE_WORD_BYTES
+                own = np.flatnonzero((times > 1) & short)
+                columns = [words.distinct.take(pa.array(own)), pa.array(times[own])]
+                yield pa.RecordBatch.from_arrays(columns, ["word", "times"])
+
+    counted = docs.select("text").mapInArrow(count, "word binary, times bigint")
+    return counted.groupBy("word").agg(F.sum("times").alias("times"))
+
+
+def word_table(docs: DataFrame, model: bytes) -> pa.Table:
+    """The common words of the corpus with their ids, each segmented once.
+
+    A common word makes up at least one in ``TABLE_WORDS`` of all that were
+    counted, which bounds the size of the table however large the corpus is.
+    """
+
+    def segment(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = word_encoder(load(model))
+        for batch in batches:
+            ids = list_array(*encoder.lists(batch.column("word").to_pylist()))
+            yield pa.RecordBatch.from_arrays([batch.column("word"), ids], ["word", "ids"])
+
+    counted = count_words(docs).persist()
+    total = counted.agg(F.sum("times")).first()[0] or 0
+    common = counted.filter(F.col("times") * TABLE_WORDS >= total).select("word")
+    table = common.mapInArrow(segment, "word binary, ids array<int>").toArrow()
+    counted.unpersist()
+    return table
 
 
 def encode_texts(docs: DataFrame, model: bytes) -> DataFrame:
-    """Replace ``text`` by ``ids``: its token ids, with the begin and end ids around them.
+    """Add ``ids``: the token ids of ``text``, with the begin and end ids around them.
 
     They equal those of encoding the whole text at once.  Null or empty text
     has the two outer ids alone.  Repeated rows are encoded each, an empty
     table gives an empty result, and all other columns are kept except one
-    named ``ids``.
+    named ``ids``.  Eager: one pass over the texts collects the common words,
+    whose table (at most ``TABLE_WORDS`` words) is sent to every executor.
     """
-    others = [c for c in docs.columns if c not in ("text", "ids")]
-    docs = plain_names(docs, others)
-    numbers, word = T.StructField("_words", T.ArrayType(T.IntegerType())), T.StructField("_word", T.BinaryType())
+    table = docs.sparkSession.sparkContext.broadcast(word_table(docs, model))
+
+    def start() -> Callable[[pa.Array], list[pa.Array]]:
+        processor = load(model)
+        encoder = word_encoder(processor)
+        common = table.value.column("word").combine_chunks()
+        values, lengths = flat(table.value.column("ids"))
+        outer = np.array([processor.bos_id(), processor.eos_id()], np.int32)
 
-    def start() -> Callable[[pa.Array], tuple[list[pa.Array], list[pa.Array]]]:
-        def compute(texts: pa.Array) -> tuple[list[pa.Array], list[pa.Array]]:
+        def compute(texts: pa.Array) -> list[pa.Array]:
             words = MarkedWords(texts)
-            return [list_array(words.codes, words.counts)], [words.distinct]
+            # Where each distinct word stands in the table; the others follow in their own order.
+            place = pc.index_in(words.distinct, common)
+            lacking = pc.is_null(place)
+            more, more_lengths = encoder.lists(words.distinct.filter(lacking).to_pylist())
+            place = pc.fill_null(place, 0).to_numpy(zero_copy_only=False).astype(np.int64)
+            place[lacking.to_numpy(zero_copy_only=False)] = len(common) + np.arange(len(more_lengths))
+            known, sizes = np.concatenate([values, more, outer]), np.concatenate([lengths, more_lengths, [1, 1]])
+            # The outer ids are two more words, before and after those of each document.
+            ends, n = np.cumsum(words.counts), len(sizes)
+            framed = np.insert(place[words.codes], np.stack([ends - words.counts, ends], 1).ravel(), np.tile([n - 2, n - 1], len(ends)))
+            ids, per_word = pick_lists(known, sizes, framed)
+            return [list_array(ids, np.diff(starts(per_word)[starts(words.counts + 2)]))]
 
         return compute
 
-    documents, entries = write_pieces(docs, [numbers], [word], start, "marked-words", PIECE_BYTES)
-
-    def segment(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        processor = load(model)
-        for batch in batches:
-            words = [w.decode() for w in batch.column("_word").to_pylist()]
-            ids = pa.array(segment_words(processor, words), pa.list_(pa.int32()))
-            yield pa.RecordBatch.from_arrays([batch.column("_word"), ids], ["_word", "_ids"])
-
-    distinct = entries.select("_word").distinct()
-    segmented = distinct.mapInArrow(segment, T.StructType([word, T.StructField("_ids", IDS.dataType)]))
-    outer = np.array([load(model).bos_id(), load(model).eos_id()], np.int32)
-
-    def put_back(rows: pa.Table, own: pa.Table) -> list[pa.Array]:
-        codes, words = flat(rows.column("_words"))
-        values, lengths = flat(own.column("_ids"))
-        # The outer ids are two more words, before and after those of each document.
-        n = len(lengths)
-        ends = np.cumsum(words)
-        framed = np.insert(codes, np.stack([ends - words, ends], 1).ravel(), np.tile([n, n + 1], len(words)))
-        values, lengths = np.concatenate([values, outer]).astype(np.int32), np.append(lengths, [1, 1])
-        ids, sizes = pick_lists(values, lengths, framed)
-        per_document = np.add.reduceat(sizes, np.cumsum(words + 2) - words - 2) if len(words) else sizes
-        return [list_array(ids, per_document)]
-
-    return join_pieces(documents, entries.join(segmented, "_word"), ["_words"], [IDS], put_back).toDF(*others, "ids")
+    return add_text_columns(docs, [T.StructField("ids", T.ArrayType(T.IntegerType()))], start)
 
 
 def decode_ids(encoded: DataFrame, model: bytes, column: str = "ids") -> DataFrame:

@@ -28,6 +28,8 @@ PIECE = "_piece"
 ENTRY = "_entry"
 # Pieces of one task are numbered below this many bits.
 _PIECE_BITS = 32
+# U+2581, which marker-based tokenizers write for a space.
+MARK = "▁".encode()
 
 
 def plain_names(docs: DataFrame, others: Sequence[str]) -> DataFrame:
@@ -41,7 +43,6 @@ def write_pieces(
     entry: Sequence[T.StructField],
     start: Callable[[], Callable[[pa.Array], tuple[Sequence[pa.Array], Sequence[pa.Array]]]],
     name: str,
-    max_bytes: int,
 ) -> tuple[DataFrame, DataFrame]:
     """Run ``start()`` once per task and its result on the texts of each piece.
 
@@ -58,7 +59,7 @@ def write_pieces(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compute, number = start(), TaskContext.get().partitionId() << _PIECE_BITS
         for batch in batches:
-            for piece in pieces(batch, "text", max_bytes):
+            for piece in pieces(batch, "text"):
                 per_document, per_entry = compute(piece.column("text"))
                 kept = [piece.column(f.name) for f in carried]
                 n, m = piece.num_rows, len(per_entry[0])
@@ -160,3 +161,70 @@ def _borders(data: np.ndarray) -> np.ndarray:
     doubtful = np.isin(before, np.array([0x80, 0x81, 0x96, 0x9A, 0xC2], np.uint8))
     visible = ((last > 32) & (last < 127)) | ((last >= 128) & ~doubtful)
     return np.flatnonzero((data[2:] == 32) & visible) + 2
+
+
+class WordEncoder:
+    """Token ids of marked words; ``sizes`` has the bytes that each id stands for.
+
+    ``encode`` takes a text that begins with a space.  Words go through it in
+    runs, as one text whose ids fall apart at the words' borders.  A word after
+    which no border is certain, or too long a one, goes alone, as does a text's
+    own marker character, which counts other bytes than it has.
+    """
+
+    RUN, LONG = 2_000, 4_096
+
+    def __init__(self, encode: Callable[[str], Sequence[int]], encode_alone: Callable[[str], Sequence[int]], sizes: np.ndarray):
+        self.encode, self.encode_alone, self.sizes = encode, encode_alone, sizes
+
+    def lists(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of each word, one after another, and their numbers."""
+        lengths = np.fromiter(map(len, words), np.int64, len(words))
+        ends = np.cumsum(lengths)
+        joined = np.frombuffer(b"".join(words) + b" ", np.uint8)
+        certain = np.zeros(len(joined), bool)
+        certain[_borders(joined)] = True
+        together = certain[ends] & (lengths <= self.LONG)
+        together &= np.fromiter((MARK not in word for word in words), bool, len(words))
+
+        values, counts = [], np.zeros(len(words), np.int64)
+        joint = np.flatnonzero(together)
+        for first in range(0, len(joint), self.RUN):
+            own = joint[first : first + self.RUN]
+            ids = np.asarray(self.encode(b"".join([words[k] for k in own.tolist()]).decode()), np.int32)
+            last = np.searchsorted(np.cumsum(self.sizes[ids]), np.cumsum(lengths[own])) + 1
+            counts[own] = np.diff(last, prepend=0)
+            values.append(ids)
+        alone = np.flatnonzero(~together)
+        for k in alone.tolist():
+            ids = np.asarray(self.encode_alone(words[k].decode()), np.int32)
+            counts[k] = len(ids)
+            values.append(ids)
+        # Back into the order of the words.
+        order = np.argsort(np.concatenate([joint, alone]), kind="stable")
+        done = np.concatenate(values) if values else np.empty(0, np.int32)
+        return pick_lists(done, counts[np.concatenate([joint, alone])], order)
+
+
+class WordMemory:
+    """Encodes the distinct words of one piece after another, and each again only after ``most`` others."""
+
+    def __init__(self, encoders: Sequence[WordEncoder], most: int = 600_000):
+        self.encoders, self.most = encoders, most
+        self._forget()
+
+    def _forget(self) -> None:
+        self.known: dict[bytes, int] = {}
+        self.lists = [(np.empty(0, np.int32), np.empty(0, np.int64)) for _ in self.encoders]
+
+    def ids(self, words: MarkedWords) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Per encoder the ids of every word of the piece, one after another, and their numbers."""
+        if len(self.known) > self.most:
+            self._forget()
+        distinct = words.distinct.to_pylist()
+        new = [word for word in distinct if word not in self.known]
+        self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
+        added = [encoder.lists(new) for encoder in self.encoders]
+        self.lists = [tuple(map(np.concatenate, zip(*pair))) for pair in zip(self.lists, added)]
+        place = np.fromiter(map(self.known.__getitem__, distinct), np.int64, len(distinct))[words.codes]
+        return [pick_lists(*own, place) for own in self.lists]
