@@ -209,7 +209,7 @@ class WordEncoder:
 class WordMemory:
     """Encodes the distinct words of one piece after another, and each again only after ``most`` others."""
 
-    def __init__(self, encoders: Sequence[WordEncoder], most: int = 600_000):
+    def __init__(self, encoders: Sequence[WordEncoder], most: int = 300_000):
         self.encoders, self.most = encoders, most
         self._forget()
 
