@@ -3,9 +3,9 @@
 Objective, over the fitting rows: summed log-loss plus ``sum(w^2) / (2C)``,
 intercept unpenalised.  It is strictly convex, so the minimiser is unique and
 any exact solver finds it.  The fit is Newton's method (iteratively
-reweighted least squares): each iteration is **one** distributed aggregate
-of the loss, gradient and Hessian (``X'WX``, 36 sums for 7 features plus an
-intercept) computed by Spark SQL, followed by an 8 x 8 solve on the driver.
+reweighted least squares): in each iteration tasks sum loss, gradient and
+Hessian (``X'WX``) of their rows with NumPy, Spark adds the sums up, and the
+driver solves an 8 x 8 system.
 Several models (the main fit and the cross-validation refits) are fitted in
 the same passes over the data, each with its own row mask.  Convergence is
 quadratic, so a fit takes a handful of passes and lands on the optimum to
@@ -27,7 +27,8 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+
+from valuelens.operators.value import churn_flag
 
 # Model inputs, in order.
 FEATURES = ("recency_days", "frequency", "monetary", "R_score", "F_score", "M_score", "RFM_total")
@@ -139,12 +140,14 @@ def fit_logistic(
     columns: Sequence[str],
     label: str,
     masks: dict[str, Column],
-    c: float = INVERSE_PENALTY,
+    c: float | dict[str, float] = INVERSE_PENALTY,
     max_iter: int = MAX_ITER,
     tol: float = TOLERANCE,
 ) -> dict[str, LogisticModel]:
     """Fit one L2 logistic model per mask in shared passes over ``rows``.
 
+    ``c`` is the inverse penalty of all models or one for each.
+
     Each pass evaluates loss, gradient and Hessian of every unfinished model
     at its current parameters: tasks sum them over Arrow batches of their
     partition with NumPy, and Spark adds the partial sums in a small
@@ -157,7 +160,8 @@ def fit_logistic(
     columns = list(columns)
     names = list(masks)
     d = len(columns) + 1
-    penalty = np.diag([0.0] + [1.0 / c] * (d - 1))
+    inverse = c if isinstance(c, dict) else dict.fromkeys(names, c)
+    penalties = {m: np.diag([0.0] + [1.0 / inverse[m]] * (d - 1)) for m in names}
     theta = {m: np.zeros(d) for m in names}
     previous: dict[str, tuple[float, np.ndarray, np.ndarray]] = {}
     step_size = {m: 1.0 for m in names}
@@ -193,8 +197,8 @@ def fit_logistic(
                 if round(positives) < 1 or round(n_rows - positives) < 1:
                     raise ValueError(f"model {m!r}: fitting rows must hold both classes")
         for k, m in enumerate(order):
-            t = theta[m]
-            loss = float(table[k, 0]) + float(np.dot(t[1:], t[1:])) / (2 * c)
+            t, penalty = theta[m], penalties[m]
+            loss = float(table[k, 0]) + float(np.dot(t[1:], t[1:])) / (2 * inverse[m])
             grad = table[k, 1 : 1 + d] + penalty @ t
             hess = table[k, 1 + d :].reshape(d, d) + penalty
             if m in previous and loss > previous[m][0] + 1e-12 * max(1.0, abs(previous[m][0])):
@@ -274,6 +278,6 @@ def score(frame: DataFrame, scaler: Scaler, model: LogisticModel, threshold: flo
     """Add ``churn_probability`` and the inclusive 0/1 ``churn_predicted`` to raw-feature rows."""
     scaled = frame.withColumns(scaler.columns())
     return scaled.withColumn("churn_probability", model.probability()).withColumn(
-        "churn_predicted", F.when(F.col("churn_probability") >= F.lit(threshold), 1).otherwise(0).cast("int")
+        "churn_predicted", churn_flag(F.col("churn_probability"), threshold)
     )
 

@@ -140,6 +140,34 @@ def value_by_region_channel(valued_with_customer: DataFrame) -> DataFrame:
     )
 
 
+def value_with_subtotals(valued: DataFrame, by: Sequence[str] = ("region", "channel", "segment")) -> DataFrame:
+    """Customers, CLV, value at risk and flagged share for every combination of the ``by`` columns and every subtotal.
+
+    A column that a subtotal runs over reads ``All``.  All groupings are added
+    up in one pass, each combined map-side.
+    """
+    totals = valued.cube(*by).agg(
+        *[F.grouping(c).alias(f"_all_{c}") for c in by],
+        F.count(F.lit(1)).alias("n_customers"),
+        F.coalesce(F.sum("clv_usd"), F.lit(0.0)).alias("total_clv"),
+        _flagged_value().alias("value_at_risk"),
+        (F.sum("churn_predicted") / F.count(F.lit(1))).cast("double").alias("predicted_churn_rate"),
+    )
+    shown = [F.when(F.col(f"_all_{c}") == 1, F.lit("All")).otherwise(F.col(c)).alias(c) for c in by]
+    return totals.filter("n_customers > 0").select(*shown, "n_customers", "total_clv", "value_at_risk", "predicted_churn_rate")
+
+
+def value_migration(moves: DataFrame, valued: DataFrame) -> DataFrame:
+    """Customers, valued customers, CLV and value at risk per move between segments."""
+    joined = moves.join(valued.select("customer_id", "clv_usd", "churn_predicted"), "customer_id", "left")
+    return joined.groupBy("segment_before", "segment_after").agg(
+        F.count(F.lit(1)).alias("n_customers"),
+        F.count("clv_usd").alias("n_valued"),
+        F.coalesce(F.sum("clv_usd"), F.lit(0.0)).alias("total_clv"),
+        _flagged_value().alias("value_at_risk"),
+    )
+
+
 def sensitivity_summary(swept: DataFrame, top_decile: int = TOP_DECILE) -> DataFrame:
     """Per (discount, margin): total CLV, value at risk and top-decile share."""
     out = swept.groupBy("discount", "margin").agg(

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,7 +26,31 @@ SEGMENT_BOUNDS = ((13, "Champions"), (10, "Loyal"), (7, "At-Risk"))
 LOWEST_SEGMENT = "Lost"
 SEGMENTS = tuple(name for _, name in SEGMENT_BOUNDS) + (LOWEST_SEGMENT,)
 SCORE_BUCKETS = 5
-QUANTILES = tuple(j / SCORE_BUCKETS for j in range(1, SCORE_BUCKETS))
+
+
+def inner_quantiles(buckets: int) -> tuple[float, ...]:
+    return tuple(j / buckets for j in range(1, buckets))
+
+
+QUANTILES = inner_quantiles(SCORE_BUCKETS)
+
+
+@dataclass(frozen=True)
+class ScoringScheme:
+    """How many buckets each score has, and the lowest total of each segment, best first."""
+
+    buckets: int = SCORE_BUCKETS
+    bounds: tuple[tuple[int, str], ...] = SEGMENT_BOUNDS
+
+    def scores(self, edges: Column | Sequence[float]) -> dict[str, Column]:
+        """The three scores, their total and the segment of rows from :func:`rank_customers`."""
+        r = recency_score(edges, F.col("recency_days"), self.buckets)
+        f, m = (rank_bucket(rank, "_n", self.buckets) for rank in ("_f_rank", "_m_rank"))
+        total = (r + f + m).cast("int")
+        return {"R_score": r, "F_score": f, "M_score": m, "RFM_total": total, "segment": segment_of(total, self.bounds)}
+
+
+DEFAULT_SCHEME = ScoringScheme()
 
 FEATURE_COLUMNS = ["customer_id", "last_purchase", "frequency", "monetary", "recency_days"]
 SEGMENT_COLUMNS = FEATURE_COLUMNS + ["R_score", "F_score", "M_score", "RFM_total", "segment"]
@@ -99,76 +124,100 @@ def purchase_summary_multi(
     return _finish(agg, F.col("as_of")).select("as_of", *FEATURE_COLUMNS, "monetary_exact")
 
 
-def segment_of(total: Column) -> Column:
+def segment_of(total: Column, bounds: Sequence[tuple[int, str]] = SEGMENT_BOUNDS) -> Column:
     expr = None
-    for bound, name in SEGMENT_BOUNDS:
+    for bound, name in bounds:
         cond = total >= F.lit(bound)
         expr = F.when(cond, F.lit(name)) if expr is None else expr.when(cond, F.lit(name))
     return expr.otherwise(F.lit(LOWEST_SEGMENT))
 
 
-def recency_edges(scored: DataFrame, group_by: Sequence[str] = ()) -> DataFrame:
-    """Inner quintile edges of ``recency_days`` (exact, linearly interpolated) per group.
+class RepeatedEdges(ValueError):
+    """Recency has too few distinct values for as many buckets."""
+
+
+def recency_edges(
+    scored: DataFrame, group_by: Sequence[str] = (), buckets: int = SCORE_BUCKETS, distinct: bool = False
+) -> DataFrame:
+    """Inner quantile edges of ``recency_days`` (exact, linearly interpolated) per group.
 
     Spark's exact ``percentile`` keeps one counter per distinct value and
     combines partially before the shuffle; recency in days has few values.
+    With ``distinct`` this fails if an edge repeats another one, the minimum
+    or the maximum, which would leave a score unused.
     """
-    pct = F.percentile(F.col("recency_days"), list(QUANTILES))
-    return scored.groupBy(*group_by).agg(pct.alias("edges"))
+    quantiles = [0.0, *inner_quantiles(buckets), 1.0]
+    found = scored.groupBy(*group_by).agg(F.percentile(F.col("recency_days"), quantiles).alias("_all"))
+    if distinct and not found.filter(F.size(F.array_distinct("_all")) < len(quantiles)).isEmpty():
+        raise RepeatedEdges(f"the edges of {buckets} recency buckets are not all distinct")
+    return found.select(*group_by, F.slice("_all", 2, buckets - 1).alias("edges"))
 
 
-def recency_score(edges: Column | Sequence[float], recency: Column) -> Column:
-    """``5 - (number of inner edges strictly below recency)``."""
-    if isinstance(edges, Column):
-        below = [F.when(edges[i] < recency, 1).otherwise(0) for i in range(len(QUANTILES))]
-    else:
-        below = [F.when(F.lit(float(e)) < recency, 1).otherwise(0) for e in edges]
-    total = below[0]
-    for b in below[1:]:
-        total = total + b
-    return (F.lit(SCORE_BUCKETS) - total).cast("int")
+def recency_score(edges: Column | Sequence[float], recency: Column, buckets: int = SCORE_BUCKETS) -> Column:
+    """``buckets`` minus the number of inner edges strictly below recency."""
+    score = F.lit(buckets)
+    for i in range(buckets - 1):
+        edge = edges[i] if isinstance(edges, Column) else F.lit(float(edges[i]))
+        score = score - F.when(edge < recency, 1).otherwise(0)
+    return score.cast("int")
+
+
+def rank_customers(summary: DataFrame, group_by: Sequence[str] = ()) -> DataFrame:
+    """Customers with a dated purchase, ranked by frequency and by spend; every scheme scores these ranks. Eager."""
+    dated = summary.filter(F.col("frequency") >= 1)
+    scored = ranked(dated, ["frequency", "customer_id"], group_by=group_by, rank_col="_f_rank", count_col="_n")
+    return ranked(scored, ["monetary_exact", "customer_id"], group_by=group_by, rank_col="_m_rank")
 
 
 def score_rfm(
-    summary: DataFrame, group_by: Sequence[str] = ()
+    summary: DataFrame,
+    group_by: Sequence[str] = (),
+    scheme: ScoringScheme = DEFAULT_SCHEME,
+    distinct_edges: bool = False,
 ) -> DataFrame:
     """Scores, total and segment for customers with at least one dated purchase.
 
     With ``group_by`` (for example an as-of column) edges, ranks and buckets
-    are computed within each group.  Eager: runs the edge and rank jobs.
+    are computed within each group.  ``distinct_edges`` fails on repeated
+    recency edges instead of leaving scores unused.  Eager: runs the edge and
+    rank jobs.
     """
     group_by = list(group_by)
-    scored = ranked(
-        summary.filter(F.col("frequency") >= 1), ["frequency", "customer_id"], group_by=group_by,
-        rank_col="_f_rank", count_col="_n",
-    )
-    out = ranked(scored, ["monetary_exact", "customer_id"], group_by=group_by, rank_col="_m_rank")
-    edges = recency_edges(out, group_by)
+    out = rank_customers(summary, group_by)
+    edges = recency_edges(out, group_by, scheme.buckets, distinct_edges)
     if group_by:
         out = out.join(F.broadcast(edges), on=group_by)
-        out = out.withColumn("R_score", recency_score(F.col("edges"), F.col("recency_days")))
+        out = out.withColumns(scheme.scores(F.col("edges")))
     else:
-        values = edges.first()["edges"] or [0.0] * len(QUANTILES)
-        out = out.withColumn("R_score", recency_score(values, F.col("recency_days")))
-    out = out.withColumns(
-        {
-            "F_score": rank_bucket("_f_rank", "_n", SCORE_BUCKETS),
-            "M_score": rank_bucket("_m_rank", "_n", SCORE_BUCKETS),
-        }
-    )
-    out = out.withColumn("RFM_total", (F.col("R_score") + F.col("F_score") + F.col("M_score")).cast("int"))
-    out = out.withColumn("segment", segment_of(F.col("RFM_total")))
+        row = edges.first()
+        out = out.withColumns(scheme.scores((row and row["edges"]) or [0.0] * (scheme.buckets - 1)))
     return out.select(*group_by, *SEGMENT_COLUMNS, "monetary_exact")
 
 
+def compare_schemes(summary: DataFrame, schemes: Sequence[ScoringScheme], distinct_edges: bool = False) -> DataFrame:
+    """The segment of every customer under each scheme, as ``customer_id``, ``score_buckets``, ``segment``.
+
+    Customers are ranked once for all schemes.
+    """
+    rows = rank_customers(summary)
+    segments = []
+    for scheme in schemes:
+        row = recency_edges(rows, (), scheme.buckets, distinct_edges).first()
+        scores = scheme.scores((row and row["edges"]) or [0.0] * (scheme.buckets - 1))
+        segments.append(F.struct(F.lit(scheme.buckets).alias("score_buckets"), scores["segment"].alias("segment")))
+    return rows.select("customer_id", F.inline(F.array(*segments)))
+
+
 def rfm_segments(
     transactions: DataFrame,
     as_of: str | dt.datetime = "2024-12-31",
     window_months: int = 18,
+    scheme: ScoringScheme = DEFAULT_SCHEME,
+    distinct_edges: bool = False,
 ) -> DataFrame:
     """Features, scores, total and segment per scored customer at one as-of date."""
     summary = purchase_summary(transactions, as_of, window_months)
-    return score_rfm(summary)
+    return score_rfm(summary, scheme=scheme, distinct_edges=distinct_edges)
 
 
 def rfm_segments_multi(

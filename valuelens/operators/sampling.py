@@ -59,8 +59,11 @@ def stratified_split(
 def stratified_folds(
     frame: DataFrame, label: str = "churned", key: str = "customer_id", k: int = FOLDS, seed: int = SEED
 ) -> DataFrame:
-    """Add ``fold`` in 1..k; within each class fold sizes differ by at most one."""
-    return _shuffled(frame, label, key, seed, "folds").withColumn("fold", _fold(F.col("_r"), k)).drop("_r")
+    """Add ``fold`` in 1..k; within each class fold sizes differ by at most one.
+
+    The folds are those of :func:`split_with_folds`.
+    """
+    return _shuffled(frame, label, key, seed, "split").withColumn("fold", _fold(F.col("_r"), k)).drop("_r")
 
 
 def split_with_folds(
@@ -80,6 +83,21 @@ def split_with_folds(
     return ordered.withColumns({"is_test": F.col("_r") <= quota, "fold": _fold(F.col("_r"), k)}).drop("_r")
 
 
+def split_with_training_folds(
+    frame: DataFrame,
+    label: str = "churned",
+    key: str = "customer_id",
+    test_fraction: float = TEST_FRACTION,
+    k: int = FOLDS,
+    seed: int = SEED,
+) -> DataFrame:
+    """Add ``is_test`` as :func:`stratified_split` does, and a ``fold`` of the training rows alone (test rows: null)."""
+    ordered = _shuffled(frame, label, key, seed, "split")
+    quota = _test_quota(ordered, label, test_fraction)
+    is_test = F.col("_r") <= quota
+    return ordered.withColumns({"is_test": is_test, "fold": F.when(~is_test, _fold(F.col("_r") - quota, k))}).drop("_r")
+
+
 def _shuffled(frame: DataFrame, label: str, key: str, seed: int, purpose: str) -> DataFrame:
     """Add ``_r``, the place 1..n of each row in a random order of its class."""
     hashed = frame.withColumn("_h", seeded_hash(seed, purpose, F.col(key)))

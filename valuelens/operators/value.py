@@ -69,13 +69,14 @@ def lifetime_value(
     window_months: int = WINDOW_MONTHS,
     threshold: float = CHURN_THRESHOLD,
     floor: float = DENOMINATOR_FLOOR,
+    buckets: int = VALUE_BUCKETS,
 ) -> DataFrame:
     """Add annual spend, retention, CLV, the churn flag and the CLV decile.
 
     Input: one row per customer with ``customer_id``, ``monetary`` (spend
     over the window) and ``churn_probability`` in [0, 1].  Deciles rank CLV
-    ascending, ties by customer key, over all input rows; 10 is highest.
-    Other input columns are kept.
+    ascending, ties by customer key, over all input rows; the last of the
+    ``buckets`` is highest.  Other input columns are kept.
     """
     valued = customers.withColumns(
         value_columns(F.col("monetary"), F.col("churn_probability"), discount, margin, window_months, floor)
@@ -83,7 +84,7 @@ def lifetime_value(
     valued = ranked(
         valued, ["clv_usd", "customer_id"], rank_col="_v_rank", count_col="_v_n"
     )
-    return valued.withColumn("clv_decile", rank_bucket("_v_rank", "_v_n", VALUE_BUCKETS)).drop("_v_rank", "_v_n")
+    return valued.withColumn("clv_decile", rank_bucket("_v_rank", "_v_n", buckets)).drop("_v_rank", "_v_n")
 
 
 def value_sweep(

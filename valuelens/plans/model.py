@@ -3,19 +3,22 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from valuelens.functions.labels import CHANNELS, REGIONS, canonical_label
-from valuelens.operators import evaluation, reports
-from valuelens.operators.churn import FEATURES, coefficients_frame, load_model, save_model, score
+from valuelens.operators import backtest, drift, evaluation, reports
+from valuelens.operators.churn import FEATURES, MAX_ITER, coefficients_frame, load_model, save_model, score
 from valuelens.operators.rfm import rfm_segments
-from valuelens.operators.sampling import weighted_sample as draw_weighted
+from valuelens.operators.sampling import FOLDS, TEST_FRACTION, weighted_sample as draw_weighted
 from valuelens.operators.training import (
     CUSTOMER_COLUMNS,
+    PENALTIES,
     ChurnTraining,
     model_frame as build_model_frame,
+    select_penalty,
     train_churn,
 )
 from valuelens.operators.value import VALUE_COLUMNS, lifetime_value
@@ -130,6 +133,46 @@ def churn_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics_frame(_training(spark, data_dir, cross_validate=True))
 
 
+def churn_penalty_selection(
+    spark: SparkSession,
+    data_dir: str,
+    penalties: Sequence[float] = PENALTIES,
+    test_fraction: float = TEST_FRACTION,
+    folds: int = FOLDS,
+    max_iter: int = MAX_ITER,
+    root: str | None = None,
+) -> DataFrame:
+    """Cross-validated AUC of each inverse penalty on the training customers, and the best one's on the held-out ones.
+
+    The refitted model and its scaler are saved below ``root`` (a fresh folder
+    of the shared directory by default) for later scoring.
+    """
+    choice = select_penalty(
+        _frame(spark, data_dir), penalties, test_fraction=test_fraction, folds=folds, max_iter=max_iter
+    )
+    save_training(spark, choice.training, root or fresh_dir(spark, "models", "churn_selected"))
+    best = choice.training.c
+    holdout = choice.training.holdout_auc().first()["auc_roc"]
+    rows = [(c, mean, spread, c == best, holdout if c == best else None) for c, (mean, spread) in choice.cv_auc.items()]
+    return spark.createDataFrame(
+        rows, "penalty_c double, cv_auc_mean double, cv_auc_std double, selected boolean, holdout_auc double"
+    )
+
+
+def churn_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The churn model of mid-year against who stopped buying after year end."""
+    return backtest.churn_backtest(common.transactions(spark, data_dir), "2024-06-30", common.AS_OF)
+
+
+def feature_drift(spark: SparkSession, data_dir: str, current: str = RESCORE_AS_OF) -> DataFrame:
+    """How far the model's features have moved between the date it was fitted at and a later one."""
+    known = common.customers(spark, data_dir).select("customer_id")
+    then, now = (
+        common.segments(spark, data_dir, as_of).join(known, "customer_id", "left_semi") for as_of in (common.AS_OF, current)
+    )
+    return drift.feature_drift(then, now, FEATURES)
+
+
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold-out confusion matrix at the 0.5 threshold (always four rows)."""
     return evaluation.confusion_matrix(_test_rows(spark, data_dir))

@@ -3,18 +3,21 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from valuelens.functions.dates import add_months, to_datetime, window_start
+from valuelens.functions.dates import add_months, ntz_literal, to_datetime, window_start
 from valuelens.functions.numeric import rank_bucket
-from valuelens.operators import reports
+from valuelens.operators import gaps, reports
 from valuelens.operators.ordering import ordinal_rank as rank_rows
 from valuelens.operators.rfm import (
     FEATURE_COLUMNS,
     QUANTILES,
     SCORE_BUCKETS,
+    ScoringScheme,
+    compare_schemes,
     purchase_summary,
     recency_score as recency_score_expr,
     rfm_segments_multi,
@@ -22,6 +25,7 @@ from valuelens.operators.rfm import (
 from valuelens.operators.incremental import apply_daily_batches
 from valuelens.plans import common
 from valuelens.session import fresh_dir
+from valuelens.sources.purchases import observation_window
 from valuelens.sources.warehouse import KeyedTable
 
 
@@ -132,22 +136,53 @@ def _windows(as_ofs: list[dt.datetime], months: int = common.WINDOW_MONTHS) -> l
     return [(a, window_start(a, months)) for a in as_ofs]
 
 
-def segment_migration(
-    spark: SparkSession, data_dir: str, before: str = "2024-06-30", after: str = common.AS_OF
+SCHEMES = (
+    ScoringScheme(4, ((11, "Champions"), (9, "Loyal"), (6, "At-Risk"))),
+    ScoringScheme(),
+    ScoringScheme(10, ((26, "Champions"), (19, "Loyal"), (12, "At-Risk"))),
+)
+
+
+def segment_scheme_comparison(
+    spark: SparkSession, data_dir: str, schemes: Sequence[ScoringScheme] = SCHEMES, distinct_edges: bool = False
 ) -> DataFrame:
-    """How customers move between segments from one as-of date to another ('None' when unscored)."""
+    """How well the segments of several scoring schemes separate churners.
+
+    ``distinct_edges`` fails where recency has too few distinct values for a
+    scheme's buckets.
+    """
+    summary = purchase_summary(common.transactions(spark, data_dir), common.AS_OF, common.WINDOW_MONTHS)
+    labels = common.customers(spark, data_dir).filter(F.col("churned").isNotNull()).select("customer_id", "churned")
+    segments = compare_schemes(summary, schemes, distinct_edges).join(labels, "customer_id")
+    return segments.groupBy("score_buckets", "segment").agg(
+        F.count(F.lit(1)).alias("n_customers"),
+        F.sum("churned").cast("bigint").alias("n_churned"),
+        F.avg(F.col("churned").cast("double")).alias("churn_rate"),
+    ).orderBy("score_buckets", "segment")
+
+
+def purchase_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each buyer's usual and longest time between purchase days, and whether they are silent for longer now."""
+    window = observation_window(common.transactions(spark, data_dir), common.AS_OF, common.WINDOW_MONTHS)
+    return gaps.purchase_gaps(window, common.AS_OF)
+
+
+def segment_moves(spark: SparkSession, data_dir: str, before: str = "2024-06-30", after: str = common.AS_OF) -> DataFrame:
+    """Each customer's segment at two as-of dates ('None' when unscored)."""
     b, a = to_datetime(before), to_datetime(after)
     both = rfm_segments_multi(common.transactions(spark, data_dir), _windows([b, a]))
-    tagged = both.select(
-        "customer_id",
-        F.when(F.col("as_of") == F.lit(b.isoformat(sep=" ")).cast("timestamp_ntz"), F.col("segment")).alias("_b"),
-        F.when(F.col("as_of") == F.lit(a.isoformat(sep=" ")).cast("timestamp_ntz"), F.col("segment")).alias("_a"),
+    at = {name: F.max(F.when(F.col("as_of") == ntz_literal(d), F.col("segment"))) for name, d in (("before", b), ("after", a))}
+    return both.groupBy("customer_id").agg(
+        *[F.coalesce(segment, F.lit("None")).alias(f"segment_{name}") for name, segment in at.items()]
     )
-    pairs = tagged.groupBy("customer_id").agg(F.max("_b").alias("_b"), F.max("_a").alias("_a"))
-    return pairs.groupBy(
-        F.coalesce(F.col("_b"), F.lit("None")).alias("segment_before"),
-        F.coalesce(F.col("_a"), F.lit("None")).alias("segment_after"),
-    ).agg(F.count(F.lit(1)).alias("n_customers"))
+
+
+def segment_migration(
+    spark: SparkSession, data_dir: str, before: str = "2024-06-30", after: str = common.AS_OF
+) -> DataFrame:
+    """How customers move between segments from one as-of date to another ('None' when unscored)."""
+    moves = segment_moves(spark, data_dir, before, after)
+    return moves.groupBy("segment_before", "segment_after").agg(F.count(F.lit(1)).alias("n_customers"))
 
 
 def month_starts(first: str, last: str) -> list[dt.datetime]:

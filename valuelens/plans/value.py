@@ -4,20 +4,24 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from valuelens.functions.dates import month_start, to_datetime
-from valuelens.operators import reports
+from valuelens.operators import backtest, reports
+from valuelens.operators.budget import apportion
 from valuelens.operators.evaluation import auc
 from valuelens.operators.value import VALUE_COLUMNS, valid_estimates, value_sweep
 from valuelens.plans import common
+from valuelens.plans.segments import segment_moves
 from valuelens.session import fresh_dir, shared_dir
 from valuelens.sources.warehouse import KeyedTable, read_snapshot, write_snapshot
 
 log = logging.getLogger(__name__)
 
+CAMPAIGN_BUDGET = Decimal("1000000.00")
 DISCOUNTS = (0.0, 0.06, 0.12, 0.18)
 MARGINS = (0.20, 0.28, 0.35)
 
@@ -91,6 +95,29 @@ def value_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.value_by_cohort(joined)
 
 
+def value_report_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """CLV, value at risk and flagged share by cleaned region, channel and segment, with every subtotal."""
+    cust = common.customers(spark, data_dir).select("customer_id", "region", "channel")
+    joined = common.valued(spark, data_dir).join(cust, "customer_id", "inner")
+    return reports.value_with_subtotals(reports.cleaned_groups(joined))
+
+
+def value_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """CLV and value at risk, as of year end, of the customers who moved between segments since mid-year."""
+    return reports.value_migration(segment_moves(spark, data_dir), common.valued(spark, data_dir))
+
+
+def value_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each value decile of year end spent in the following 180 days."""
+    return backtest.value_backtest(common.valued(spark, data_dir), common.transactions(spark, data_dir), common.AS_OF)
+
+
+def campaign_budget(spark: SparkSession, data_dir: str, budget: Decimal = CAMPAIGN_BUDGET) -> DataFrame:
+    """A marketing budget divided over the customers of the top two value deciles, in proportion to their value."""
+    top = reports.top_value_customers(common.valued(spark, data_dir)).select("customer_id", "clv_decile", "clv_usd")
+    return apportion(top, "clv_usd", budget)
+
+
 def clv_discount_sensitivity(
     spark: SparkSession, data_dir: str, discounts=DISCOUNTS, margins=MARGINS
 ) -> DataFrame:
