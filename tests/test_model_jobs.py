@@ -10,7 +10,8 @@ from tests.test_follow_up import plain_auc
 from tests.test_model import newton_reference
 from valuelens.operators.churn import FEATURES, coefficients_frame, load_model, LogisticModel
 from valuelens.operators.training import PENALTIES, select_penalty
-from valuelens.plans import model
+from valuelens.plans import common, model
+from valuelens.sources.customers import InvalidInput, labelled_customers
 
 
 class Plain:
@@ -109,3 +110,32 @@ def test_a_fold_with_one_class_gives_no_auc(spark):
     frame = spark.createDataFrame(rows, "customer_id bigint, churned int, " + ", ".join(f"{f} double" for f in FEATURES))
     choice = select_penalty(frame, penalties=(1.0, 0.1))
     assert set(choice.cv_auc) == {0.1, 1.0} and all(mean is not None for mean, _ in choice.cv_auc.values())
+
+
+def test_whole_run(spark, sf0001, plain, tmp_path):
+    customers, purchases = common.customers(spark, sf0001), common.purchases(spark, sf0001)
+    scored, report = model.analyze(customers, purchases, str(tmp_path / "scored"))
+    rows = scored.toPandas().sort_values("customer_id")
+    _, p = plain.scores(~plain.test)
+    assert rows["customer_id"].tolist() == plain.rows["customer_id"].tolist() and np.allclose(rows["churn_probability"], p)
+    value = 0.28 * rows["monetary"] * 12 / 18 * (1 - p) / np.maximum(0.12 + p, 0.01)
+    assert np.allclose(rows["clv_usd"], value) and (rows["churn_predicted"] == (p >= 0.5)).all()
+    place = value.rank(method="first").to_numpy()
+    assert (rows["clv_decile"] == np.maximum(1, np.ceil((place - 1) * 10 / (len(rows) - 1)))).all()
+
+    first = {name: frame.first() for name, frame in report.items()}
+    left_out = (purchases.filter("customer_id IS NULL").count(), customers.filter("churned IS NULL").count())
+    assert tuple(first["inputs"]) == left_out and min(left_out) > 0
+    assert first["value_at_risk"]["value_at_risk"] == pytest.approx(value[p >= 0.5].sum())
+    assert first["equity_concentration"]["top_clv"] == pytest.approx(value[rows["clv_decile"] >= 9].sum())
+    assert first["churn_metrics"]["n_test"] == plain.test.sum()
+
+
+def test_invalid_registers_are_refused(spark):
+    schema = "customer_id bigint, churned int"
+    for rows in ([(None, 1), (2, 0)], [(1, 1), (1, 0)], [(1, 2), (2, 0)]):
+        with pytest.raises(InvalidInput):
+            labelled_customers(spark.createDataFrame(rows, schema))
+    counts = {}
+    assert labelled_customers(spark.createDataFrame([(1, 1), (2, None)], schema), counts).count() == 1
+    assert counts["unlabelled"] == 1

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from valuelens.functions.labels import CHANNELS, REGIONS, canonical_label
 from valuelens.operators import backtest, drift, evaluation, reports
 from valuelens.operators.churn import FEATURES, MAX_ITER, coefficients_frame, load_model, save_model, score
-from valuelens.operators.rfm import rfm_segments
+from valuelens.operators.rfm import DEFAULT_SCHEME, ScoringScheme, rfm_segments
 from valuelens.operators.sampling import FOLDS, TEST_FRACTION, weighted_sample as draw_weighted
 from valuelens.operators.training import (
     CUSTOMER_COLUMNS,
@@ -21,10 +21,10 @@ from valuelens.operators.training import (
     select_penalty,
     train_churn,
 )
-from valuelens.operators.value import VALUE_COLUMNS, lifetime_value
+from valuelens.operators.value import VALUE_BUCKETS, VALUE_COLUMNS, lifetime_value
 from valuelens.plans import common
 from valuelens.session import fresh_dir
-from valuelens.sources.customers import validate_customers
+from valuelens.sources.customers import labelled_customers
 from valuelens.sources.purchases import as_transactions
 
 log = logging.getLogger(__name__)
@@ -265,30 +265,48 @@ def analyze(
     discount: float = 0.12,
     margin: float = 0.28,
     threshold: float = 0.5,
+    test_fraction: float = TEST_FRACTION,
+    folds: int = FOLDS,
+    max_iter: int = MAX_ITER,
+    scheme: ScoringScheme = DEFAULT_SCHEME,
+    distinct_edges: bool = False,
+    value_buckets: int = VALUE_BUCKETS,
 ) -> tuple[DataFrame, dict[str, DataFrame]]:
     """End-to-end run: validate, score RFM, fit and validate the model, value and report.
 
     Writes the scored customer table to ``out_path`` and returns it (read
     back, so later reports scan the written table) with the report frames.
+    ``inputs`` among them has the rows that validation left out: purchases
+    without a customer and customers without a label.  The top two value
+    buckets count as top.
     """
     spark = customers.sparkSession
-    validate_customers(customers)
-    txn = as_transactions(purchases)
-    segments = rfm_segments(txn, as_of, window_months)
-    frame = build_model_frame(customers, segments, keep_all=True).persist()
-    training = train_churn(frame.select("customer_id", "churned", *FEATURES), c=c, seed=seed, cross_validate=True)
+    left_out: dict[str, int] = {}
+    labelled = labelled_customers(customers, left_out)
+    txn = as_transactions(purchases, report=left_out)
+    segments = rfm_segments(txn, as_of, window_months, scheme, distinct_edges)
+    frame = build_model_frame(labelled, segments, keep_all=True).persist()
+    training = train_churn(
+        frame.select("customer_id", "churned", *FEATURES), c=c, seed=seed, test_fraction=test_fraction, folds=folds,
+        max_iter=max_iter, cross_validate=True,
+    )
     probs = training.scored(threshold).select("customer_id", "churn_probability")
     joined = frame.drop("monetary_exact").join(probs, "customer_id", "inner")
-    valued = lifetime_value(joined, discount=discount, margin=margin, window_months=window_months, threshold=threshold)
+    valued = lifetime_value(
+        joined, discount=discount, margin=margin, window_months=window_months, threshold=threshold, buckets=value_buckets
+    )
     valued.select(*FULL_COLUMNS).write.mode("errorifexists").parquet(out_path)
+    frame.unpersist()
     scored = spark.read.parquet(out_path)
+    counts = [(left_out["null_key_rows"], left_out["unlabelled"])]
     report = {
+        "inputs": spark.createDataFrame(counts, "purchases_without_customer bigint, customers_without_label bigint"),
         "segment_distribution": reports.segment_distribution(segments),
         "churn_metrics": metrics_frame(training),
         "churn_coefficients": coefficients_frame(spark, training.model, FEATURES),
         "value_at_risk": reports.value_at_risk(scored),
         "decile_summary": reports.decile_summary(scored),
-        "equity_concentration": reports.equity_concentration(scored),
+        "equity_concentration": reports.equity_concentration(scored, value_buckets - 1),
     }
     return scored, report
 
