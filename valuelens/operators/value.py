@@ -98,20 +98,17 @@ def value_sweep(
 ) -> DataFrame:
     """:func:`lifetime_value` under every (discount, margin) pair, deciles re-ranked per pair.
 
-    The customers are tagged with each parameter pair by exploding a literal
-    array, so all pairs are valued and ranked in the same jobs.
+    Customers are copied and ranked once per discount only: the margin scales
+    every value alike and leaves their order as it is.  Margins must be above 0.
     """
-    pairs = F.array(
-        *[F.struct(F.lit(float(d)).alias("discount"), F.lit(float(m)).alias("margin")) for d in discounts for m in margins]
+    tagged = customers.withColumn("discount", F.explode(F.array(*[F.lit(float(d)) for d in discounts])))
+    spend, probability = F.col("monetary"), F.col("churn_probability")
+    unit = value_columns(spend, probability, F.col("discount"), 1.0, window_months, floor)["clv_usd"]
+    placed = ranked(
+        tagged.withColumn("_unit", unit), ["_unit", "customer_id"], group_by=["discount"], rank_col="_v_rank", count_col="_v_n"
     )
-    tagged = customers.withColumn("_p", F.explode(pairs)).withColumns(
-        {"discount": F.col("_p.discount"), "margin": F.col("_p.margin")}
-    ).drop("_p")
-    valued = tagged.withColumns(
-        value_columns(F.col("monetary"), F.col("churn_probability"), F.col("discount"), F.col("margin"), window_months, floor)
-    ).withColumn("churn_predicted", churn_flag(F.col("churn_probability"), threshold))
-    valued = ranked(
-        valued, ["clv_usd", "customer_id"], group_by=["discount", "margin"], rank_col="_v_rank",
-        count_col="_v_n",
-    )
-    return valued.withColumn("clv_decile", rank_bucket("_v_rank", "_v_n", VALUE_BUCKETS)).drop("_v_rank", "_v_n")
+    placed = placed.withColumns({
+        "clv_decile": rank_bucket("_v_rank", "_v_n", VALUE_BUCKETS), "churn_predicted": churn_flag(probability, threshold),
+        "margin": F.explode(F.array(*[F.lit(float(m)) for m in margins])),
+    }).drop("_unit", "_v_rank", "_v_n")
+    return placed.withColumns(value_columns(spend, probability, F.col("discount"), F.col("margin"), window_months, floor))

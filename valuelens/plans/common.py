@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from valuelens.operators.rfm import rfm_segments
+from valuelens.operators.rfm import purchase_summary, rfm_segments
 from valuelens.operators.value import lifetime_value, valid_estimates
 from valuelens.sources.customers import read_customers
 from valuelens.sources.purchases import as_transactions, read_purchases
@@ -35,8 +35,17 @@ def segments(spark: SparkSession, data_dir: str, as_of: str = AS_OF, window_mont
     return rfm_segments(transactions(spark, data_dir), as_of, window_months)
 
 
-def valued(spark: SparkSession, data_dir: str, **params) -> DataFrame:
-    """Scored customers with a usable outside churn estimate, valued (segment kept)."""
-    seg = segments(spark, data_dir).select("customer_id", "monetary", "segment", "recency_days")
+def estimated_customers(spark: SparkSession, data_dir: str, with_segment: bool = False) -> DataFrame:
+    """Spend and outside churn estimate of every customer who has both; ``with_segment`` also ranks and scores them."""
+    if with_segment:
+        spend = segments(spark, data_dir).select("customer_id", "monetary", "segment", "recency_days")
+    else:
+        summary = purchase_summary(transactions(spark, data_dir), AS_OF, WINDOW_MONTHS)
+        spend = summary.filter("frequency >= 1").select("customer_id", "monetary")
     est = valid_estimates(estimates(spark, data_dir)).select("customer_id", "churn_probability")
-    return lifetime_value(seg.join(est, "customer_id", "inner"), **params)
+    return spend.join(est, "customer_id", "inner")
+
+
+def valued(spark: SparkSession, data_dir: str, with_segment: bool = False, **params) -> DataFrame:
+    """Customers with a dated purchase and a usable outside churn estimate, valued."""
+    return lifetime_value(estimated_customers(spark, data_dir, with_segment), **params)

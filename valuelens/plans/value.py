@@ -13,7 +13,7 @@ from valuelens.functions.dates import month_start, to_datetime
 from valuelens.operators import backtest, reports
 from valuelens.operators.budget import apportion
 from valuelens.operators.evaluation import auc
-from valuelens.operators.value import VALUE_COLUMNS, valid_estimates, value_sweep
+from valuelens.operators.value import VALUE_COLUMNS, value_columns, value_sweep
 from valuelens.plans import common
 from valuelens.plans.segments import segment_moves
 from valuelens.session import fresh_dir, shared_dir
@@ -63,13 +63,13 @@ def top_customers_by_value(spark: SparkSession, data_dir: str, k: int = 100) ->
 
 def high_value_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retention list: top-two-decile customers predicted to churn, with segment and recency."""
-    rows = reports.top_value_customers(reports.at_risk_customers(common.valued(spark, data_dir)))
+    rows = reports.top_value_customers(reports.at_risk_customers(common.valued(spark, data_dir, with_segment=True)))
     return rows.select("customer_id", "clv_usd", "churn_probability", "clv_decile", "segment", "recency_days")
 
 
 def value_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """CLV and value at risk per RFM segment."""
-    return reports.value_by_segment(common.valued(spark, data_dir))
+    return reports.value_by_segment(common.valued(spark, data_dir, with_segment=True))
 
 
 def value_by_region_channel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,7 +98,7 @@ def value_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
 def value_report_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
     """CLV, value at risk and flagged share by cleaned region, channel and segment, with every subtotal."""
     cust = common.customers(spark, data_dir).select("customer_id", "region", "channel")
-    joined = common.valued(spark, data_dir).join(cust, "customer_id", "inner")
+    joined = common.valued(spark, data_dir, with_segment=True).join(cust, "customer_id", "inner")
     return reports.value_with_subtotals(reports.cleaned_groups(joined))
 
 
@@ -122,17 +122,16 @@ def clv_discount_sensitivity(
     spark: SparkSession, data_dir: str, discounts=DISCOUNTS, margins=MARGINS
 ) -> DataFrame:
     """Equity, value at risk and top share for every discount and margin pair."""
-    seg = common.segments(spark, data_dir).select("customer_id", "monetary")
-    est = valid_estimates(common.estimates(spark, data_dir)).select("customer_id", "churn_probability")
-    swept = value_sweep(seg.join(est, "customer_id", "inner"), discounts, margins)
+    swept = value_sweep(common.estimated_customers(spark, data_dir), discounts, margins)
     return reports.sensitivity_summary(swept).orderBy("discount", "margin")
 
 
 def approx_clv_deciles(spark: SparkSession, data_dir: str, accuracy: int = 10_000) -> DataFrame:
-    """Approximate CLV decile boundaries from a mergeable quantile sketch."""
-    valued = common.valued(spark, data_dir)
+    """Approximate CLV decile boundaries from a mergeable quantile sketch, without ranking anyone."""
+    spend = common.estimated_customers(spark, data_dir)
+    clv = value_columns(F.col("monetary"), F.col("churn_probability"))["clv_usd"]
     q = [k / 10 for k in range(1, 10)]
-    edges = valued.agg(F.percentile_approx("clv_usd", q, accuracy).alias("e"))
+    edges = spend.agg(F.percentile_approx(clv, q, accuracy).alias("e"))
     return edges.select(F.posexplode("e").alias("pos", "clv_usd")).select(
         (F.col("pos") + 1).cast("int").alias("k"), "clv_usd"
     )
