@@ -7,10 +7,10 @@ import os
 import pytest
 
 from tests.compare import duckdb_rows, mismatches
-from valuelens.plans import inputs, model, segments, value
+from valuelens.plans import inputs, model, published, segments, value
 from valuelens.plans.reference_sql import reference_sql
 
-MODULES = [inputs, segments, value, model]
+MODULES = [inputs, segments, value, model, published]
 SQL = reference_sql()
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,6 +23,14 @@ def within_horizon(as_of: str | dt.datetime, days: int = HORIZON_DAYS) -> Column
     return (F.col("txn_date") >= ntz_literal(begin)) & (F.col("txn_date") < ntz_literal(begin + dt.timedelta(days=days)))
 
 
+def inactivity(customers: DataFrame, transactions: DataFrame, dates: Sequence[dt.datetime], days: int = HORIZON_DAYS) -> DataFrame:
+    """Add ``churned`` to rows of ``as_of`` and ``customer_id``: 1 if the customer buys nothing in the ``days`` from then on."""
+    bought = F.array(*[F.when(within_horizon(d, days), ntz_literal(d)) for d in dates])
+    buyers = transactions.select("customer_id", F.explode(bought).alias("as_of")).filter("as_of IS NOT NULL").distinct()
+    joined = customers.join(buyers.withColumn("_bought", F.lit(True)), ["as_of", "customer_id"], "left")
+    return joined.withColumn("churned", F.when(F.col("_bought"), 0).otherwise(1)).drop("_bought")
+
+
 def churn_backtest(
     transactions: DataFrame,
     train_as_of: str,
@@ -43,11 +52,8 @@ def churn_backtest(
     """
     dates = [to_datetime(train_as_of), to_datetime(test_as_of)]
     scored = rfm_segments_multi(transactions, [(d, window_start(d, window_months)) for d in dates])
-    bought = F.array(*[F.when(within_horizon(d, horizon_days), ntz_literal(d)) for d in dates])
-    buyers = transactions.select("customer_id", F.explode(bought).alias("as_of")).filter("as_of IS NOT NULL").distinct()
-    labelled = scored.join(buyers.withColumn("_bought", F.lit(True)), ["as_of", "customer_id"], "left")
     checkpoint_root(transactions.sparkSession)
-    rows = labelled.select("as_of", *FEATURES, F.when(F.col("_bought"), 0).otherwise(1).alias("churned")).checkpoint()
+    rows = inactivity(scored, transactions, dates, horizon_days).select("as_of", *FEATURES, "churned").checkpoint()
 
     training = F.col("as_of") == ntz_literal(dates[0])
     no_score = F.lit(None).cast("double")

@@ -98,21 +98,23 @@ def purchase_summary(
 
 
 def purchase_summary_multi(
-    transactions: DataFrame, windows: Sequence[tuple[dt.datetime, dt.datetime]]
+    transactions: DataFrame, windows: Sequence[tuple[dt.datetime, dt.datetime]], recorded: str | None = None
 ) -> DataFrame:
     """:func:`purchase_summary` for several ``(as_of, window_start)`` pairs in one pass.
 
     Each purchase is tagged with the as-of dates whose window holds it
     (undated rows with all of them) and aggregated per ``(as_of, customer)``;
-    map-side combining keeps the shuffle at one row per pair and task.
-    The ``as_of`` column is a TIMESTAMP_NTZ.
+    map-side combining keeps the shuffle at one row per pair and task.  With
+    ``recorded``, the column that says when a row reached the log, each date
+    sees only the rows recorded before it.  The ``as_of`` column is a TIMESTAMP_NTZ.
     """
     d = F.col("txn_date")
     # One CASE per as-of date (plain expressions keep the projection in generated code).
+    known = [F.lit(True) if recorded is None else F.col(recorded) < ntz_literal(a) for a, _ in windows]
     tags = F.array(
         *[
-            F.when(d.isNull() | ((d >= ntz_literal(s)) & (d < ntz_literal(a))), ntz_literal(a))
-            for a, s in windows
+            F.when(k & (d.isNull() | ((d >= ntz_literal(s)) & (d < ntz_literal(a)))), ntz_literal(a))
+            for (a, s), k in zip(windows, known)
         ]
     )
     tagged = (
