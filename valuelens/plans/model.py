@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from valuelens.functions.labels import CHANNELS, REGIONS, canonical_label
-from valuelens.operators import backtest, drift, evaluation, reports
+from valuelens.operators import backtest, drift, evaluation, forecast, reports
 from valuelens.operators.churn import FEATURES, MAX_ITER, coefficients_frame, load_model, save_model, score
 from valuelens.operators.rfm import DEFAULT_SCHEME, ScoringScheme, rfm_segments
 from valuelens.operators.sampling import FOLDS, TEST_FRACTION, weighted_sample as draw_weighted
@@ -25,7 +25,7 @@ from valuelens.operators.value import VALUE_BUCKETS, VALUE_COLUMNS, lifetime_val
 from valuelens.plans import common
 from valuelens.session import fresh_dir
 from valuelens.sources.customers import labelled_customers
-from valuelens.sources.purchases import as_transactions
+from valuelens.sources.purchases import as_transactions, observation_window
 
 log = logging.getLogger(__name__)
 
@@ -159,6 +159,20 @@ def churn_penalty_selection(
     )
 
 
+def purchase_forecast(spark: SparkSession, data_dir: str, days: int = 180, root: str | None = None) -> DataFrame:
+    """Purchases each buyer will make in the next ``days``, and the chance that they still buy at all.
+
+    The fitted parameters are saved below ``root`` (a fresh folder of the
+    shared directory by default).
+    """
+    window = observation_window(common.transactions(spark, data_dir), common.AS_OF, common.WINDOW_MONTHS)
+    timing = forecast.purchase_timing(window, common.AS_OF)
+    fitted = forecast.fit_timing(timing)
+    forecast.save_timing(spark, fitted, root or fresh_dir(spark, "models", "purchase_timing"))
+    rows = forecast.forecast(timing, fitted, days)
+    return rows.select("customer_id", F.col("x").alias("repeat_days"), "active_probability", "expected_purchases")
+
+
 def churn_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The churn model of mid-year against who stopped buying after year end."""
     return backtest.churn_backtest(common.transactions(spark, data_dir), "2024-06-30", common.AS_OF)
