@@ -1,12 +1,12 @@
-"""Byte-pair encoding that encodes passages shared by documents once.
-
-A rolling hash over the bytes cuts each text where its content says so, so a
-passage that several documents share gives the same chunks in each.  Chunks
-are encoded once per worker and looked up afterwards.  A cut may fall inside
-a word, where separately encoded halves would differ from the whole; so the
-stretch around each cut is encoded again, from the last certain word
-boundary before it to the first one after it.  There the tokens of both
-sides agree with those of the uncut text, whatever stands further away.
+"""Byte-pair encoding that remembers passages which documents share.
+
+A rolling hash over the bytes proposes cuts where the content says so, so a
+passage that several documents share gives the same chunks in each.  Each cut
+is moved to the nearest places before and after it that no token can span, so
+chunks encode as they do within the whole text and need no repair.  A task
+encodes a chunk once and looks it up afterwards; its memory is bounded, and
+other tasks encode the chunk again.  Texts without such places are encoded
+whole.
 """
 
 from __future__ import annotations

@@ -25,7 +25,8 @@ from valuelens.session import fresh_dir
 from valuelens.sources.warehouse import remove_own_dir
 
 PHRASE_WORDS = 10
-BLOCK_BYTES = 64 << 20
+# Searching for a block's phrases takes about 90 times its bytes of memory in each task.
+BLOCK_BYTES = 4 << 20
 SHARD_BYTES = 16 << 20
 SAMPLE_RATE = 8
 _PAIR_BITS = 22

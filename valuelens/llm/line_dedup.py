@@ -102,18 +102,19 @@ def keep_first_lines(docs: DataFrame, min_chars: int = MIN_KEY_CHARS) -> DataFra
     keys = keys.select("doc_id", version.alias("version"), text_or_empty().alias("text"))
     bitmaps = dropped_line_bitmaps(keys, min_chars).select(
         F.col("doc_id").alias("_doc"), F.col("version").alias("_doc_version"), "n_dropped", F.col("words").alias("_words")
-    )
-    base = docs.select(*[F.col(f"`{c}`") for c in extra], version.alias("_version"))
+    ).alias("bitmaps")
+    # Columns of the input may be named like those of the bitmaps.
+    base = docs.select(*[F.col(f"`{c}`") for c in extra], version.alias("_version")).alias("docs")
     # Hash join: the small bitmaps are the build side, so the texts are never sorted.
     joined = base.join(
         bitmaps.hint("shuffle_hash"),
-        (F.col("doc_id") == F.col("_doc")) & (F.col("_version") == F.col("_doc_version")),
+        (F.col("doc_id") == F.col("bitmaps._doc")) & (F.col("_version") == F.col("bitmaps._doc_version")),
         "left",
     )
     lines = F.split(text_or_empty(), "\n", -1)
     dense = _dense(F.col("_words"))
     out = joined.select(
-        *[F.col(f"`{c}`") for c in extra],
+        *[F.col(f"docs.`{c}`") for c in extra],
         (F.char_length(text_or_empty()) - F.char_length(F.replace(text_or_empty(), F.lit("\n"), F.lit(""))) + 1)
         .cast("bigint")
         .alias("n_lines"),

@@ -1,4 +1,4 @@
-"""Removing long passages that occur more than once, by distributed prefix doubling.
+"""Removing long passages that occur more than once, by ranking ever narrower ranges of them.
 
 Texts are byte strings, and a passage is repeated when its ``length`` bytes
 also start anywhere else.  Ranking every byte position would move many times

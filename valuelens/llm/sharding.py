@@ -13,8 +13,10 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from valuelens.llm.text import text_or_empty
+from valuelens.sources.warehouse import list_names
 
 VIRTUAL_SLOTS = 8192
 ROW_OVERHEAD = 8
@@ -25,9 +27,11 @@ def virtual_slot(key: Column, slots: int = VIRTUAL_SLOTS) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(slots)).cast("int")
 
 
-def slot_key() -> Column:
-    """The document's id; rows without one are spread by their text."""
-    return F.coalesce(F.col("doc_id"), F.xxhash64(text_or_empty()))
+def slot_key(docs: DataFrame) -> Column:
+    """The document's id, or a hash of it if it is no whole number; rows without one are spread by their text."""
+    whole = isinstance(docs.schema["doc_id"].dataType, T.IntegralType)
+    own = F.col("doc_id") if whole else F.when(F.col("doc_id").isNotNull(), F.xxhash64("doc_id"))
+    return F.coalesce(own, F.xxhash64(text_or_empty()))
 
 
 def record_size(text: str = "text") -> Column:
@@ -37,7 +41,7 @@ def record_size(text: str = "text") -> Column:
 
 def slot_sizes(docs: DataFrame, slots: int = VIRTUAL_SLOTS) -> dict[int, tuple[int, int]]:
     """Bytes and rows of each slot: at most ``slots`` rows reach the driver."""
-    sizes = docs.groupBy(virtual_slot(slot_key(), slots).alias("s")).agg(
+    sizes = docs.groupBy(virtual_slot(slot_key(docs), slots).alias("s")).agg(
         F.sum(record_size()).alias("b"), F.count(F.lit(1)).alias("n")
     )
     found = {r.s: (r.b, r.n) for r in sizes.collect()}
@@ -100,6 +104,11 @@ class SlotMap:
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root.rstrip("/")
 
+    def versions(self) -> list[int]:
+        """The versions stored, oldest first."""
+        names = list_names(self.spark, self.root)
+        return sorted(int(name.removeprefix("version=")) for name in names if name.startswith("version="))
+
     def write(self, version: int, assigned: Mapping[int, int], sizes: Mapping[int, int]) -> None:
         rows = [(slot, assigned[slot], sizes[slot]) for slot in sorted(assigned)]
         self.spark.createDataFrame(rows, MAP_SCHEMA).coalesce(1).write.parquet(f"{self.root}/version={version}")
@@ -108,26 +117,30 @@ class SlotMap:
         return self.spark.read.schema(MAP_SCHEMA).parquet(f"{self.root}/version={version}")
 
 
-def shard_documents(
-    docs: DataFrame, shards: int, root: str, slots: int = VIRTUAL_SLOTS, previous: Mapping[int, int] | None = None,
-    version: int = 0,
-) -> DataFrame:
+def shard_documents(docs: DataFrame, shards: int, root: str, slots: int = VIRTUAL_SLOTS) -> DataFrame:
     """Place every document in one of ``shards`` shards with near-equal bytes.
 
     Returns ``doc_id, size, text_crc32, shard, position, virtual_slot``;
     ``position`` numbers the rows of a shard from 0 without gaps, ordered by
-    slot, document and checksum.  The map is stored as ``version`` below
-    ``root``; give the ``previous`` map to edit it instead of starting anew.
+    slot, document and checksum.  The slot map below ``root`` is edited: its
+    newest version is rebalanced for today's sizes and number of shards, and
+    stored as the next one.  Without any version a first map is made.
 
     A null text has no bytes and checksum 0.  Rows without a ``doc_id`` are
     placed by their text, and repeated rows like any other.  An empty table
     gives an empty result.
     """
     spark = docs.sparkSession
+    stored = SlotMap(spark, root)
+    versions = stored.versions()
+    if versions:
+        # One row per slot, whatever the size of the corpus.
+        current = {r["virtual_slot"]: r["shard"] for r in stored.read(versions[-1]).collect()}
+        slots = len(current)
     found = slot_sizes(docs, slots)
     sizes = {s: b for s, (b, _) in found.items()}
-    assigned = assign_slots(sizes, shards) if previous is None else rebalance(previous, sizes, shards)
-    SlotMap(spark, root).write(version, assigned, sizes)
+    assigned = rebalance(current, sizes, shards) if versions else assign_slots(sizes, shards)
+    stored.write(versions[-1] + 1 if versions else 0, assigned, sizes)
     ahead = dict.fromkeys(range(shards), 0)
     offsets = []
     for slot in sorted(assigned):
@@ -138,7 +151,7 @@ def shard_documents(
         "doc_id",
         record_size().alias("size"),
         F.crc32(text_or_empty()).cast("bigint").alias("text_crc32"),
-        virtual_slot(slot_key(), slots).alias("virtual_slot"),
+        virtual_slot(slot_key(docs), slots).alias("virtual_slot"),
     )
     # One row per slot, so the map is always small enough to broadcast.
     placed = rows.join(F.broadcast(table), "virtual_slot")
