@@ -5,16 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from valuelens.session import checkpoint_root
+from valuelens.llm.stored import stored
 
 
 def _to_roots(forest: DataFrame) -> DataFrame:
     """Point every ``node`` of ``node, root`` at the root of its tree; each pass halves the depth."""
     while True:
         above = forest.select(F.col("node").alias("root"), F.col("root").alias("higher"))
-        moved = forest.join(above, "root", "left").select(
+        higher = forest.join(above, "root", "left").select(
             "node", F.coalesce("higher", "root").alias("root"), F.col("higher").isNotNull().alias("moved")
-        ).checkpoint()
+        )
+        moved = stored(higher, "forest")
         forest = moved.drop("moved")
         if moved.filter("moved").isEmpty():
             return forest
@@ -38,10 +39,9 @@ def add_links(forest: DataFrame | None, links: DataFrame) -> DataFrame | None:
     itself below its smallest neighbour, then links are redrawn between the
     roots until none is left.
     """
-    checkpoint_root(links.sparkSession)
     while True:
         between = relabel(links, forest, "a", "b").filter("a != b")
-        links = between.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
+        links = stored(between.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
         if links.isEmpty():
             return forest
         hung = links.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("root"))

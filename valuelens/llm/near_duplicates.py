@@ -6,10 +6,11 @@ minimum, packed into 96 bytes, estimate the similarity of a candidate pair by
 counting equal bits, corrected for chance agreement.  Pairs that pass are
 compared on their full sets.
 
-A group of n copies never becomes n * n pairs.  First every set is compared
-with a few leaders of its buckets, then with a few random others.  Only
-buckets that still hold several components are searched for all pairs
-between these components.
+A group of n copies never becomes n * n pairs.  First every set goes to one
+of its buckets, twice to different ones, and is linked with one similar set
+there, so that large groups grow together.  Only buckets that still hold
+several components are searched for all pairs between these components, and
+each pair is taken from the first bucket that it shares.
 """
 
 from __future__ import annotations
@@ -20,13 +21,13 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from valuelens.llm.batches import add_text_columns, pieces
 from valuelens.llm.components import add_links, relabel
-from valuelens.session import checkpoint_root, fresh_dir
+from valuelens.llm.stored import stored
 
 SHINGLE_WORDS = 5
 MIN_PERCENT = 75
@@ -37,11 +38,10 @@ LOW_BITS = 2
 LONG_HASHES = 2048
 # The estimate may fall so many standard errors below the similarity asked for, so that no link is lost to it.
 STANDARD_ERRORS = 5
-# Bucket leaders that each set is compared with at first.
-LEADERS = 4
-# Then sets meet few others of their buckets, so that large groups grow together
-# before, at last, all pairs between the components left are compared.
-FEW_NEIGHBOURS = (2,)
+# Where sets meet in one bucket each, it is dealt out over blocks of about so many rows.
+CROWD_ROWS = 256
+# Times that each set meets others in one bucket, before all pairs that are left are compared.
+ROUNDS = 2
 # Larger buckets are compared block by block.
 BLOCK_ROWS = 4096
 _PIECE_BYTES = 1 << 20
@@ -93,6 +93,14 @@ def _minima(sets: list[np.ndarray], hashes: int) -> np.ndarray:
     return minima
 
 
+def _band_keys(minima: np.ndarray) -> np.ndarray:
+    """One key for each band of the first ``HASHES`` minima, one row per set."""
+    keys = np.zeros((BANDS, minima.shape[1]), np.uint64) + np.arange(1, BANDS + 1, dtype=np.uint64)[:, None]
+    for row in minima[:HASHES].reshape(BANDS, BAND_ROWS, -1).transpose(1, 0, 2):
+        keys = _mix(keys * np.uint64(0x9E3779B97F4A7C15) + row)
+    return keys.T.view(np.int64)
+
+
 def _pack(minima: np.ndarray) -> np.ndarray:
     """The low bits of all minima, 32 to a number, one row per set."""
     # The lowest bits of a linear hash depend on few input bits, so minima are mixed before they are cut.
@@ -104,10 +112,7 @@ def _pack(minima: np.ndarray) -> np.ndarray:
 def signatures(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """Band keys and packed low bits of each non-empty set, one row per set."""
     minima = _minima(sets, HASHES)
-    keys = np.zeros((BANDS, len(sets)), np.uint64) + np.arange(1, BANDS + 1, dtype=np.uint64)[:, None]
-    for row in minima.reshape(BANDS, BAND_ROWS, -1).transpose(1, 0, 2):
-        keys = _mix(keys * np.uint64(0x9E3779B97F4A7C15) + row)
-    return keys.T.view(np.int64), _pack(minima)
+    return _band_keys(minima), _pack(minima)
 
 
 def _rows(values: np.ndarray, present: np.ndarray) -> pa.Array:
@@ -150,16 +155,16 @@ def add_signatures(docs: DataFrame) -> DataFrame:
 
 
 def add_long_signatures(sources: DataFrame) -> DataFrame:
-    """``node, n_shingles, packed`` of the given texts, with signatures of ``LONG_HASHES``."""
+    """``node, n_shingles, packed, bands`` of the given texts: signatures of ``LONG_HASHES`` and shortened band keys."""
 
     def compute(sets: list[np.ndarray]) -> list[pa.Array]:
         sizes = np.array([len(s) for s in sets], np.int64)
-        packed = _pack(_minima(sets, LONG_HASHES)) if sets else np.empty((0, LONG_HASHES // 32), np.int64)
-        return [pa.array(sizes), _rows(packed, sizes > 0)]
+        minima = _minima(sets, LONG_HASHES) if sets else np.empty((LONG_HASHES, 0), np.uint32)
+        return [pa.array(sizes), _rows(_pack(minima), sizes > 0), _rows(_band_keys(minima).astype(np.int32), sizes > 0)]
 
     # Long signatures outgrow short texts, so these go in smaller pieces.
-    schema = "n_shingles bigint, packed array<bigint>"
-    return _add_from_sets(sources.select("node", "text"), schema, compute, _PIECE_BYTES // 8).drop("text").checkpoint()
+    schema = "n_shingles bigint, packed array<bigint>, bands array<int>"
+    return _add_from_sets(sources.select("node", "text"), schema, compute, _PIECE_BYTES // 8).drop("text")
 
 
 def _least_matches(percent: int, hashes: int = HASHES) -> int:
@@ -169,21 +174,6 @@ def _least_matches(percent: int, hashes: int = HASHES) -> int:
     return int(hashes * expected - STANDARD_ERRORS * (hashes * expected * (1 - expected)) ** 0.5)
 
 
-def _matches(a: Column, b: Column) -> Column:
-    """Number of equal low-bit fields in two packed signatures."""
-
-    def equal(x: Column, y: Column) -> Column:
-        differs = x.bitwiseXOR(y)
-        either = differs.bitwiseOR(F.shiftrightunsigned(differs, 1)).bitwiseAND(F.lit(_EVEN_BITS))
-        return F.lit(32) - F.bit_count(either)
-
-    return F.aggregate(F.zip_with(a, b, equal), F.lit(0), lambda total, n: total + n)
-
-
-def _similar_sizes(a: Column, b: Column, percent: int) -> Column:
-    return F.least(a, b) * 100 >= F.greatest(a, b) * percent
-
-
 def confirm_links(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """The pairs ``a, b`` whose full shingle sets are similar enough.
 
@@ -217,44 +207,42 @@ def confirm_links(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame
     return ordered.mapInArrow(run, "a bigint, b bigint")
 
 
-def _pairs_between_components(members: DataFrame, percent: int, neighbours: int | None = None) -> DataFrame:
-    """Pairs within buckets that lie in different components and pass the estimate.
+def _numbers(batch: pa.Table, column: str) -> np.ndarray:
+    """A column of lists of equal length as one row each."""
+    return batch.column(column).combine_chunks().flatten().to_numpy().reshape(batch.num_rows, -1)
 
-    ``members`` has ``key, node, root, n_shingles, packed, rows``.  A bucket
-    of more than ``BLOCK_ROWS`` rows is cut into blocks, and every two blocks
-    meet once, so no task holds more than two.  With ``neighbours``, each set
-    meets only that many others of its bucket, next to it in a random order.
-    """
-    blocks = F.ceil(F.col("rows") / BLOCK_ROWS).cast("int")
-    own = F.pmod(F.hash("node"), blocks)
-    others = F.sequence(F.lit(0), blocks - 1) if neighbours is None else F.array("own")
-    dealt = members.withColumn("own", own).withColumn("other", F.explode(others))
-    dealt = dealt.select(
-        "key", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"),
-        "own", "node", "root", "n_shingles", "packed",
-    )
-    ordered = dealt.repartition("key", "i", "j").sortWithinPartitions("key", "i", "j", F.xxhash64("node", F.lit(neighbours or 0)))
 
-    def compare(batch: pa.Table) -> pa.RecordBatch:
-        key, i, j, own, node, root, size = (
-            batch.column(c).to_numpy() for c in ("key", "i", "j", "own", "node", "root", "n_shingles")
+def _close_pairs(group: np.ndarray, batch: pa.Table, percent: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Rows of one group, but different components, that pass the estimate: two places and the equal low-bit fields."""
+    root, size = (batch.column(c).to_numpy() for c in ("root", "n_shingles"))
+    packed = _numbers(batch, "packed").view(np.uint64)
+    hashes = packed.shape[1] * 32
+    for step in range(1, len(group)):
+        together = group[step:] == group[:-step]
+        if not together.any():
+            return
+        left = np.flatnonzero(
+            together & (root[step:] != root[:-step])
+            & (100 * np.minimum(size[step:], size[:-step]) >= percent * np.maximum(size[step:], size[:-step]))
         )
-        packed = batch.column("packed").combine_chunks().flatten().to_numpy().view(np.uint64).reshape(len(key), -1)
-        found = [np.empty((0, 2), np.int64)]
-        for step in range(1, min(len(key), (neighbours or len(key)) + 1)):
-            together = (key[step:] == key[:-step]) & (i[step:] == i[:-step]) & (j[step:] == j[:-step])
-            if not together.any():
-                break
-            left = np.flatnonzero(
-                together & (root[step:] != root[:-step]) & ((i == j)[step:] | (own[step:] != own[:-step]))
-                & (100 * np.minimum(size[step:], size[:-step]) >= percent * np.maximum(size[step:], size[:-step]))
-            )
-            differs = packed[left] ^ packed[left + step]
-            hashes = packed.shape[1] * 32
-            equal = hashes - np.bitwise_count((differs | differs >> np.uint64(1)) & np.uint64(_EVEN_BITS)).sum(axis=1, dtype=np.int64)
-            left = left[equal >= _least_matches(percent, hashes)]
-            found.append(np.column_stack([node[left], node[left + step]]))
-        pairs = np.unique(np.sort(np.concatenate(found), axis=1), axis=0)
+        differs = packed[left] ^ packed[left + step]
+        unequal = np.bitwise_count((differs | differs >> np.uint64(1)) & np.uint64(_EVEN_BITS)).sum(axis=1, dtype=np.int64)
+        near = hashes - unequal >= _least_matches(percent, hashes)
+        yield left[near], left[near] + step, hashes - unequal[near]
+
+
+def _by_group(
+    rows: DataFrame, columns: list[str], compare: Callable[[np.ndarray, pa.Table], np.ndarray]
+) -> DataFrame:
+    """Pairs ``a, b`` that ``compare`` finds in the rows of each group, given whole groups and their numbers."""
+    ordered = rows.repartition(*columns).sortWithinPartitions(*columns, "node")
+
+    def starts(table: pa.Table) -> np.ndarray:
+        keys = np.column_stack([table.column(c).to_numpy() for c in columns])
+        return np.concatenate([[True], (keys[1:] != keys[:-1]).any(axis=1)])
+
+    def found(table: pa.Table, new: np.ndarray) -> pa.RecordBatch:
+        pairs = compare(np.cumsum(new), table)
         return pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -262,16 +250,69 @@ def _pairs_between_components(members: DataFrame, percent: int, neighbours: int
         for batch in batches:
             table = pa.Table.from_batches([batch])
             held = table if held is None else pa.concat_tables([held, table])
-            group = np.column_stack([held.column(c).to_numpy() for c in ("key", "i", "j")])
+            if not held.num_rows:
+                continue
             # The last group may go on in the next batch.
-            open_from = len(group) - int(np.argmin((group == group[-1]).all(axis=1)[::-1])) if (group != group[-1]).any() else 0
-            if open_from:
-                yield compare(held.slice(0, open_from))
-                held = held.slice(open_from)
+            new = starts(held)
+            last = int(np.flatnonzero(new)[-1])
+            if last:
+                yield found(held.slice(0, last), new[:last])
+                held = held.slice(last)
         if held is not None and held.num_rows:
-            yield compare(held)
+            yield found(held, starts(held))
+
+    return ordered.mapInArrow(run, "a bigint, b bigint")
+
 
-    return ordered.mapInArrow(run, "a bigint, b bigint").distinct()
+def _one_partner_each(members: DataFrame, bits: DataFrame, percent: int, seed: int) -> DataFrame:
+    """For each set at most one that looks similar, from another component and one bucket that both are in.
+
+    The bucket is the most crowded one, or with a ``seed`` other than 0 any
+    that similar sets are likely to choose as well.  Of several partners that
+    look similar enough the smallest is taken, so that groups become stars.
+    """
+    choice = F.struct(F.col("rows") if seed == 0 else F.lit(0), F.xxhash64("key", F.lit(seed)))
+    chosen = members.groupBy("node", "root").agg(F.max_by(F.struct("key", "rows"), choice).alias("bucket"))
+    block = F.pmod(F.xxhash64("node", F.lit(seed)), F.ceil(F.col("bucket.rows") / CROWD_ROWS))
+    rows = chosen.select("node", "root", "bucket.key", block.alias("block")).join(bits, "node")
+
+    def compare(group: np.ndarray, batch: pa.Table) -> np.ndarray:
+        node = batch.column("node").to_numpy()
+        partner, best = np.full(len(node), -1), np.zeros(len(node), np.int64)
+        # Equal fields that a pair of just the similarity asked for has on average.
+        enough = HASHES * (1 + 3 * percent / 100) / 4
+        for left, right, equal in _close_pairs(group, batch, percent):
+            # Rows are in the order of nodes, and of partners that look similar enough later steps bring smaller ones.
+            better = np.minimum(equal, enough) >= best[right]
+            partner[right[better]], best[right[better]] = left[better], np.minimum(equal, enough)[better]
+        some = np.flatnonzero(partner >= 0)
+        return np.column_stack([node[partner[some]], node[some]])
+
+    return _by_group(rows, ["key", "block"], compare)
+
+
+def _pairs_between_components(members: DataFrame, bits: DataFrame, percent: int) -> DataFrame:
+    """All pairs within buckets that lie in different components and pass the estimate, once each.
+
+    ``members`` has ``key, node, root, rows``.  A bucket of more than
+    ``BLOCK_ROWS`` rows is cut into blocks, and every two blocks meet once,
+    so no task holds more than two.
+    """
+    blocks = F.ceil(F.col("rows") / BLOCK_ROWS).cast("int")
+    dealt = members.withColumn("own", F.pmod(F.hash("node"), blocks)).withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    rows = dealt.select("key", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "own", "node", "root")
+
+    def compare(group: np.ndarray, batch: pa.Table) -> np.ndarray:
+        key, i, j, own, node = (batch.column(c).to_numpy() for c in ("key", "i", "j", "own", "node"))
+        bands, found = _numbers(batch, "bands"), [np.empty((0, 2), np.int64)]
+        for left, right, _ in _close_pairs(group, batch, percent):
+            # The first bucket that two sets share speaks for the pair.
+            first = (bands[left] == bands[right]).argmax(axis=1)
+            here = (bands[left, first] == key[left].astype(np.int32)) & ((i == j)[left] | (own[left] != own[right]))
+            found.append(np.column_stack([node[left[here]], node[right[here]]]))
+        return np.concatenate(found)
+
+    return _by_group(rows.join(bits, "node"), ["key", "i", "j"], compare)
 
 
 def able_to_link(sources: DataFrame, percent: int) -> DataFrame:
@@ -292,9 +333,8 @@ def able_to_link(sources: DataFrame, percent: int) -> DataFrame:
                 columns = [*ids, np.repeat(sizes, sizes), np.concatenate(sets).view(np.int64)]
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["node", "root", "size", "shingle"])
 
-    path = fresh_dir(sources.sparkSession, "shingles")
-    sources.select("node", "root", "text").mapInArrow(run, "node bigint, root bigint, size bigint, shingle bigint").write.parquet(path)
-    rows = sources.sparkSession.read.parquet(path)
+    listed = sources.select("node", "root", "text").mapInArrow(run, "node bigint, root bigint, size bigint, shingle bigint")
+    rows = stored(listed, "shingles")
     spread = rows.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low != high")
     found = rows.join(spread.select("shingle"), "shingle").groupBy("node", "size").agg(F.count(F.lit(1)).alias("n"))
     return found.filter(F.col("n") * 100 >= F.col("size") * percent).select("node")
@@ -302,44 +342,30 @@ def able_to_link(sources: DataFrame, percent: int) -> DataFrame:
 
 def link_near_duplicates(signed: DataFrame, texts: DataFrame, percent: int) -> DataFrame | None:
     """Components of similar sets as a forest ``node, root`` (see ``components``)."""
-    sets = signed.filter("node IS NOT NULL").select("node", "n_shingles", "packed", "bands").dropDuplicates(["node"])
+    sets = signed.filter("node IS NOT NULL").select("node", "bands").dropDuplicates(["node"])
     buckets = sets.select("node", F.explode("bands").alias("key"))
-    shared = buckets.groupBy("key").agg(F.min("node").alias("leader"), F.count(F.lit(1)).alias("rows"))
+    shared = buckets.groupBy("key").agg(F.count(F.lit(1)).alias("rows")).filter("rows > 1")
     # Written tables are shuffled anew for each join, so Spark can split the rows of a hot key.
-    members = buckets.join(shared.filter("rows > 1").checkpoint(), "key").checkpoint()
-    candidates = members.select("node").distinct()
-    bits = signed.select("node", "n_shingles", "packed").join(candidates, "node", "left_semi").dropDuplicates(["node"]).checkpoint()
-    sources = texts.join(candidates, "node", "left_semi").dropDuplicates(["node"]).checkpoint()
-
-    # A set meets a few leaders only; links that these miss are found between components below.
-    leaders = members.filter("node != leader").groupBy("node").agg(F.collect_set("leader").alias("leaders"))
-    few = F.slice(F.sort_array("leaders"), 1, LEADERS)
-    to_leader = leaders.select(F.explode(few).alias("a"), F.col("node").alias("b"))
-    a, b = (bits.select(*[F.col(c).alias(f"{c}_{side}") for c in bits.columns]) for side in "ab")
-    close = (
-        to_leader.join(b, F.col("b") == F.col("node_b"))
-        .join(a, F.col("a") == F.col("node_a"))
-        .filter(_similar_sizes(F.col("n_shingles_a"), F.col("n_shingles_b"), percent))
-        .filter(_matches(F.col("packed_a"), F.col("packed_b")) >= _least_matches(percent))
+    members = stored(buckets.join(stored(shared, "buckets"), "key"), "members")
+    candidates = stored(members.select("node").distinct(), "candidates")
+    bits = stored(
+        signed.select("node", "n_shingles", "packed").join(candidates, "node", "left_semi").dropDuplicates(["node"]), "bits"
     )
-    nearest = close.groupBy("b").agg(F.min("a").alias("a"))
-    forest = add_links(None, confirm_links(nearest, sources, percent))
+    sources = stored(texts.join(candidates, "node", "left_semi").dropDuplicates(["node"]), "texts")
 
-    able = None
-    for neighbours in (*FEW_NEIGHBOURS, None):
-        rooted = relabel(members.select("key", "node", F.col("node").alias("root"), "rows"), forest, "root")
+    forest, left = None, members.withColumn("root", F.col("node"))
+    for seed in range(ROUNDS):
+        pairs = stored(_one_partner_each(left, bits, percent, seed), "pairs")
+        forest = add_links(forest, confirm_links(pairs, sources, percent))
+        rooted = relabel(members.withColumn("root", F.col("node")), forest, "root")
         mixed = rooted.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low != high")
-        open_members = rooted.join(mixed.select("key").checkpoint(), "key").checkpoint()
-        if able is None:
-            roots = open_members.select("node", "root").distinct()
-            able = able_to_link(sources.join(roots, "node"), percent).checkpoint()
-        if neighbours is None:
-            left = open_members.select("node").distinct().join(able, "node")
-            bits = add_long_signatures(sources.join(left, "node"))
-        with_bits = open_members.join(bits.join(able, "node", "left_semi"), "node")
-        between = _pairs_between_components(with_bits, percent, neighbours)
-        forest = add_links(forest, confirm_links(between, sources, percent))
-    return forest
+        left = stored(rooted.join(mixed.select("key"), "key", "left_semi"), "left")
+
+    roots = left.select("node", "root").distinct()
+    able = stored(able_to_link(sources.join(roots, "node"), percent), "able")
+    long_bits = stored(add_long_signatures(sources.join(able, "node")), "long-bits")
+    pairs = stored(_pairs_between_components(left, long_bits, percent), "pairs")
+    return add_links(forest, confirm_links(pairs, sources, percent))
 
 
 def group_near_duplicates(docs: DataFrame, percent: int = MIN_PERCENT) -> DataFrame:
@@ -354,16 +380,15 @@ def group_near_duplicates(docs: DataFrame, percent: int = MIN_PERCENT) -> DataFr
     without a ``doc_id``, are linked with nothing and kept.  Repeated rows
     share their component.  An empty table gives an empty result.
     """
-    checkpoint_root(docs.sparkSession)
     texts = docs.select("doc_id", "text")
-    signed = add_signatures(texts).drop("text").checkpoint()
+    signed = stored(add_signatures(texts).drop("text"), "signatures")
     with_text = add_nodes(texts).select("node", "text").filter("node IS NOT NULL")
     forest = link_near_duplicates(signed, with_text, percent)
     rows = signed.select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.col("node")).alias("root"))
-    rooted = relabel(rows, forest, "root").checkpoint()
+    rooted = stored(relabel(rows, forest, "root"), "rooted")
     groups = rooted.filter("root IS NOT NULL").groupBy("root").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("n"))
     return (
-        rooted.join(groups.filter("n > 1").select("root", "first").checkpoint(), "root", "left")
+        rooted.join(groups.filter("n > 1").select("root", "first"), "root", "left")
         .withColumn("component_id", F.coalesce("first", "doc_id"))
         .select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
     )
