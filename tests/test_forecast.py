@@ -65,6 +65,22 @@ def test_fit_is_the_maximum(spark, tmp_path):
     assert load_timing(spark, str(tmp_path / "timing")) == model
 
 
+def test_fit_where_all_stop_with_one_chance(spark):
+    """The likelihood then grows without end as the spread of chances shrinks, here towards a chance of 0.2."""
+    shared = TimingModel(1.2, 40, 2e11, 8e11)
+    rows = simulated(1500, *astuple(shared), seed=0)
+    model = fit_timing(spark.createDataFrame(rows, TIMING).repartition(5))
+    chance = model.a / (model.a + model.b)
+    assert model.a > 1e8 and chance == pytest.approx(0.2, abs=0.02)
+    for wider in (1e2, 1e3, 1e4):
+        assert log_likelihood((model.r, model.s, chance * wider, (1 - chance) * wider), rows) < log_likelihood(
+            (model.r, model.s, chance * 1e6, (1 - chance) * 1e6), rows
+        )
+    x, t, until = np.array([3, 0]), np.array([50, 0]), np.array([120, 90])
+    mean = (1 - (1 + chance * 180 / (model.s + until)) ** -(model.r + x)) / chance
+    assert model.expected(x, t, until, 180) == pytest.approx(mean * model.active(x, t, until), rel=1e-6)
+
+
 def test_timing_counts_days(spark):
     days = ["2024-12-01 09:00", "2024-12-01 17:30", "2024-12-04 08:00", "2024-12-14 23:59"]
     rows = [(1, dt.datetime.fromisoformat(d), Decimal(1)) for d in days] + [(2, dt.datetime(2024, 12, 30, 5), None)]

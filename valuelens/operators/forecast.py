@@ -29,6 +29,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _STEP = 1e-4
 _NODES = 64
+# Above the first value both parameters of a distribution leave no spread that data could show;
+# at the second one they stand for a single rate or chance shared by all customers.
+_NARROW, _SHARED = np.log([1e6, 1e10])
 
 
 @dataclass(frozen=True)
@@ -42,7 +45,7 @@ class TimingModel:
 
     def active(self, x: np.ndarray, t: np.ndarray, until: np.ndarray) -> np.ndarray:
         """Chance that a customer has not stopped; without a repeat purchase nobody has."""
-        odds = self.a / np.maximum(self.b + x - 1, 1e-300) * np.exp((self.r + x) * np.log((self.s + until) / (self.s + t)))
+        odds = self.a / np.maximum(self.b + x - 1, 1e-300) * np.exp((self.r + x) * np.log1p((until - t) / (self.s + t)))
         return np.where(x > 0, 1 / (1 + odds), 1.0)
 
     def expected(self, x: np.ndarray, t: np.ndarray, until: np.ndarray, days: int) -> np.ndarray:
@@ -86,15 +89,16 @@ def _likelihood(theta: np.ndarray, x: np.ndarray, t: np.ndarray, until: np.ndarr
         return np.concatenate([[0.0], np.cumsum(terms)])[x]
 
     # Log of both ways to be silent since the last purchase: still active, or stopped after it.
-    still = -(r + x) * np.log(s + until)
+    # Large r and s nearly cancel out, so the terms are kept as differences.
+    still = -r * np.log1p(until / s) - x * np.log(s + until)
     with np.errstate(divide="ignore", invalid="ignore"):
-        gone = np.where(x > 0, np.log(a / (b + x - 1)) - (r + x) * np.log(s + t), -np.inf)
+        gone = np.where(x > 0, np.log(a / (b + x - 1)) - r * np.log1p(t / s) - x * np.log(s + t), -np.inf)
     either = np.logaddexp(still, gone)
     active, stopped = np.exp(still - either), np.exp(gone - either)
-    value = upto(np.log(r + i) + np.log(b + i) - np.log(a + b + i)) + r * np.log(s) + either
+    value = upto(np.log(r + i) + np.log(b + i) - np.log(a + b + i)) + either
     slopes = [
-        upto(1 / (r + i)) + np.log(s) - active * np.log(s + until) - stopped * np.log(s + t),
-        r / s - (r + x) * (active / (s + until) + stopped / (s + t)),
+        upto(1 / (r + i)) - active * np.log1p(until / s) - stopped * np.log1p(t / s),
+        active * (r * until / s - x) / (s + until) + stopped * (r * t / s - x) / (s + t),
         -upto(1 / (a + b + i)) + stopped / a,
         upto(1 / (b + i) - 1 / (a + b + i)) - np.where(x > 0, stopped / np.where(x > 0, b + x - 1, 1), 0),
     ]
@@ -113,13 +117,24 @@ def purchase_timing(purchases: DataFrame, as_of: str | dt.datetime) -> DataFrame
     )
 
 
+def _drawn_together(theta: np.ndarray, slope: np.ndarray, free: np.ndarray) -> np.ndarray | None:
+    """The pair of parameters, if any, that grows without end towards one value for all customers."""
+    for pair in np.array([[1, 1, 0, 0], [0, 0, 1, 1]]):
+        if theta[pair > 0].min() > _NARROW and slope @ pair > 0 and (free @ pair).any():
+            return pair
+    return None
+
+
 def fit_timing(timing: DataFrame, max_iter: int = 200, tol: float = 1e-8) -> TimingModel:
     """The parameters of greatest likelihood over all customers.
 
     Equal customers are counted first.  Each pass over the counts sums the
     likelihood and its slopes at the present parameters and next to them, which
     gives the driver 45 numbers per task for a damped Newton step on four
-    logarithms.  Raises if there are no customers or no finite maximum.
+    logarithms.  Where the likelihood keeps growing as the rates, or the chances,
+    of all customers draw together, the best fit is one value shared by all: its
+    two parameters are then held so large that no spread is left, and only their
+    ratio is fitted.  Raises if there are no customers or no other finite maximum.
     """
     checkpoint_root(timing.sparkSession)
     counted = timing.groupBy("x", "t", "until").agg(F.count(F.lit(1)).alias("n")).checkpoint()
@@ -137,20 +152,26 @@ def fit_timing(timing: DataFrame, max_iter: int = 200, tol: float = 1e-8) -> Tim
     if counted.isEmpty():
         raise ValueError("no purchases to learn their timing from")
     theta, damping, best = np.log([1.0, 60.0, 1.0, 3.0]), 1e-3, None
-    trial = theta
+    trial, free = theta, np.eye(4)
     for _ in range(max_iter):
         found = sums([trial, *(trial + side * _STEP * axis for axis in np.eye(4) for side in (1, -1))])
         if best is None or found[0, 0] >= best - 1e-12 * abs(best):
             theta, best, slope = trial, found[0, 0], found[0, 1:]
             bend = -(found[1::2, 1:] - found[2::2, 1:]) / (2 * _STEP)
             bend, damping = (bend + bend.T) / 2, damping / 10
+            pair = _drawn_together(theta, slope, free)
+            if pair is not None:
+                trial, best, damping = theta + pair * (_SHARED - theta[pair > 0].max()), None, 1e-3
+                free = np.array([way for way in free if not way @ pair] + [pair * [1, -1, 1, -1] / np.sqrt(2)])
+                continue
+            bend, slope = free @ bend @ free.T, free @ slope
         else:
             damping *= 10
         # Damping keeps the step uphill where the surface is not yet a hilltop.
         least = np.linalg.eigvalsh(bend)[0]
         scale = np.abs(np.diag(bend)).max()
         lift = max(0.0, -1.5 * least) + (damping * scale if damping > 1e-9 or least <= 0 else 0.0)
-        step = np.linalg.solve(bend + lift * np.eye(4), slope)
+        step = np.linalg.solve(bend + lift * np.eye(len(free)), slope) @ free
         step *= min(1.0, 2.0 / np.abs(step).max())
         if np.abs(step).max() < tol and lift <= 1e-6 * scale:
             return TimingModel(*np.exp(theta).tolist())
