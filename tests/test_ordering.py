@@ -5,10 +5,12 @@ from __future__ import annotations
 import random
 
 import pandas as pd
+import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from valuelens.functions.numeric import rank_bucket
-from valuelens.operators.ordering import ranked
+from valuelens.operators.ordering import bucket_from, bucket_starts, ranked
 
 
 def python_bucket(r: int, n: int, q: int) -> int:
@@ -93,3 +95,17 @@ def test_hot_date_spreads_over_partitions_whatever_the_clock(spark):
 
 def test_empty_input(spark):
     assert ranked(spark.createDataFrame([], "k int"), ["k"], count_col="n").collect() == []
+
+
+@pytest.mark.parametrize("rows", [1, 2, 4, 7, 30_000])
+def test_bucket_starts_agree_with_ranks(spark, rows):
+    """Made-up values with many ties, in a group of ``rows`` rows beside a group of three."""
+    made = spark.range(rows).select(F.lit("a").alias("g"), (F.col("id") * 7919 % 30011).alias("k"), (F.col("id") * 31 % 13).alias("v"))
+    made = made.union(spark.createDataFrame([("b", 5, 1), ("b", 4, 1), ("b", 9, 0)], made.schema))
+    made = made.withColumn("w", (F.col("k") * 37 % 5003 / 100 - 20).cast("decimal(18,2)")).checkpoint()
+    starts = bucket_starts(made, ["v", "w"], "k", 5, group_by=["g"])
+    got = made.join(starts, "g").select("g", "k", *[bucket_from(F.col(f"starts_{c}"), c, "k", 5).alias(c) for c in "vw"])
+    for c in "vw":
+        place = Window.partitionBy("g").orderBy(c, "k")
+        wanted = made.select("g", "k", rank_bucket(F.row_number().over(place), F.count("k").over(Window.partitionBy("g")), 5))
+        assert got.select("g", "k", c).exceptAll(wanted).isEmpty() and got.count() == rows + 3

@@ -15,12 +15,16 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from valuelens.session import checkpoint_root
 
 _PLACE, _PART = "_place", "_part"
 # monotonically_increasing_id holds the partition above this many bits of row position.
 _POSITION_BITS = 33
+# Rows near a bucket's first rank that are put in order to find it: this share of a group to each side, tried in turn.
+_MARGINS = (0.001, 0.03, 1.0)
+_SMALL_GROUP = 10_000
 
 
 def ranked(
@@ -99,3 +103,73 @@ def ordinal_rank(
 ) -> DataFrame:
     """Ascending rank 1..n by ``value``, ties broken by ascending ``key``; every rank used once."""
     return ranked(df, [value, key], group_by=group_by, rank_col=rank_col, count_col=count_col)
+
+
+def bucket_starts(
+    df: DataFrame, values: Sequence[str], key: str, buckets: int, *, group_by: Sequence[str] = ()
+) -> DataFrame:
+    """Where the rank buckets of :func:`rank_bucket` begin, without sorting all rows.
+
+    Rows are ranked within each group by a value (an integer or decimal), ties
+    by the whole number ``key``.  The result has a row per group with a column
+    ``starts_<value>`` for each of ``values``: the first ``(value, key)`` of
+    buckets 2 and up; null entries stand for buckets that a group of one row
+    lacks.  Approximate quantiles say where to look, then only the rows close by
+    are ordered, and counting those below makes the result exact.  Reads ``df``
+    several times, so it should be stored.  Eager.
+    """
+    checkpoint_root(df.sparkSession)
+    group_by = list(group_by)
+    names = [f"_g{i}" for i in range(len(group_by))]
+    rows = df.select(*[F.col(g).alias(n) for g, n in zip(group_by, names)], F.col(key).alias("_key"), *values)
+    spans = rows.groupBy(*names).agg(F.count(F.lit(1)).alias("_n"), F.min("_key").alias("_low"), F.max("_key").alias("_high")).checkpoint()
+
+    def beside(small: DataFrame, big: DataFrame) -> DataFrame:
+        same = [big[n].eqNullSafe(small[n]) for n in names]
+        joined = big.join(F.broadcast(small), reduce(Column.__and__, same)) if same else big.crossJoin(F.broadcast(small))
+        return joined.drop(*[small[n] for n in names])
+
+    # A number that grows with (value, key): whole units of the value plus the key's place between 0 and 1.
+    place = (F.col("_key").cast("double") - F.col("_low")) / (F.col("_high").cast("double") - F.col("_low") + 1)
+    scale = {v: df.schema[v].dataType.scale if isinstance(df.schema[v].dataType, T.DecimalType) else 0 for v in values}
+    placed = beside(spans, rows).withColumns({f"_at_{v}": F.rint(F.col(v).cast("double") * 10.0 ** scale[v]) + place for v in values})
+    wanted = [(v, j) for v in values for j in range(1, buckets)]
+    for margin in _MARGINS:
+        near = [min(1.0, max(0.0, j / buckets + side * margin)) for j in range(1, buckets) for side in (-1, 1)]
+        near = placed.groupBy(*names).agg(*[F.percentile_approx(f"_at_{v}", near, 10_000).alias(f"_near_{v}") for v in values])
+        close = beside(near.checkpoint(), placed)
+        whole = (F.col("_n") <= _SMALL_GROUP) | F.lit(margin >= 1)
+        at = {(v, j): (F.col(f"_at_{v}"), F.col(f"_near_{v}")[2 * j - 2], F.col(f"_near_{v}")[2 * j - 1]) for v, j in wanted}
+        below = close.groupBy(*names).agg(
+            F.map_from_arrays(
+                F.array(*[F.lit(f"{v} {j}") for v, j in wanted]),
+                F.array(*[F.count_if(~whole & (here < low)) for here, low, _ in at.values()]),
+            ).alias("_below")
+        )
+        marks = [
+            F.when(whole | here.between(low, high), F.struct(F.lit(f"{v} {j}").alias("_what"), F.lit(j).alias("_j"), F.col(v).cast("decimal(38,6)").alias("_value")))
+            for (v, j), (here, low, high) in at.items()
+        ]
+        found = close.select(*names, "_n", "_key", F.explode(F.array(*marks)).alias("_mark")).filter("_mark IS NOT NULL")
+        found = found.select(*names, "_n", "_key", "_mark.*")
+        order = Window.partitionBy(*names, "_what").orderBy("_value", "_key")
+        ranks = beside(below.checkpoint(), found.withColumn("_r", F.row_number().over(order)))
+        first = F.floor(F.col("_j") * (F.col("_n") - 1) / buckets) + 2
+        starts = ranks.filter(F.col("_r") + F.col("_below")[F.col("_what")] == first).groupBy(*names).agg(
+            F.map_from_entries(F.collect_list(F.struct("_what", F.struct("_value", "_key")))).alias("_starts")
+        ).checkpoint()
+        complete = starts.agg(F.sum(F.size("_starts"))).first()[0] or 0
+        if complete == len(wanted) * spans.filter("_n > 1").count():
+            break
+    every = spans.join(F.broadcast(starts), reduce(Column.__and__, [spans[n].eqNullSafe(starts[n]) for n in names], F.lit(True)), "left")
+    return every.select(
+        *[spans[n].alias(g) for g, n in zip(group_by, names)],
+        *[F.array(*[F.col("_starts")[f"{v} {j}"] for j in range(1, buckets)]).alias(f"starts_{v}") for v in values],
+    )
+
+
+def bucket_from(starts: Column, value: str, key: str, buckets: int) -> Column:
+    """The rank bucket of a row, given the ``starts`` of its group."""
+    here = F.struct(F.col(value).cast("decimal(38,6)").alias("_value"), F.col(key).alias("_key"))
+    passed = [F.when(here >= starts[i], 1).otherwise(0) for i in range(buckets - 1)]
+    return reduce(Column.__add__, passed, F.lit(1)).cast("int")

@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from valuelens.functions.dates import ntz_literal, to_datetime, whole_days_between, window_start
 from valuelens.functions.numeric import rank_bucket
-from valuelens.operators.ordering import ranked
+from valuelens.operators.ordering import bucket_from, bucket_starts, ranked
+from valuelens.session import fresh_dir
 
 # Lower bounds of RFM_total for each segment, best first; anything lower is "Lost".
 SEGMENT_BOUNDS = ((13, "Champions"), (10, "Loyal"), (7, "At-Risk"))
@@ -42,10 +43,14 @@ class ScoringScheme:
     buckets: int = SCORE_BUCKETS
     bounds: tuple[tuple[int, str], ...] = SEGMENT_BOUNDS
 
-    def scores(self, edges: Column | Sequence[float]) -> dict[str, Column]:
-        """The three scores, their total and the segment of rows from :func:`rank_customers`."""
+    def scores(self, edges: Column | Sequence[float], f: Column | None = None, m: Column | None = None) -> dict[str, Column]:
+        """The three scores, their total and the segment.
+
+        Without the scores ``f`` and ``m`` of frequency and spend, rows must come from :func:`rank_customers`.
+        """
         r = recency_score(edges, F.col("recency_days"), self.buckets)
-        f, m = (rank_bucket(rank, "_n", self.buckets) for rank in ("_f_rank", "_m_rank"))
+        f = rank_bucket("_f_rank", "_n", self.buckets) if f is None else f
+        m = rank_bucket("_m_rank", "_n", self.buckets) if m is None else m
         total = (r + f + m).cast("int")
         return {"R_score": r, "F_score": f, "M_score": m, "RFM_total": total, "segment": segment_of(total, self.bounds)}
 
@@ -102,27 +107,36 @@ def purchase_summary_multi(
 ) -> DataFrame:
     """:func:`purchase_summary` for several ``(as_of, window_start)`` pairs in one pass.
 
-    Each purchase is tagged with the as-of dates whose window holds it
-    (undated rows with all of them) and aggregated per ``(as_of, customer)``;
-    map-side combining keeps the shuffle at one row per pair and task.  With
-    ``recorded``, the column that says when a row reached the log, each date
-    sees only the rows recorded before it.  The ``as_of`` column is a TIMESTAMP_NTZ.
+    Each purchase is marked with the as-of dates whose window holds it
+    (undated rows with all of them).  A customer's purchases with equal marks
+    are summed before they are copied to each date, so what is shuffled does
+    not grow with the number of dates.  With ``recorded``, the column that
+    says when a row reached the log, each date sees only the rows recorded
+    before it.  The ``as_of`` column is a TIMESTAMP_NTZ.
     """
     d = F.col("txn_date")
     # One CASE per as-of date (plain expressions keep the projection in generated code).
     known = [F.lit(True) if recorded is None else F.col(recorded) < ntz_literal(a) for a, _ in windows]
-    tags = F.array(
+    marks = F.concat(
         *[
-            F.when(k & (d.isNull() | ((d >= ntz_literal(s)) & (d < ntz_literal(a)))), ntz_literal(a))
+            F.when(k & (d.isNull() | ((d >= ntz_literal(s)) & (d < ntz_literal(a)))), "1").otherwise("0")
             for (a, s), k in zip(windows, known)
         ]
     )
-    tagged = (
+    summed = (
         transactions.filter(F.col("customer_id").isNotNull())
-        .withColumn("_as_of", F.explode(tags))
-        .filter(F.col("_as_of").isNotNull())
+        .groupBy("customer_id", marks.alias("_marks"))
+        .agg(F.max("txn_date").alias("_last"), F.count("txn_date").alias("_dated"), F.sum("amount_usd").alias("_spend"))
+        .filter(F.col("_marks").contains("1"))
+        .repartition("customer_id")
+    )
+    dates = F.array(*[F.when(F.substring("_marks", i + 1, 1) == "1", ntz_literal(a)) for i, (a, _) in enumerate(windows)])
+    tagged = summed.withColumn("_as_of", F.explode(dates)).filter(F.col("_as_of").isNotNull())
+    agg = tagged.groupBy(F.col("_as_of").alias("as_of"), "customer_id").agg(
+        F.max("_last").alias("last_purchase"),
+        F.sum("_dated").alias("frequency"),
+        F.coalesce(F.sum("_spend").cast("decimal(28,2)"), F.lit(0).cast("decimal(28,2)")).alias("monetary_exact"),
     )
-    agg = tagged.groupBy(F.col("_as_of").alias("as_of"), "customer_id").agg(*_aggregates())
     return _finish(agg, F.col("as_of")).select("as_of", *FEATURE_COLUMNS, "monetary_exact")
 
 
@@ -176,24 +190,29 @@ def score_rfm(
     group_by: Sequence[str] = (),
     scheme: ScoringScheme = DEFAULT_SCHEME,
     distinct_edges: bool = False,
+    stored: bool = False,
 ) -> DataFrame:
     """Scores, total and segment for customers with at least one dated purchase.
 
     With ``group_by`` (for example an as-of column) edges, ranks and buckets
     are computed within each group.  ``distinct_edges`` fails on repeated
-    recency edges instead of leaving scores unused.  Eager: runs the edge and
-    rank jobs.
+    recency edges instead of leaving scores unused.  Eager: stores the
+    customers once below the shared folder, unless ``summary`` is ``stored``
+    already, and finds where each score begins.
     """
     group_by = list(group_by)
-    out = rank_customers(summary, group_by)
+    out = summary.filter(F.col("frequency") >= 1).select(*group_by, *FEATURE_COLUMNS, "monetary_exact")
+    if not stored:
+        path = fresh_dir(summary.sparkSession, "scored")
+        out.write.parquet(path)
+        out = summary.sparkSession.read.parquet(path)
     edges = recency_edges(out, group_by, scheme.buckets, distinct_edges)
-    if group_by:
-        out = out.join(F.broadcast(edges), on=group_by)
-        out = out.withColumns(scheme.scores(F.col("edges")))
-    else:
-        row = edges.first()
-        out = out.withColumns(scheme.scores((row and row["edges"]) or [0.0] * (scheme.buckets - 1)))
-    return out.select(*group_by, *SEGMENT_COLUMNS, "monetary_exact")
+    starts = bucket_starts(out, ["frequency", "monetary_exact"], "customer_id", scheme.buckets, group_by=group_by)
+    bounds = edges.join(starts, group_by) if group_by else edges.crossJoin(starts)
+    bounds = bounds.checkpoint()
+    out = out.join(F.broadcast(bounds), group_by) if group_by else out.crossJoin(F.broadcast(bounds))
+    f, m = (bucket_from(F.col(f"starts_{v}"), v, "customer_id", scheme.buckets) for v in ("frequency", "monetary_exact"))
+    return out.withColumns(scheme.scores(F.col("edges"), f, m)).select(*group_by, *SEGMENT_COLUMNS, "monetary_exact")
 
 
 def compare_schemes(summary: DataFrame, schemes: Sequence[ScoringScheme], distinct_edges: bool = False) -> DataFrame:
