@@ -5,8 +5,9 @@ from __future__ import annotations
 import datetime as dt
 import logging
 import uuid
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -26,6 +27,34 @@ def _writer(df: DataFrame, checkpoint: str, name: str, available_now: bool):
     return w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
 
 
+def _start_stateful(writer, spark: SparkSession) -> StreamingQuery:
+    """Start a stream whose state is spread over two partitions per core, or the session's number if that is lower.
+
+    Every state partition writes files of its own in each micro-batch, and a
+    stream keeps the number it first started with.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    usual = spark.conf.get(setting)
+    spark.conf.set(setting, str(min(int(usual), 2 * spark.sparkContext.defaultParallelism)))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(setting, usual)
+
+
+def _kept(apply: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
+    """Let ``apply`` use a micro-batch several times while its state is updated once."""
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            apply(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    return run
+
+
 def start_ingest(stream: DataFrame, table_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Append keyed purchases ``(customer_id, txn_date, amount_usd)`` to a Parquet table.
 
@@ -82,7 +111,8 @@ def start_daily_spend(stream: DataFrame, table_root: str, checkpoint: str, avail
     def upsert(batch: DataFrame, batch_id: int) -> None:
         table.merge(batch, lambda rows: rows, f"batch-{batch_id}")
 
-    return _writer(daily, checkpoint, "daily_spend", available_now).outputMode("update").foreachBatch(upsert).start()
+    writer = _writer(daily, checkpoint, "daily_spend", available_now).outputMode("update").foreachBatch(_kept(upsert))
+    return _start_stateful(writer, daily.sparkSession)
 
 
 def _feature_state(stream: DataFrame, as_of: str | dt.datetime, window_months: int) -> DataFrame:
@@ -129,7 +159,8 @@ def start_rfm_features(
         rows = _with_recency(batch, as_of).select(*FEATURE_COLUMNS, "monetary_exact")
         table.merge(rows, lambda r: r, f"batch-{batch_id}")
 
-    return _writer(state, checkpoint, "rfm_features", available_now).outputMode("update").foreachBatch(upsert).start()
+    writer = _writer(state, checkpoint, "rfm_features", available_now).outputMode("update").foreachBatch(_kept(upsert))
+    return _start_stateful(writer, state.sparkSession)
 
 
 def start_customer_value(
@@ -167,7 +198,7 @@ def start_customer_value(
         if tag in values.applied_batches():
             return
         previous = values.read()
-        scored = score_rfm(features.read())
+        scored = score_rfm(features.read(), stored=True)
         valued = lifetime_value(
             scored.select("customer_id", "monetary", "segment", "recency_days").join(usable, "customer_id", "inner")
         ).select(
@@ -195,7 +226,8 @@ def start_customer_value(
             write_alerts(spark, alerts_path, batch_id, moved)
         values.replace(current, tag)
 
-    return _writer(state, checkpoint, "customer_value", available_now).outputMode("update").foreachBatch(refresh).start()
+    writer = _writer(state, checkpoint, "customer_value", available_now).outputMode("update").foreachBatch(_kept(refresh))
+    return _start_stateful(writer, spark)
 
 
 def write_alerts(spark, alerts_path: str, batch_id: int, alerts: DataFrame) -> None:
