@@ -133,24 +133,24 @@ def bucket_starts(
     place = (F.col("_key").cast("double") - F.col("_low")) / (F.col("_high").cast("double") - F.col("_low") + 1)
     scale = {v: df.schema[v].dataType.scale if isinstance(df.schema[v].dataType, T.DecimalType) else 0 for v in values}
     placed = beside(spans, rows).withColumns({f"_at_{v}": F.rint(F.col(v).cast("double") * 10.0 ** scale[v]) + place for v in values})
+    kinds = {v: df.schema[v].dataType.simpleString() for v in values}
     wanted = [(v, j) for v in values for j in range(1, buckets)]
     for margin in _MARGINS:
         near = [min(1.0, max(0.0, j / buckets + side * margin)) for j in range(1, buckets) for side in (-1, 1)]
         near = placed.groupBy(*names).agg(*[F.percentile_approx(f"_at_{v}", near, 10_000).alias(f"_near_{v}") for v in values])
         close = beside(near.checkpoint(), placed)
         whole = (F.col("_n") <= _SMALL_GROUP) | F.lit(margin >= 1)
-        at = {(v, j): (F.col(f"_at_{v}"), F.col(f"_near_{v}")[2 * j - 2], F.col(f"_near_{v}")[2 * j - 1]) for v, j in wanted}
-        below = close.groupBy(*names).agg(
-            F.map_from_arrays(
-                F.array(*[F.lit(f"{v} {j}") for v, j in wanted]),
-                F.array(*[F.count_if(~whole & (here < low)) for here, low, _ in at.values()]),
-            ).alias("_below")
-        )
-        marks = [
-            F.when(whole | here.between(low, high), F.struct(F.lit(f"{v} {j}").alias("_what"), F.lit(j).alias("_j"), F.col(v).cast("decimal(38,6)").alias("_value")))
+        at = {(v, j): (f"`_at_{v}`", f"`_near_{v}`[{2 * j - 2}]", f"`_near_{v}`[{2 * j - 1}]") for v, j in wanted}
+        close = close.withColumn("_whole", whole)
+        counts = ", ".join(f"count_if(NOT _whole AND {here} < {low})" for here, low, _ in at.values())
+        labels = ", ".join(f"'{v} {j}'" for v, j in wanted)
+        below = close.groupBy(*names).agg(F.expr(f"map_from_arrays(array({labels}), array({counts}))").alias("_below"))
+        marks = ", ".join(
+            f"CASE WHEN _whole OR {here} BETWEEN {low} AND {high} "
+            f"THEN struct('{v} {j}' AS _what, {j} AS _j, CAST(`{v}` AS DECIMAL(38, 6)) AS _value) END"
             for (v, j), (here, low, high) in at.items()
-        ]
-        found = close.select(*names, "_n", "_key", F.explode(F.array(*marks)).alias("_mark")).filter("_mark IS NOT NULL")
+        )
+        found = close.select(*names, "_n", "_key", F.expr(f"explode(array({marks}))").alias("_mark")).filter("_mark IS NOT NULL")
         found = found.select(*names, "_n", "_key", "_mark.*")
         order = Window.partitionBy(*names, "_what").orderBy("_value", "_key")
         ranks = beside(below.checkpoint(), found.withColumn("_r", F.row_number().over(order)))
@@ -164,12 +164,18 @@ def bucket_starts(
     every = spans.join(F.broadcast(starts), reduce(Column.__and__, [spans[n].eqNullSafe(starts[n]) for n in names], F.lit(True)), "left")
     return every.select(
         *[spans[n].alias(g) for g, n in zip(group_by, names)],
-        *[F.array(*[F.col("_starts")[f"{v} {j}"] for j in range(1, buckets)]).alias(f"starts_{v}") for v in values],
+        # In the columns' own types, so that comparing a row with them converts nothing.
+        *[F.expr(f"array({', '.join(_first_row(v, j, kinds[v]) for j in range(1, buckets))})").alias(f"starts_{v}") for v in values],
     )
 
 
+def _first_row(value: str, bucket: int, kind: str) -> str:
+    found = f"_starts['{value} {bucket}']"
+    return f"CASE WHEN {found} IS NOT NULL THEN struct(CAST({found}._value AS {kind}) AS _value, {found}._key AS _key) END"
+
+
 def bucket_from(starts: Column, value: str, key: str, buckets: int) -> Column:
     """The rank bucket of a row, given the ``starts`` of its group."""
-    here = F.struct(F.col(value).cast("decimal(38,6)").alias("_value"), F.col(key).alias("_key"))
-    passed = [F.when(here >= starts[i], 1).otherwise(0) for i in range(buckets - 1)]
-    return reduce(Column.__add__, passed, F.lit(1)).cast("int")
+    here = F.struct(F.col(value).alias("_value"), F.col(key).alias("_key"))
+    # A short expression over the array, since HotSpot never compiles the long methods that one comparison per bucket gives.
+    return (F.size(F.filter(F.slice(starts, 1, buckets - 1), lambda first: first <= here)) + 1).cast("int")

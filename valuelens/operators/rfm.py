@@ -43,14 +43,10 @@ class ScoringScheme:
     buckets: int = SCORE_BUCKETS
     bounds: tuple[tuple[int, str], ...] = SEGMENT_BOUNDS
 
-    def scores(self, edges: Column | Sequence[float], f: Column | None = None, m: Column | None = None) -> dict[str, Column]:
-        """The three scores, their total and the segment.
-
-        Without the scores ``f`` and ``m`` of frequency and spend, rows must come from :func:`rank_customers`.
-        """
+    def scores(self, edges: Column | Sequence[float]) -> dict[str, Column]:
+        """The three scores, their total and the segment of rows from :func:`rank_customers`."""
         r = recency_score(edges, F.col("recency_days"), self.buckets)
-        f = rank_bucket("_f_rank", "_n", self.buckets) if f is None else f
-        m = rank_bucket("_m_rank", "_n", self.buckets) if m is None else m
+        f, m = (rank_bucket(rank, "_n", self.buckets) for rank in ("_f_rank", "_m_rank"))
         total = (r + f + m).cast("int")
         return {"R_score": r, "F_score": f, "M_score": m, "RFM_total": total, "segment": segment_of(total, self.bounds)}
 
@@ -212,7 +208,11 @@ def score_rfm(
     bounds = bounds.checkpoint()
     out = out.join(F.broadcast(bounds), group_by) if group_by else out.crossJoin(F.broadcast(bounds))
     f, m = (bucket_from(F.col(f"starts_{v}"), v, "customer_id", scheme.buckets) for v in ("frequency", "monetary_exact"))
-    return out.withColumns(scheme.scores(F.col("edges"), f, m)).select(*group_by, *SEGMENT_COLUMNS, "monetary_exact")
+    r = recency_score(F.col("edges"), F.col("recency_days"), scheme.buckets)
+    # Step by step, so that each score is worked out once per row and not again for every bound of the total.
+    out = out.withColumns({"R_score": r, "F_score": f, "M_score": m})
+    out = out.withColumn("RFM_total", (F.col("R_score") + F.col("F_score") + F.col("M_score")).cast("int"))
+    return out.withColumn("segment", segment_of(F.col("RFM_total"), scheme.bounds)).select(*group_by, *SEGMENT_COLUMNS, "monetary_exact")
 
 
 def compare_schemes(summary: DataFrame, schemes: Sequence[ScoringScheme], distinct_edges: bool = False) -> DataFrame:
