@@ -49,6 +49,29 @@ def test_keyed_merge_is_idempotent(spark):
     assert sorted(tuple(r) for r in table.read().collect()) == [(1, 1), (2, 6), (3, 7)]
 
 
+def test_updates_replace_rows_and_show_once_published(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path / "t"))
+    schema = "customer_id bigint, v bigint"
+    assert table.merge(spark.createDataFrame([(1, 1), (2, 5)], schema), batch_id="b1")
+    assert table.merge(spark.createDataFrame([(2, 7), (3, None)], schema), batch_id="b2")
+    assert not table.merge(spark.createDataFrame([(2, 9)], schema), batch_id="b2")
+    assert {tuple(r) for r in table.read().collect()} == {(1, 1), (2, 7), (3, None)}
+    version = table.write(spark.createDataFrame([(4, 4)], schema))
+    assert table.read().count() == 3 and table.read(version).count() == 1
+    table.publish(version, "b3")
+    assert [tuple(r) for r in table.read().collect()] == [(4, 4)] and table.applied_batches() == {"b1", "b2", "b3"}
+
+
+def test_carried_rows_stay_spread_over_files(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path / "t"))
+    many = spark.range(200_000).selectExpr("id AS customer_id", "hash(id) AS v")
+    table.merge(many.coalesce(1), batch_id="b1")
+    table.merge(many.limit(1), batch_id="b2")
+    sizes = [r["count"] for r in table.read().groupBy(F.input_file_name()).count().collect()]
+    assert sum(sizes) == 200_000 and max(sizes) < 150_000
+
+
+
 def test_churn_scores_upsert_twice_changes_nothing(spark, sf0001):
     root = fresh("scores")
     once = sorted(tuple(r) for r in value.churn_scores_upsert(spark, sf0001, table_root=root).collect())

@@ -109,7 +109,7 @@ def start_daily_spend(stream: DataFrame, table_root: str, checkpoint: str, avail
     table = KeyedTable(daily.sparkSession, table_root, key=["purchase_day"])
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        table.merge(batch, lambda rows: rows, f"batch-{batch_id}")
+        table.merge(batch, batch_id=f"batch-{batch_id}")
 
     writer = _writer(daily, checkpoint, "daily_spend", available_now).outputMode("update").foreachBatch(_kept(upsert))
     return _start_stateful(writer, daily.sparkSession)
@@ -157,7 +157,7 @@ def start_rfm_features(
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         rows = _with_recency(batch, as_of).select(*FEATURE_COLUMNS, "monetary_exact")
-        table.merge(rows, lambda r: r, f"batch-{batch_id}")
+        table.merge(rows, batch_id=f"batch-{batch_id}")
 
     writer = _writer(state, checkpoint, "rfm_features", available_now).outputMode("update").foreachBatch(_kept(upsert))
     return _start_stateful(writer, state.sparkSession)
@@ -194,24 +194,27 @@ def start_customer_value(
     def refresh(batch: DataFrame, batch_id: int) -> None:
         tag = f"batch-{batch_id}"
         rows = _with_recency(batch, as_of).select(*FEATURE_COLUMNS, "monetary_exact")
-        features.merge(rows, lambda r: r, tag)
+        features.merge(rows, batch_id=tag)
         if tag in values.applied_batches():
             return
+        scored = score_rfm(features.read(), stored=True).select("customer_id", "segment", "recency_days", "monetary")
+        # Kept while customers are valued, which reads them several times.
+        known = scored.join(usable, "customer_id", "left").persist()
+        try:
+            valued = lifetime_value(known.filter("churn_probability IS NOT NULL")).select(
+                "customer_id", "segment", "recency_days", "monetary", "churn_probability", "clv_usd",
+                "churn_predicted", "clv_decile",
+            )
+            others = known.filter("churn_probability IS NULL").select("customer_id", "segment")
+            version = values.write(valued.unionByName(others, allowMissingColumns=True))
+        finally:
+            known.unpersist()
         previous = values.read()
-        scored = score_rfm(features.read(), stored=True)
-        valued = lifetime_value(
-            scored.select("customer_id", "monetary", "segment", "recency_days").join(usable, "customer_id", "inner")
-        ).select(
-            "customer_id", "segment", "recency_days", "monetary", "churn_probability", "clv_usd",
-            "churn_predicted", "clv_decile",
-        )
-        current = scored.select("customer_id", "segment").join(
-            valued.drop("segment"), "customer_id", "left"
-        )
         if previous is not None:
             before = previous.select("customer_id", F.col("segment").alias("segment_before"))
             moved = (
-                current.join(before, "customer_id", "inner")
+                values.read(version)
+                .join(before, "customer_id", "inner")
                 .join(registered, "customer_id", "left_semi")
                 .filter(
                     (F.col("clv_decile") >= alert_deciles)
@@ -224,7 +227,7 @@ def start_customer_value(
                 )
             )
             write_alerts(spark, alerts_path, batch_id, moved)
-        values.replace(current, tag)
+        values.publish(version, tag)
 
     writer = _writer(state, checkpoint, "customer_value", available_now).outputMode("update").foreachBatch(_kept(refresh))
     return _start_stateful(writer, spark)
