@@ -6,6 +6,7 @@ import datetime as dt
 
 import pytest
 
+from valuelens.operators import periods
 from valuelens.operators.periods import SegmentHistory, segment_periods
 from valuelens.plans import published, segments
 from valuelens.sources.monthly import DatedTable
@@ -38,6 +39,18 @@ def test_periods(spark):
         assert got == plain_periods(MONTHS[:n])
 
 
+def test_periods_of_many_dates_without_sorting_customers(spark, monkeypatch):
+    monkeypatch.setattr(periods, "_WORD_BITS", 3)
+    dates = [dt.date(2024, 1, 1) + dt.timedelta(weeks=i) for i in range(8)]
+    held = {"A": [0, 1, 3, 4, 7], "B": [2, 5, 6]}
+    rows = [(1, dates[i], s) for s, places in held.items() for i in places]
+    got = segment_periods(spark.createDataFrame(rows, "customer_id int, as_of date, segment string"), dates)
+    want = {("A", 0, 2), ("A", 3, 5), ("A", 7, None), ("B", 2, 3), ("B", 5, 7)}
+    assert {tuple(r)[1:] for r in got.collect()} == {(s, dates[a], None if b is None else dates[b]) for s, a, b in want}
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "Window" not in plan and "Sort" not in plan
+
+
 def test_history_grows_without_changing_ended_periods(spark, tmp_path):
     history = SegmentHistory(DatedTable(spark, str(tmp_path / "history")))
     history.start(seen_rows(spark, MONTHS[:2]), MONTHS[:2])

@@ -5,12 +5,14 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from valuelens.sources.monthly import DatedTable
 
 PERIOD_COLUMNS = ["customer_id", "segment", "valid_from", "valid_to"]
+# Dates whose marks share one number.
+_WORD_BITS = 62
 
 
 def segment_periods(segments: DataFrame, dates: Sequence[dt.date]) -> DataFrame:
@@ -18,15 +20,27 @@ def segment_periods(segments: DataFrame, dates: Sequence[dt.date]) -> DataFrame:
 
     ``segments`` has a row ``customer_id, as_of, segment`` for each date at
     which a customer is scored.  ``valid_to`` is the first date after the run,
-    null if the run includes the last date.  A customer has at most one row
-    per date, so no window grows with the data.
+    null if the run includes the last date.  A customer's dates with the same
+    segment are gathered as bits before they are shuffled, and runs are read
+    off the bits, so nothing is sorted.
     """
-    days = F.array(*[F.lit(d) for d in dates])
-    placed = segments.withColumn("_i", F.array_position(days, F.col("as_of")))
-    same = Window.partitionBy("customer_id", "segment").orderBy("_i")
-    runs = placed.withColumn("_run", F.col("_i") - F.row_number().over(same))
-    ends = runs.groupBy("customer_id", "segment", "_run").agg(F.min("as_of").alias("valid_from"), F.max("_i").alias("_last"))
-    return ends.withColumn("valid_to", F.get(days, F.col("_last").cast("int"))).select(*PERIOD_COLUMNS)
+    last = len(dates) - 1
+    place = F.array_position(F.array(*[F.lit(d) for d in dates]), F.col("as_of")) - 1
+    words = range(last // _WORD_BITS + 1)
+    bits = [F.when(F.floor(place / _WORD_BITS) == w, F.call_function("shiftleft", F.lit(1).cast("bigint"), (place % _WORD_BITS).cast("int"))) for w in words]
+    held = segments.groupBy("customer_id", "segment").agg(*[F.coalesce(F.bit_or(b), F.lit(0)).alias(f"_bits_{w}") for w, b in zip(words, bits)])
+
+    def holds(i: int) -> Column:
+        if not 0 <= i <= last:
+            return F.lit(False)
+        return F.col(f"_bits_{i // _WORD_BITS}").bitwiseAND(F.lit(1 << i % _WORD_BITS)) != 0
+
+    after = [*dates[1:], None]
+    starts = [F.when(holds(i) & ~holds(i - 1), F.lit(d)) for i, d in enumerate(dates)]
+    ends = [F.when(holds(i) & ~holds(i + 1), F.struct(F.lit(d).cast("date").alias("to"))) for i, d in enumerate(after)]
+    runs = F.arrays_zip(F.array_compact(F.array(*starts)).alias("valid_from"), F.array_compact(F.array(*ends)).alias("end"))
+    listed = held.select("customer_id", "segment", F.explode(runs).alias("run"))
+    return listed.select("customer_id", "segment", F.col("run.valid_from").alias("valid_from"), F.col("run.end.to").alias("valid_to"))
 
 
 class SegmentHistory:
