@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 
 from valuelens.operators import periods
+from valuelens.operators.backtest import inactivity
 from valuelens.operators.periods import SegmentHistory, segment_periods
 from valuelens.plans import published, segments
 from valuelens.sources.monthly import DatedTable
@@ -51,6 +52,20 @@ def test_periods_of_many_dates_without_sorting_customers(spark, monkeypatch):
     assert "Window" not in plan and "Sort" not in plan
 
 
+def test_outcomes_join_without_shuffling_rows_spread_by_customer(spark):
+    dates = [dt.datetime(2024, 1, 1), dt.datetime(2024, 2, 1)]
+    rows = spark.createDataFrame([(d, c) for d in dates for c in (1, 2, 3)], "as_of timestamp_ntz, customer_id int")
+    bought = spark.createDataFrame(
+        [(1, dt.datetime(2024, 1, 5)), (2, dt.datetime(2024, 2, 1)), (None, dates[0]), (3, None)], "customer_id int, txn_date timestamp_ntz"
+    )
+    got = inactivity(rows.repartition("customer_id"), bought, dates, days=20)
+    assert {(r.as_of, r.customer_id): r.churned for r in got.collect()} == {
+        (d, c): int((d, c) not in {(dates[0], 1), (dates[1], 2)}) for d in dates for c in (1, 2, 3)
+    }
+    plan = inactivity(rows.repartition("customer_id"), bought, dates)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 2
+
+
 def test_history_grows_without_changing_ended_periods(spark, tmp_path):
     history = SegmentHistory(DatedTable(spark, str(tmp_path / "history")))
     history.start(seen_rows(spark, MONTHS[:2]), MONTHS[:2])

@@ -24,11 +24,14 @@ def within_horizon(as_of: str | dt.datetime, days: int = HORIZON_DAYS) -> Column
 
 
 def inactivity(customers: DataFrame, transactions: DataFrame, dates: Sequence[dt.datetime], days: int = HORIZON_DAYS) -> DataFrame:
-    """Add ``churned`` to rows of ``as_of`` and ``customer_id``: 1 if the customer buys nothing in the ``days`` from then on."""
-    bought = F.array(*[F.when(within_horizon(d, days), ntz_literal(d)) for d in dates])
-    buyers = transactions.select("customer_id", F.explode(bought).alias("as_of")).filter("as_of IS NOT NULL").distinct()
-    joined = customers.join(buyers.withColumn("_bought", F.lit(True)), ["as_of", "customer_id"], "left")
-    return joined.withColumn("churned", F.when(F.col("_bought"), 0).otherwise(1)).drop("_bought")
+    """Add ``churned`` to rows of ``as_of`` and ``customer_id``: 1 if the customer buys nothing in the ``days`` from then on.
+
+    Joins one row per buyer by ``customer_id``, which shuffles nothing if ``customers`` are spread by it.
+    """
+    buyers = transactions.groupBy("customer_id").agg(F.array(*[F.max(within_horizon(d, days)) for d in dates]).alias("_bought"))
+    place = F.array_position(F.array(*[ntz_literal(d) for d in dates]), F.col("as_of")) - 1
+    joined = customers.join(buyers.hint("shuffle_hash"), "customer_id", "left")
+    return joined.withColumn("churned", F.when(F.get("_bought", place.cast("int")), 0).otherwise(1)).drop("_bought")
 
 
 def churn_backtest(

@@ -187,6 +187,7 @@ def score_rfm(
     scheme: ScoringScheme = DEFAULT_SCHEME,
     distinct_edges: bool = False,
     stored: bool = False,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Scores, total and segment for customers with at least one dated purchase.
 
@@ -194,10 +195,11 @@ def score_rfm(
     are computed within each group.  ``distinct_edges`` fails on repeated
     recency edges instead of leaving scores unused.  Eager: stores the
     customers once below the shared folder, unless ``summary`` is ``stored``
-    already, and finds where each score begins.
+    already, and finds where each score begins.  ``keep`` names other columns
+    to carry along.
     """
     group_by = list(group_by)
-    out = summary.filter(F.col("frequency") >= 1).select(*group_by, *FEATURE_COLUMNS, "monetary_exact")
+    out = summary.filter(F.col("frequency") >= 1).select(*group_by, *FEATURE_COLUMNS, "monetary_exact", *keep)
     if not stored:
         path = fresh_dir(summary.sparkSession, "scored")
         out.write.parquet(path)
@@ -212,7 +214,7 @@ def score_rfm(
     # Step by step, so that each score is worked out once per row and not again for every bound of the total.
     out = out.withColumns({"R_score": r, "F_score": f, "M_score": m})
     out = out.withColumn("RFM_total", (F.col("R_score") + F.col("F_score") + F.col("M_score")).cast("int"))
-    return out.withColumn("segment", segment_of(F.col("RFM_total"), scheme.bounds)).select(*group_by, *SEGMENT_COLUMNS, "monetary_exact")
+    return out.withColumn("segment", segment_of(F.col("RFM_total"), scheme.bounds)).select(*group_by, *SEGMENT_COLUMNS, "monetary_exact", *keep)
 
 
 def compare_schemes(summary: DataFrame, schemes: Sequence[ScoringScheme], distinct_edges: bool = False) -> DataFrame:

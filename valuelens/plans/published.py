@@ -68,8 +68,9 @@ def churn_training_panel(
     if dates:
         purchases = common.purchases(spark, data_dir).select("customer_id", "txn_date", "amount_usd", "recorded_at")
         windows = [(d, window_start(d, common.WINDOW_MONTHS)) for d in dates]
-        scored = score_rfm(purchase_summary_multi(purchases, windows, recorded="recorded_at"), ["as_of"])
-        rows = inactivity(scored, purchases, dates).withColumn("as_of", F.to_date("as_of"))
+        # The summary is spread by customer, so outcomes are joined to it before it is written and scored.
+        summary = inactivity(purchase_summary_multi(purchases, windows, recorded="recorded_at"), purchases, dates)
+        rows = score_rfm(summary, ["as_of"], keep=["churned"]).withColumn("as_of", F.to_date("as_of"))
         table.add(rows.select("as_of", "customer_id", *FEATURES, "churned"), [d.date() for d in dates])
     return table.read().select("as_of", "customer_id", *FEATURES, "churned")
 
