@@ -32,3 +32,9 @@ def test_near_duplicates_with_repeated_ids(spark):
     assert left.columns == docs.columns
     want = [(3, b, 1), (5, a, 3), (7, c, 4), (9, None, 6), (9, None, 6), (None, b, 7)]
     assert sorted(map(tuple, left.collect()), key=lambda r: r[2]) == sorted(want, key=lambda r: r[2])
+
+
+def test_encoding_and_decoding_take_turns(spark, sf0001):
+    """Two Python steps in one plan would keep two workers per core in memory."""
+    tokens = corpus_pipeline.encode_documents(spark, read_table(spark, sf0001, "documents"), sf0001)
+    assert tokens._jdf.queryExecution().executedPlan().toString().count("MapInArrow") == 1
