@@ -7,7 +7,8 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from valuelens.operators.rfm import purchase_summary, rfm_segments
+from valuelens.functions.dates import window_start
+from valuelens.operators.rfm import purchase_summary, purchase_summary_multi, rfm_segments
 from valuelens.sources.purchases import PURCHASE_SCHEMA
 
 D = dt.datetime
@@ -100,3 +101,20 @@ def test_all_equal_recency_scores_five(spark):
 def test_single_customer(spark):
     got = rfm_segments(purchases(spark, [(5, D(2024, 12, 1), "3.00")])).first()
     assert (got["R_score"], got["F_score"], got["M_score"]) == (5, 1, 1)
+
+
+def test_many_dates_agree_with_single_ones_and_group_no_rows_by_date(spark):
+    rows = [
+        (1, D(2024, 1, 5), "10.00"), (1, D(2024, 1, 5), "10.00"), (1, D(2024, 3, 9, 18), "-2.50"), (1, None, "5.00"),
+        (2, D(2024, 2, 1), None), (3, None, "7.00"), (4, None, None), (None, D(2024, 2, 1), "9.00"), (5, D(2024, 4, 1), "1.00"),
+    ]
+    dates = [D(2024, month, 1) for month in (1, 2, 3, 4)]
+    made = purchases(spark, rows)
+    got = purchase_summary_multi(made, [(d, window_start(d, 2)) for d in dates])
+    assert sorted(map(repr, got.drop("as_of").collect())) == sorted(
+        repr(row) for d in dates for row in purchase_summary(made, d, 2).collect()
+    )
+    # Customers times dates are too many groups to hold in a task.
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    grouped = [line for line in plan.splitlines() if "Aggregate(keys=" in line]
+    assert grouped and not any("as_of" in line.partition("functions=")[0] for line in grouped)

@@ -105,9 +105,10 @@ def purchase_summary_multi(
 
     Each purchase is marked with the as-of dates whose window holds it
     (undated rows with all of them).  A customer's purchases with equal marks
-    are summed before they are copied to each date, so what is shuffled does
-    not grow with the number of dates.  With ``recorded``, the column that
-    says when a row reached the log, each date sees only the rows recorded
+    are summed, and these few sums are gathered per customer and added up for
+    each date.  So what is shuffled does not grow with the number of dates, and
+    a task holds one customer's dates at a time.  With ``recorded``, the column
+    that says when a row reached the log, each date sees only the rows recorded
     before it.  The ``as_of`` column is a TIMESTAMP_NTZ.
     """
     d = F.col("txn_date")
@@ -119,20 +120,31 @@ def purchase_summary_multi(
             for (a, s), k in zip(windows, known)
         ]
     )
+    no_spend = F.lit(0).cast("decimal(38,2)")
+    spend = F.coalesce(F.sum("amount_usd").cast("decimal(38,2)"), no_spend)
     summed = (
         transactions.filter(F.col("customer_id").isNotNull())
         .groupBy("customer_id", marks.alias("_marks"))
-        .agg(F.max("txn_date").alias("_last"), F.count("txn_date").alias("_dated"), F.sum("amount_usd").alias("_spend"))
+        .agg(F.max("txn_date").alias("last"), F.count("txn_date").alias("dated"), spend.alias("spend"))
         .filter(F.col("_marks").contains("1"))
         .repartition("customer_id")
     )
-    dates = F.array(*[F.when(F.substring("_marks", i + 1, 1) == "1", ntz_literal(a)) for i, (a, _) in enumerate(windows)])
-    tagged = summed.withColumn("_as_of", F.explode(dates)).filter(F.col("_as_of").isNotNull())
-    agg = tagged.groupBy(F.col("_as_of").alias("as_of"), "customer_id").agg(
-        F.max("_last").alias("last_purchase"),
-        F.sum("_dated").alias("frequency"),
-        F.coalesce(F.sum("_spend").cast("decimal(28,2)"), F.lit(0).cast("decimal(28,2)")).alias("monetary_exact"),
-    )
+    gathered = summed.groupBy("customer_id").agg(F.collect_list(F.struct("_marks", "last", "dated", "spend")).alias("_sums"))
+
+    def marked(place: int) -> Column:
+        return F.filter("_sums", lambda part: F.substring(part["_marks"], place, 1) == "1")
+
+    def features(date: Column) -> Column:
+        return F.struct(
+            date["as_of"].alias("as_of"),
+            F.array_max(date["sums"]["last"]).alias("last_purchase"),
+            F.aggregate(date["sums"]["dated"], F.lit(0).cast("bigint"), lambda total, more: total + more).alias("frequency"),
+            F.aggregate(date["sums"]["spend"], no_spend, lambda total, more: total + more).cast("decimal(28,2)").alias("monetary_exact"),
+        )
+
+    dates = F.array(*[F.struct(ntz_literal(a).alias("as_of"), marked(i).alias("sums")) for i, (a, _) in enumerate(windows, 1)])
+    bought = F.filter(dates, lambda date: F.size(date["sums"]) > 0)
+    agg = gathered.select("customer_id", F.inline(F.transform(bought, features)))
     return _finish(agg, F.col("as_of")).select("as_of", *FEATURE_COLUMNS, "monetary_exact")
 
 
