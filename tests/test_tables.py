@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ast
 import datetime as dt
 import os
 import tempfile
@@ -176,6 +177,28 @@ def test_quarantine_tables_split_by_status(spark, sf0001, tmp_path):
     assert accepted.count() + rejected.count() == rows.count()
 
 
+def test_quarantine_reads_the_log_once_and_counts_reasons_as_it_writes(spark, tmp_path, caplog):
+    from valuelens.plans import inputs
+    from valuelens.sources.purchases import PURCHASE_SCHEMA
+
+    at, cents = dt.datetime(2024, 1, 1), Decimal("1.00")
+    rows = [(1, at, cents, at, "a")] * 3 + [(1, at, cents, at, None)] * 2 + [(9, at, cents, at, "a"), (9, None, cents, at, "a")]
+    rows += [(None, None, None, at, None)] * 2 + [(2, at, None, at, "b")]
+    log, register = spark.createDataFrame(rows, PURCHASE_SCHEMA), spark.createDataFrame([(1,), (2,)], "customer_id bigint")
+    plan = inputs.quarantine(log, register)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Scan ExistingRDD") == 2
+
+    want = {None: 2, "repeated": 3, "orphan": 1, "null_date": 1, "null_customer": 2, "null_amount": 1}
+    for name, kept in (("some", log), ("none", log.limit(0))):
+        kept.write.parquet(str(tmp_path / name / "purchases.parquet"))
+        register.write.parquet(str(tmp_path / name / "customers.parquet"))
+        with caplog.at_level("INFO", "valuelens.plans.inputs"):
+            got = inputs.purchase_quarantine(spark, str(tmp_path / name)).groupBy("reason").count().collect()
+        assert {r["reason"]: r["count"] for r in got} == (want if name == "some" else {})
+        logged = ast.literal_eval(caplog.messages[-1].partition(": ")[2])
+        assert logged == ({("quarantined" if r else "accepted", r): n for r, n in want.items()} if name == "some" else {})
+
+
 def test_skew_split_join_matches_a_plain_join(spark):
     from valuelens.operators.joins import skew_split_join
 

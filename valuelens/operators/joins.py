purchase_quarantine: tag the log in one pass and count reasons while writing

Symptom: purchase_quarantine grouped the whole purchase log three times and read the written table once more to count reasons.
Evidence: On ten times the sf0.1 tables it read 19.9 million rows for 3.8 million results and shuffled 421 MB, as the search for hot customers and both halves of the split join each repeated the grouping.
Fix: Find hot customers from the customer column alone, spread their rows over many parts of one join instead of splitting the join in two, and count the reasons as the rows are written.
Effect: at 1 GB of input CPU 752 -> 614 s, shuffle 4.44 -> 3.18 GB, spill 0.00 -> 0.00 GB, read 4.05 -> 2.28 GB, longest task 18 -> 13 s, peak JVM execution memory of a task 503 -> 478 MB; at 6 GB of input CPU 3273 -> 2584 s, shuffle 27.05 -> 19.31 GB, spill 0.00 -> 0.00 GB, read 24.32 -> 13.70 GB, longest task 24 -> 14 s, peak JVM execution memory of a task 512 -> 508 MB; with hot keys, at 1 GB of input CPU 698 -> 616 s, shuffle 4.17 -> 3.17 GB, spill 0.00 -> 0.00 GB, read 4.04 -> 2.25 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 503 -> 478 MB.

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,22 +22,28 @@ def heavy_keys(left: DataFrame, key: str, max_heavy_keys: int = MAX_HEAVY_KEYS)
 
 
 def skew_split_join(
-    left: DataFrame, right: DataFrame, key: str, how: str = "left", max_heavy_keys: int = MAX_HEAVY_KEYS
+    left: DataFrame,
+    right: DataFrame,
+    key: str,
+    how: str = "left",
+    max_heavy_keys: int = MAX_HEAVY_KEYS,
+    heavy: Sequence | None = None,
 ) -> DataFrame:
     """Join ``left`` to ``right`` (at most one row per key) without a hot task.
 
-    The ``max_heavy_keys`` keys with the most left rows are heavy: their
-    right rows form a table of at most that many rows, which is broadcast to
-    the heavy left rows, so those stay where they are.  All other rows take
-    the ordinary shuffle join.  Every other key holds no more rows than any
-    heavy key, hence at most ``1 / max_heavy_keys`` of the table, so a key
-    holding a third of the table never lands in one task.
+    The ``max_heavy_keys`` keys with the most left rows are heavy: their left
+    rows are spread over as many parts as a shuffle has partitions, and their
+    right rows are repeated for each part.  Every other key holds no more rows
+    than any heavy key, hence at most ``1 / max_heavy_keys`` of the table, so a
+    key holding a third of the table never lands in one task.  Rows with a null
+    key match nothing and are spread too.  ``heavy`` gives the keys where they
+    are known, or found more cheaply than from ``left``.
     """
-    heavy = heavy_keys(left, key, max_heavy_keys)
+    heavy = heavy_keys(left, key, max_heavy_keys) if heavy is None else heavy
     if not heavy:
         return left.join(right, key, how)
-    is_heavy = F.col(key).isin(heavy)
-    hot_right = right.filter(is_heavy)
-    hot = left.filter(is_heavy).join(F.broadcast(hot_right), key, how)
-    cold = left.filter(F.col(key).isNull() | ~is_heavy).join(right.filter(~is_heavy), key, how)
-    return hot.unionByName(cold)
+    parts = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    is_heavy = F.col(key).isin(list(heavy))
+    part = F.when(F.col(key).isNull() | is_heavy, F.pmod(F.xxhash64(*left.columns), F.lit(parts)).cast("int")).otherwise(0)
+    every_part = F.explode(F.when(is_heavy, F.sequence(F.lit(0), F.lit(parts - 1))).otherwise(F.array(F.lit(0))))
+    return left.withColumn("_part", part).join(right.withColumn("_part", every_part), [key, "_part"], how).drop("_part")

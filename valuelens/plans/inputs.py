@@ -5,11 +5,11 @@ from __future__ import annotations
 import datetime as dt
 import logging
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from valuelens.functions.dates import MICROS_PER_DAY, month_start, ntz_literal, to_datetime, window_start
-from valuelens.operators.joins import skew_split_join
+from valuelens.operators.joins import heavy_keys, skew_split_join
 from valuelens.plans import common
 from valuelens.session import fresh_dir
 from valuelens.sources import customers as customer_source
@@ -187,14 +187,16 @@ def quarantine(raw: DataFrame, customers: DataFrame) -> DataFrame:
 
     Identical rows are grouped first (map-side combined); the group's first
     copy keeps the base reason and the other copies become ``repeated``, so
-    no per-row window is needed.  The orphan check joins distinct keys to the
+    no per-row window is needed.  The orphan check joins the groups to the
     register with :func:`skew_split_join`, so a hot key (the guest account)
-    is served by a broadcast of its single register row.
+    is spread over many tasks.
     """
     cols = purchase_source.PURCHASE_COLUMNS
     groups = raw.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
     known = customers.select("customer_id").withColumn("_known", F.lit(True))
-    flagged = skew_split_join(groups, known, "customer_id", "left")
+    # Counted over the log itself, which reads and shuffles customer keys only.
+    heavy = heavy_keys(raw, "customer_id")
+    flagged = skew_split_join(groups, known, "customer_id", "left", heavy=heavy)
     base = (
         F.when(F.col("customer_id").isNull(), F.lit("null_customer"))
         .when(F.col("txn_date").isNull(), F.lit("null_date"))
@@ -210,7 +212,7 @@ def quarantine(raw: DataFrame, customers: DataFrame) -> DataFrame:
 def purchase_quarantine(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Split the log into a clean purchase table and a quarantine table; log the counts per reason.
 
-    One pass tags the rows and writes them once, partitioned by status, so
+    One pass tags, counts and writes the rows, partitioned by status, so
     ``<root>/status=accepted`` and ``<root>/status=quarantined`` hold the two
     tables; readers filter on ``status`` and Spark prunes to the folder.
     Returns every row with its reason (null for accepted rows), read back
@@ -220,10 +222,12 @@ def purchase_quarantine(spark: SparkSession, data_dir: str, root: str | None = N
     base = root or fresh_dir(spark, "tables", "purchase_quarantine")
     status = F.when(F.col("reason").isNull(), F.lit("accepted")).otherwise(F.lit("quarantined"))
     tagged = rows.withColumn("status", status)
-    tagged.write.mode("errorifexists").partitionBy("status").parquet(base)
+    counts = Observation()
+    counted = [F.count_if(F.col("reason").isNull()).alias("accepted"), *[F.count_if(F.col("reason") == r).alias(r) for r in REJECT_REASONS]]
+    tagged.observe(counts, *counted).write.mode("errorifexists").partitionBy("status").parquet(base)
     written = spark.read.schema(tagged.schema).parquet(base)
-    counts = written.groupBy("status", "reason").count().collect()
-    log.info("purchase_quarantine: %s", {(r["status"], r["reason"]): r["count"] for r in counts})
+    found = {("accepted", None) if name == "accepted" else ("quarantined", name): n for name, n in counts.get.items() if n}
+    log.info("purchase_quarantine: %s", found)
     return written.select(*purchase_source.PURCHASE_COLUMNS, "reason")
 
 
